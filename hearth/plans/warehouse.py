@@ -30,7 +30,7 @@ from hearth.operators.aggregates import Measure, SourcePart, keyed_rollup, merge
 from hearth.operators.dedupe import drop_last_per_group, first_by_order
 from hearth.operators.reshape import pivot_series, unpivot_months
 from hearth.session import scratch_dir
-from hearth.sources.quality import check_rows, raise_on_failure
+from hearth.sources.quality import check_rows, raise_on_failure, validate_table
 from hearth.sources.snapshots import materialize_if_absent, read_latest, write_snapshot
 
 STAGING_TABLE = "staging/zip_uad_table"
@@ -335,6 +335,20 @@ def build_warehouse_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_warehouse(spark, TB.load_all(spark, data_dir), scratch_dir(spark, "warehouse"))
 
 
+def validate_house_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table and report the quality checks of the stored table."""
+    root = scratch_dir(spark, "warehouse")
+    write_snapshot(house_price_table_frame(spark, data_dir), f"{root}/{HOUSE_PRICE_TABLE}")
+    return validate_table(spark, f"{root}/{HOUSE_PRICE_TABLE}")
+
+
+def validate_zipcode_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zip dimension and report the quality checks of the stored table."""
+    root = scratch_dir(spark, "warehouse")
+    write_snapshot(zipcode_table_frame(spark, data_dir), f"{root}/{ZIPCODE_TABLE}")
+    return validate_table(spark, f"{root}/{ZIPCODE_TABLE}")
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of what some of the queries above return, over the input
 # tables registered under their own names. Tests run them in DuckDB and compare.

@@ -92,3 +92,13 @@ def materialize_if_absent(spark: SparkSession, build: Callable[[], DataFrame],
     if force or not committed_snapshots(spark, table_root):
         write_snapshot(build(), table_root)
     return read_latest(spark, table_root)
+
+
+def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (shared storage) and read it back.
+
+    Cuts lineage for iterative jobs: later steps start from the stored files,
+    which survive lost executors, instead of recomputing the whole plan.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
