@@ -37,17 +37,18 @@ def last_in_group(df: DataFrame, group: str, order: str) -> DataFrame:
 
 
 def drop_last_per_group(df: DataFrame, group: str, order: str,
-                        mask_columns: bool = True) -> DataFrame:
+                        flag: str | None = None) -> DataFrame:
     """Remove the row with the largest ``order`` of every ``group``, whatever it holds.
 
     The per-group maxima are a tiny aggregate (one row per file), joined back by
-    ``group``. With ``mask_columns`` every kept column is wrapped in
-    ``when(keep, c)``: the optimizer may otherwise evaluate a later strict parse
-    on the dropped trailer before the filter removes it.
+    ``group``. ``flag`` adds a boolean column that is true on every kept row:
+    strict parses downstream must be guarded with it (``when(flag, parse)``),
+    because the optimizer may evaluate a projection on the dropped trailer
+    before the filter removes it.
     """
     marked = df.join(last_in_group(df, group, order), group, "left")
     keep = F.col(order) < F.col("_last")
-    cols = [F.when(keep, F.col(c)).alias(c) if mask_columns else F.col(c) for c in df.columns]
+    cols = [F.col(c) for c in df.columns] + ([keep.alias(flag)] if flag else [])
     return marked.where(keep).select(*cols)
 
 

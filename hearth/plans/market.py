@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth import tables as TB
-from hearth.functions.columns import month_end_at_or_before, nan_to_null, strict_long, \
-    sum_or_zero, zip_from_region
+from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or_zero, \
+    zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
 from hearth.plans.warehouse import (appraisal_zip_year_frame, first_value_index_row,
-                                    house_price_table_frame, listings_data,
+                                    house_price_table_frame, listing_zip, listings_data,
                                     listings_zip_year_frame, sales_keyed, sales_zip_year_frame,
                                     value_index_zip_year_frame, zipcode_table_frame)
 from hearth.plans.zhvi import monthly_frame
@@ -111,7 +111,7 @@ def listing_price_cut_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_sales_month_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly listing supply against monthly 'All Residential' sales per zip."""
     listings = listings_data(TB.load(spark, data_dir, TB.LISTINGS)).select(
-        strict_long("postal_code", "postal_code").alias("zip"),
+        listing_zip().alias("zip"),
         F.col("month_date_yyyymm").alias("month"), "active_listing_count")
     supply = keyed_rollup(listings, ["zip", "month"],
                           [Measure("active_listings", "sum0", "active_listing_count")])

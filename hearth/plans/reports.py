@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import tables as TB
-from hearth.functions.columns import nan_to_null, strict_long, zip_from_region
+from hearth.functions.columns import nan_to_null, zip_from_region
 from hearth.operators.aggregates import null_profile_frame
 from hearth.operators.dedupe import first_by_order, flag_last_per_group
 from hearth.operators.reshape import wide_to_long
-from hearth.plans.warehouse import (house_price_table_frame, listings_data, tract10_first_zip,
+from hearth.plans.warehouse import (house_price_table_frame, listing_zip, listings_data,
+                                    tract10_first_zip,
                                     tract20_first_mapping, zipcode_table_frame)
 from hearth.session import scratch_dir
 from hearth.sources.snapshots import read_latest, write_snapshot
@@ -96,7 +97,7 @@ def crosswalk_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip-months delivered in more than one listing data row."""
     rows = listings_data(TB.load(spark, data_dir, TB.LISTINGS)).select(
-        strict_long("postal_code", "postal_code").alias("zip"),
+        listing_zip().alias("zip"),
         F.col("month_date_yyyymm").alias("month"), "source_file",
         nan_to_null("median_listing_price").alias("price"))
     return (rows.groupBy("zip", "month")

@@ -92,16 +92,29 @@ def sales_keyed(sales: DataFrame) -> DataFrame:
     })
 
 
+DATA_ROW = "_data_row"
+
+
 def listings_data(listings: DataFrame) -> DataFrame:
-    """Listing rows without each release file's trailer (its largest line_no)."""
-    return drop_last_per_group(listings, "source_file", "line_no")
+    """Listing rows without each release file's trailer (its largest line_no),
+    flagged with DATA_ROW for guarding strict parses (see ``on_data_rows``)."""
+    return drop_last_per_group(listings, "source_file", "line_no", flag=DATA_ROW)
+
+
+def on_data_rows(expr):
+    """Evaluate a strict parse only on data rows, never on a dropped trailer."""
+    return F.when(F.col(DATA_ROW), expr)
+
+
+def listing_zip():
+    return on_data_rows(strict_long("postal_code", "postal_code"))
 
 
 def listings_keyed(listings: DataFrame) -> DataFrame:
     """Listing data rows with zip (postal_code as integer) and year (of the month)."""
     return listings_data(listings).withColumns({
-        "zip": strict_long("postal_code", "postal_code"),
-        "year": year_of_yyyymm("month_date_yyyymm"),
+        "zip": listing_zip(),
+        "year": on_data_rows(year_of_yyyymm("month_date_yyyymm")),
     })
 
 
@@ -272,8 +285,7 @@ def tract_zip_first_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_drop_trailer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows without each file's trailer, every column unchanged."""
-    return drop_last_per_group(TB.load(spark, data_dir, TB.LISTINGS), "source_file", "line_no",
-                               mask_columns=False)
+    return drop_last_per_group(TB.load(spark, data_dir, TB.LISTINGS), "source_file", "line_no")
 
 
 def listings_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,13 @@ def check_table(spark: SparkSession, table_root: str) -> list[tuple]:
     rows = check_rows(spark, table_root)
     raise_on_failure(rows, table_root)
     return rows
+
+
+def frame_check_rows(df: DataFrame) -> list[tuple]:
+    """The 'not_empty' and per-column checks of a DataFrame (one aggregate pass)."""
+    rows = [("readable", None, True, None)]
+    n, nulls = null_profile(df)
+    rows.append(("not_empty", None, n > 0, None))
+    if n:
+        rows += [("no_all_null", c, nulls[c] < n, int(nulls[c])) for c in df.columns]
+    return rows
