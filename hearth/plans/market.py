@@ -20,7 +20,7 @@ from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or
     zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
 from hearth.plans.warehouse import (appraisal_zip_year_frame, first_value_index_row,
-                                    house_price_table_frame, listing_zip, listings_data,
+                                    house_price_table_frame, listing_zip_if_present, listings_data,
                                     listings_zip_year_frame, sales_keyed, sales_zip_year_frame,
                                     value_index_zip_year_frame, zipcode_table_frame)
 from hearth.plans.zhvi import monthly_frame
@@ -111,7 +111,7 @@ def listing_price_cut_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_sales_month_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly listing supply against monthly 'All Residential' sales per zip."""
     listings = listings_data(TB.load(spark, data_dir, TB.LISTINGS)).select(
-        listing_zip().alias("zip"),
+        listing_zip_if_present().alias("zip"),
         F.col("month_date_yyyymm").alias("month"), "active_listing_count")
     supply = keyed_rollup(listings, ["zip", "month"],
                           [Measure("active_listings", "sum0", "active_listing_count")])
@@ -303,7 +303,7 @@ WITH l AS (SELECT x.* FROM listing_metrics x WHERE x.line_no <
            (SELECT max(line_no) FROM listing_metrics m WHERE m.source_file = x.source_file)),
 supply AS (SELECT CAST(postal_code AS BIGINT) AS zip, month_date_yyyymm AS month,
   coalesce(sum(CASE WHEN isfinite(active_listing_count) THEN active_listing_count END), 0) AS active_listings
-  FROM l GROUP BY 1, 2),
+  FROM l WHERE postal_code IS NOT NULL GROUP BY 1, 2),
 sold AS (SELECT CAST(split_part(region, ': ', 2) AS BIGINT) AS zip,
   strftime(CAST(period_end AS DATE), '%Y%m') AS month,
   coalesce(sum(CASE WHEN isfinite(homes_sold) THEN homes_sold END), 0) AS homes_sold

@@ -18,7 +18,7 @@ from hearth.functions.columns import nan_to_null, zip_from_region
 from hearth.operators.aggregates import null_profile_frame
 from hearth.operators.dedupe import first_by_order, flag_last_per_group
 from hearth.operators.reshape import wide_to_long
-from hearth.plans.warehouse import (house_price_table_frame, listing_zip, listings_data,
+from hearth.plans.warehouse import (house_price_table_frame, listing_zip_if_present, listings_data,
                                     tract10_first_zip,
                                     tract20_first_mapping, zipcode_table_frame)
 from hearth.session import scratch_dir
@@ -97,10 +97,10 @@ def crosswalk_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip-months delivered in more than one listing data row."""
     rows = listings_data(TB.load(spark, data_dir, TB.LISTINGS)).select(
-        listing_zip().alias("zip"),
+        listing_zip_if_present().alias("zip"),
         F.col("month_date_yyyymm").alias("month"), "source_file",
         nan_to_null("median_listing_price").alias("price"))
-    return (rows.groupBy("zip", "month")
+    return (rows.where(F.col("zip").isNotNull()).groupBy("zip", "month")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.countDistinct("source_file").alias("files"),
                  F.min("source_file").alias("first_file"), F.max("source_file").alias("last_file"),
@@ -352,7 +352,7 @@ SELECT CAST(postal_code AS BIGINT) AS zip, month_date_yyyymm AS month, count(*)
   count(DISTINCT source_file) AS files, min(source_file) AS first_file, max(source_file) AS last_file,
   max(CASE WHEN isfinite(median_listing_price) THEN median_listing_price END)
     - min(CASE WHEN isfinite(median_listing_price) THEN median_listing_price END) AS price_spread
-FROM data GROUP BY 1, 2 HAVING count(*) > 1
+FROM data WHERE postal_code IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
 """
 
 LISTINGS_QUARANTINE_SQL = """

@@ -107,9 +107,16 @@ def on_data_rows(expr):
 
 
 def listing_zip():
+    """Zip of a listing data row; a null or unparseable postal code fails the job."""
     return on_data_rows(strict_long("postal_code", "postal_code"))
 
 
+def listing_zip_if_present():
+    """Zip of a listing data row, null where the postal code is missing (such rows
+    fall out of keyed reports); text that is present but not a number still fails."""
+    return F.when(F.col("postal_code").isNotNull(), listing_zip())
+
+
 def listings_keyed(listings: DataFrame) -> DataFrame:
     """Listing data rows with zip (postal_code as integer) and year (of the month)."""
     return listings_data(listings).withColumns({
@@ -445,7 +452,8 @@ WITH data AS (
 LISTINGS_DROP_TRAILER_SQL = LISTINGS_DATA_SQL + "SELECT * FROM data"
 
 LISTINGS_ZIP_YEAR_SQL = LISTINGS_DATA_SQL + """
-SELECT CAST(postal_code AS BIGINT) AS zip, CAST(substr(month_date_yyyymm, 1, 4) AS BIGINT) AS year,
+SELECT CASE WHEN postal_code IS NULL THEN error('cannot parse postal_code: <null>')
+            ELSE CAST(trim(postal_code) AS BIGINT) END AS zip, CAST(substr(month_date_yyyymm, 1, 4) AS BIGINT) AS year,
   avg(CASE WHEN isfinite(median_listing_price) OR isinf(median_listing_price) THEN median_listing_price END) AS median_list_price,
   avg(CASE WHEN isfinite(average_listing_price) OR isinf(average_listing_price) THEN average_listing_price END) AS avg_list_price,
   coalesce(sum(CASE WHEN isfinite(active_listing_count) OR isinf(active_listing_count) THEN active_listing_count END), 0) AS active_list_count,
