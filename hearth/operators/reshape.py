@@ -8,7 +8,6 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.functions.columns import nan_to_null
 
 # A month column of the wide value index: 'm_' followed by the month's last day.
 MONTH_COLUMN = re.compile(r"^m_(\d{4})_(\d{2})_(\d{2})$")
@@ -30,18 +29,34 @@ def unpivot_months(df: DataFrame, ids: list[str], date_col: str = "month",
 
     The column dates are known when the plan is built, so each month becomes a
     literal date in a single ``inline`` generator: no per-row date parsing and
-    no shuffle. Id columns are kept even when null.
+    no shuffle. Id columns are kept even when null. The generator is written as
+    one SQL expression, so a table with hundreds of month columns costs one
+    call into the JVM to plan, not several per column.
     """
     months = month_columns(df)
     if not months:
         raise ValueError("no month columns named m_yyyy_mm_dd")
-    cells = F.array(*[F.struct(F.lit(d).alias(date_col),
-                               nan_to_null(F.col(c).cast("double")).alias(value_col))
-                      for c, d in months])
-    return (df.select(*ids, F.inline(cells))
+    cells = ", ".join(
+        f"struct(DATE'{d.isoformat()}' AS {_quote(date_col)}, "
+        f"{_nan_to_null_sql(c)} AS {_quote(value_col)})" for c, d in months)
+    return (df.select(*ids, F.expr(f"inline(array({cells}))"))
               .where(F.col(value_col).isNotNull()))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(value) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _nan_to_null_sql(column: str) -> str:
+    return f"nanvl(CAST({_quote(column)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
 def pivot_series(df: DataFrame, keys: list[str], series_col: str, value_col: str,
                  specs: list[tuple[str, str, str]], anchor: str | None = None) -> DataFrame:
     """One aggregate per series value, all in a single grouped pass.
@@ -73,7 +88,9 @@ def wide_to_long(df: DataFrame, keys: list[str], columns: list[str],
     ``labels`` maps each column to the label values it gets (e.g. source and
     measure names), fixed when the plan is built.
     """
-    cells = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(label_cols, labels[c])],
-                               nan_to_null(F.col(c).cast("double")).alias(value_col))
-                      for c in columns])
-    return df.select(*keys, F.inline(cells)).where(F.col(value_col).isNotNull())
+    cells = ", ".join(
+        "struct(" + "".join(f"{_literal(v)} AS {_quote(n)}, "
+                            for n, v in zip(label_cols, labels[c]))
+        + f"{_nan_to_null_sql(c)} AS {_quote(value_col)})" for c in columns)
+    return (df.select(*keys, F.expr(f"inline(array({cells}))"))
+              .where(F.col(value_col).isNotNull()))

@@ -7,6 +7,8 @@ the same tables from the publishers' original files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.operators.aggregates import Measure
@@ -27,8 +29,32 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def load_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: load(spark, data_dir, name) for name in RAW_TABLES}
+class Inputs(Mapping):
+    """The input tables of a folder by name, each opened on first use.
+
+    Opening a table lists its files and reads its footer schema, so a job that
+    needs three of the seven feeds opens only those three.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._dir, self._frames = spark, data_dir, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = load(self._spark, self._dir, name)
+        return self._frames[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+
+def load_all(spark: SparkSession, data_dir: str) -> Inputs:
+    return Inputs(spark, data_dir)
 
 
 # Appraisal series kept in the warehouse: (SERIESID, aggregate, output column).
