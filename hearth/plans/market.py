@@ -19,7 +19,10 @@ from hearth import tables as TB
 from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or_zero, \
     zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
-from hearth.plans.warehouse import (appraisal_zip_year_frame, first_value_index_row,
+from hearth.plans.warehouse import (APPRAISAL_ZIP_YEAR_SQL, HOUSE_PRICE_TABLE_SQL,
+                                    LISTINGS_ZIP_YEAR_SQL, SALES_ZIP_YEAR_SQL,
+                                    VALUE_INDEX_ZIP_YEAR_SQL, ZIPCODE_TABLE_SQL,
+                                    appraisal_zip_year_frame, first_value_index_row,
                                     house_price_table_frame, listing_zip_if_present, listings_data,
                                     listings_zip_year_frame, sales_keyed, sales_zip_year_frame,
                                     value_index_zip_year_frame, zipcode_table_frame)
@@ -325,3 +328,64 @@ s AS (SELECT region, property_type, period_end, last_updated,
 SELECT s.region, s.property_type, s.period_end, s.last_updated, s.zip, m.month AS index_month, m.zhvi
 FROM s ASOF LEFT JOIN m ON s.zip = m.zip AND CAST(s.period_end AS DATE) >= m.month
 """
+
+SALES_ZIP_YEAR_BY_TYPE_SQL = """
+SELECT CAST(split_part(region, ': ', 2) AS BIGINT) AS zip,
+  CAST(year(CAST(period_end AS DATE)) AS BIGINT) AS year, property_type,
+  avg(CASE WHEN isfinite(median_sale_price) OR isinf(median_sale_price) THEN median_sale_price END) AS median_sale_price,
+  avg(CASE WHEN isfinite(median_list_price) OR isinf(median_list_price) THEN median_list_price END) AS median_list_price,
+  avg(CASE WHEN isfinite(median_ppsf) OR isinf(median_ppsf) THEN median_ppsf END) AS median_ppsf,
+  coalesce(sum(CASE WHEN isfinite(homes_sold) OR isinf(homes_sold) THEN homes_sold END), 0) AS homes_sold,
+  coalesce(sum(CASE WHEN isfinite(pending_sales) OR isinf(pending_sales) THEN pending_sales END), 0) AS pending_sales,
+  coalesce(sum(CASE WHEN isfinite(new_listings) OR isinf(new_listings) THEN new_listings END), 0) AS new_listings,
+  coalesce(sum(CASE WHEN isfinite(inventory) OR isinf(inventory) THEN inventory END), 0) AS inventory,
+  avg(CASE WHEN isfinite(avg_sale_to_list) OR isinf(avg_sale_to_list) THEN avg_sale_to_list END) AS avg_sale_to_list
+FROM sale_metrics GROUP BY 1, 2, 3
+"""
+
+LISTING_PRICE_CUT_SHARE_SQL = f"""
+WITH l AS ({LISTINGS_ZIP_YEAR_SQL})
+SELECT zip, year, price_reduced_count, active_list_count,
+       price_reduced_count / active_list_count AS cut_share
+FROM l WHERE active_list_count > 0
+"""
+
+SALE_TO_LIST_GAP_SQL = f"""
+WITH s AS ({SALES_ZIP_YEAR_SQL}), l AS ({LISTINGS_ZIP_YEAR_SQL})
+SELECT s.zip, s.year, s.median_sale_price AS sale_price, l.median_list_price AS list_price,
+       s.median_sale_price / l.median_list_price AS ratio
+FROM s JOIN l ON s.zip = l.zip AND s.year = l.year
+WHERE s.median_sale_price IS NOT NULL AND l.median_list_price > 0
+"""
+
+APPRAISAL_TO_INDEX_RATIO_SQL = f"""
+WITH a AS ({APPRAISAL_ZIP_YEAR_SQL}), v AS ({VALUE_INDEX_ZIP_YEAR_SQL})
+SELECT a.zip, a.year, a.VALUE_mean AS appraisal_mean, v.zhvi_usd_dominated AS zhvi,
+       a.VALUE_mean / v.zhvi_usd_dominated AS ratio
+FROM a JOIN v ON a.zip = v.zip AND a.year = v.year
+WHERE a.VALUE_mean IS NOT NULL AND v.zhvi_usd_dominated > 0
+"""
+
+STATE_YEAR_SUMMARY_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL}),
+states AS (SELECT DISTINCT zip, state FROM ({ZIPCODE_TABLE_SQL}))
+SELECT s.state, f.year, count(DISTINCT f.zip) AS zips,
+       avg(f.zhvi_usd_dominated_zillow) AS mean_zhvi, sum(f.homes_sold_redfin) AS homes_sold,
+       avg(f.median_sale_price_redfin) AS median_sale_price
+FROM fact f JOIN states s ON s.zip = f.zip
+GROUP BY s.state, f.year
+"""
+
+METRO_YEAR_SUMMARY_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL}),
+metros AS (SELECT zip, metro FROM (
+  SELECT RegionName AS zip, Metro AS metro,
+         row_number() OVER (PARTITION BY RegionName ORDER BY RegionID) AS rn FROM value_index)
+  WHERE rn = 1)
+SELECT m.metro, f.year, count(*) AS zips, avg(f.zhvi_usd_dominated_zillow) AS mean_zhvi,
+       avg(f.median_sale_price_redfin) AS mean_sale_price,
+       avg(f.median_list_price_realtor) AS mean_list_price
+FROM fact f JOIN metros m ON m.zip = f.zip
+WHERE m.metro IS NOT NULL
+GROUP BY m.metro, f.year
+"""

@@ -18,9 +18,10 @@ from hearth.functions.columns import nan_to_null, zip_from_region
 from hearth.operators.aggregates import null_profile_frame
 from hearth.operators.dedupe import first_by_order, flag_last_per_group
 from hearth.operators.reshape import wide_to_long
-from hearth.plans.warehouse import (house_price_table_frame, listing_zip_if_present, listings_data,
-                                    tract10_first_zip,
-                                    tract20_first_mapping, zipcode_table_frame)
+from hearth.plans.warehouse import (HOUSE_PRICE_TABLE_SQL, ZIPCODE_TABLE_SQL,
+                                    house_price_table_frame, listing_zip_if_present,
+                                    listings_data, tract10_first_zip, tract20_first_mapping,
+                                    zipcode_table_frame)
 from hearth.session import scratch_dir
 from hearth.sources.snapshots import read_latest, write_snapshot
 
@@ -397,3 +398,56 @@ SELECT country_code, count(*) AS rows, count(DISTINCT postal_code) AS distinct_c
        count(*) FILTER (WHERE regexp_full_match(postal_code, '[0-9]{5}')) AS zip_like
 FROM postal_codes GROUP BY country_code
 """
+
+# Reports over the two warehouse tables, each defined by the SQL of those tables.
+_FACT_AND_ZIPS_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL}),
+zips AS ({ZIPCODE_TABLE_SQL})
+"""
+
+ZIPCODE_DUPLICATES_SQL = f"""
+WITH zips AS ({ZIPCODE_TABLE_SQL})
+SELECT zip, count(*) AS rows, count(DISTINCT city) AS distinct_cities,
+       count(DISTINCT state) AS distinct_states
+FROM zips GROUP BY zip HAVING count(*) > 1
+"""
+
+UNMATCHED_ZIP_REPORT_SQL = _FACT_AND_ZIPS_SQL + """
+SELECT zip, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+       bool_or(zhvi_usd_dominated_zillow IS NOT NULL) AS with_zillow
+FROM fact WHERE zip NOT IN (SELECT zip FROM zips WHERE zip IS NOT NULL)
+GROUP BY zip
+"""
+
+SOURCE_COVERAGE_BY_YEAR_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL})
+SELECT year, count(*) AS zips,
+  count(*) FILTER (WHERE VALUE_count_uad IS NOT NULL) AS with_uad,
+  count(*) FILTER (WHERE homes_sold_redfin IS NOT NULL) AS with_redfin,
+  count(*) FILTER (WHERE active_list_count_realtor IS NOT NULL) AS with_realtor,
+  count(*) FILTER (WHERE zhvi_usd_dominated_zillow IS NOT NULL) AS with_zillow,
+  count(*) FILTER (WHERE VALUE_count_uad IS NOT NULL AND homes_sold_redfin IS NOT NULL
+                   AND active_list_count_realtor IS NOT NULL
+                   AND zhvi_usd_dominated_zillow IS NOT NULL) AS with_all
+FROM fact GROUP BY year
+"""
+
+ZIP_YEAR_COMPLETENESS_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL}),
+cells AS (UNPIVOT fact ON COLUMNS(* EXCLUDE (zip, year)) INTO NAME col VALUE v)
+SELECT f.zip, f.year, coalesce(c.measures, 0) AS measures_present,
+       coalesce(c.sources, 0) AS sources_present
+FROM (SELECT DISTINCT zip, year FROM fact) f
+LEFT JOIN (SELECT zip, year, count(*) AS measures,
+                  count(DISTINCT regexp_extract(col, '_(uad|redfin|realtor|zillow)$', 1)) AS sources
+           FROM cells GROUP BY zip, year) c
+  ON c.zip = f.zip AND c.year = f.year
+"""
+
+HOUSE_PRICE_LONG_SQL = f"""
+WITH fact AS ({HOUSE_PRICE_TABLE_SQL}),
+cells AS (UNPIVOT fact ON COLUMNS(* EXCLUDE (zip, year)) INTO NAME col VALUE value)
+SELECT zip, year, regexp_extract(col, '_(uad|redfin|realtor|zillow)$', 1) AS source,
+       regexp_replace(col, '_(uad|redfin|realtor|zillow)$', '') AS measure, value
+FROM cells
+"""

@@ -24,16 +24,32 @@ CASES = [
     (M.sales_property_type_mix, M.SALES_PROPERTY_TYPE_MIX_SQL),
     (M.listing_sales_month_join, M.LISTING_SALES_MONTH_JOIN_SQL),
     (M.sales_asof_index, M.SALES_ASOF_INDEX_SQL),
+    (M.sales_zip_year_by_type, M.SALES_ZIP_YEAR_BY_TYPE_SQL),
+    (M.sale_to_list_gap, M.SALE_TO_LIST_GAP_SQL),
+    (M.appraisal_to_index_ratio, M.APPRAISAL_TO_INDEX_RATIO_SQL),
+    (M.state_year_summary, M.STATE_YEAR_SUMMARY_SQL),
+    (M.metro_year_summary, M.METRO_YEAR_SUMMARY_SQL),
+    (M.listing_price_cut_share, M.LISTING_PRICE_CUT_SHARE_SQL),
+    (R.zipcode_duplicates, R.ZIPCODE_DUPLICATES_SQL),
+    (R.unmatched_zip_report, R.UNMATCHED_ZIP_REPORT_SQL),
+    (R.source_coverage_by_year, R.SOURCE_COVERAGE_BY_YEAR_SQL),
+    (R.zip_year_completeness, R.ZIP_YEAR_COMPLETENESS_SQL),
+    (R.house_price_long, R.HOUSE_PRICE_LONG_SQL),
 ]
 
-STRICT_ON_LISTINGS = {R.listing_restatements, M.listing_sales_month_join}
+# Queries built on the listings rollup stop on a listing data row whose postal
+# code is missing (the odd tables hold such rows); the others leave it out.
+FAIL_ON_MISSING_POSTAL_CODE = {M.sale_to_list_gap, M.state_year_summary, M.metro_year_summary,
+                               M.listing_price_cut_share, R.unmatched_zip_report,
+                               R.source_coverage_by_year, R.zip_year_completeness,
+                               R.house_price_long}
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_matches_sql(spark, query, sql, scale):
     folder = data_dir(scale)
-    if scale == "odd" and query in STRICT_ON_LISTINGS:
+    if scale == "odd" and query in FAIL_ON_MISSING_POSTAL_CODE:
         with pytest.raises(Exception, match="cannot parse postal_code"):
             query(spark, folder).collect()
         return
