@@ -389,3 +389,33 @@ FROM fact f JOIN metros m ON m.zip = f.zip
 WHERE m.metro IS NOT NULL
 GROUP BY m.metro, f.year
 """
+
+APPRAISAL_COUNTS_WEIGHTED_SQL = """
+WITH counts AS (
+  SELECT TRACT, YEAR, VALUE FROM appraisal_stats
+  WHERE SERIESID = 'COUNT' AND PURPOSE = 'Both' AND (isfinite(VALUE) OR isinf(VALUE))),
+w1 AS (
+  SELECT GEOID_TRACT_20, GEOID_TRACT_10,
+         CASE WHEN sum(AREALAND_PART) OVER (PARTITION BY GEOID_TRACT_20) <> 0
+              THEN AREALAND_PART / sum(AREALAND_PART) OVER (PARTITION BY GEOID_TRACT_20)
+              ELSE 1.0 / count(*) OVER (PARTITION BY GEOID_TRACT_20) END AS w
+  FROM tract_crosswalk),
+w2 AS (
+  SELECT tract, zip,
+         CASE WHEN sum(res_ratio) OVER (PARTITION BY tract) <> 0
+              THEN res_ratio / sum(res_ratio) OVER (PARTITION BY tract)
+              ELSE 1.0 / count(*) OVER (PARTITION BY tract) END AS w
+  FROM tract_zip WHERE zip IS NOT NULL)
+SELECT w2.zip, c.YEAR AS year, sum(c.VALUE * w1.w * w2.w) AS count_weighted
+FROM counts c JOIN w1 ON w1.GEOID_TRACT_20 = c.TRACT JOIN w2 ON w2.tract = w1.GEOID_TRACT_10
+GROUP BY w2.zip, c.YEAR
+"""
+
+APPRAISAL_INDEX_OUTLIERS_SQL = f"""
+WITH r AS ({APPRAISAL_TO_INDEX_RATIO_SQL}),
+s AS (SELECT year, avg(ratio) AS m, stddev_samp(ratio) AS sd FROM r GROUP BY year
+      HAVING count(*) >= 3 AND stddev_samp(ratio) > 0)
+SELECT r.zip, r.year, r.ratio, (r.ratio - s.m) / s.sd AS z_score
+FROM r JOIN s ON s.year = r.year
+WHERE abs(r.ratio - s.m) > 3 * s.sd
+"""

@@ -30,6 +30,8 @@ CASES = [
     (M.state_year_summary, M.STATE_YEAR_SUMMARY_SQL),
     (M.metro_year_summary, M.METRO_YEAR_SUMMARY_SQL),
     (M.listing_price_cut_share, M.LISTING_PRICE_CUT_SHARE_SQL),
+    (M.appraisal_counts_weighted, M.APPRAISAL_COUNTS_WEIGHTED_SQL),
+    (M.appraisal_index_outliers, M.APPRAISAL_INDEX_OUTLIERS_SQL),
     (R.zipcode_duplicates, R.ZIPCODE_DUPLICATES_SQL),
     (R.unmatched_zip_report, R.UNMATCHED_ZIP_REPORT_SQL),
     (R.source_coverage_by_year, R.SOURCE_COVERAGE_BY_YEAR_SQL),
