@@ -124,25 +124,34 @@ def listing_status(listings: DataFrame) -> DataFrame:
     return flagged.withColumn("status", status).drop("_trailer")
 
 
-def split_clean_and_quarantine(df: DataFrame, root: str, clean: str, quarantine: str) -> None:
-    """Store 'ok' rows (without status) as the clean table, the rest as quarantine."""
-    df = df.cache()
-    try:
-        write_snapshot(df.where(F.col("status") == "ok").drop("status"), f"{root}/{clean}")
-        write_snapshot(df.where(F.col("status") != "ok"), f"{root}/{quarantine}")
-    finally:
-        df.unpersist()
+def route_rows(df: DataFrame, table_root: str) -> None:
+    """Store every row once, partitioned by ``status``, in a single pass.
+
+    The 'ok' folder is the clean table and every other status folder the
+    quarantine; readers pick theirs by partition (see ``clean_rows`` and
+    ``quarantined_rows``), so neither read touches the other's files and the
+    input is neither cached nor scanned twice.
+    """
+    write_snapshot(df, table_root, partition_by=["status"])
+
+
+def clean_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The clean table of a routed snapshot: 'ok' rows without their status."""
+    return read_latest(spark, table_root).where(F.col("status") == "ok").drop("status")
+
+
+def quarantined_rows(spark: SparkSession, table_root: str) -> DataFrame:
+    """The quarantine table of a routed snapshot: every other row with its status."""
+    return read_latest(spark, table_root).where(F.col("status") != "ok")
 
 
 def listings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route listing rows to a clean and a quarantine table; report each row's status."""
-    root = scratch_dir(spark, "listings-quarantine")
-    status = listing_status(TB.load(spark, data_dir, TB.LISTINGS))
-    split_clean_and_quarantine(status, root, "listings_clean", "listings_quarantine")
-    clean = read_latest(spark, f"{root}/listings_clean").select(
-        "source_file", "line_no", F.lit("ok").alias("status"))
-    held = read_latest(spark, f"{root}/listings_quarantine").select(
-        "source_file", "line_no", "status")
+    table = f"{scratch_dir(spark, 'listings-quarantine')}/listings_routed"
+    route_rows(listing_status(TB.load(spark, data_dir, TB.LISTINGS)), table)
+    clean = clean_rows(spark, table).select("source_file", "line_no",
+                                            F.lit("ok").alias("status"))
+    held = quarantined_rows(spark, table).select("source_file", "line_no", "status")
     return clean.unionByName(held)
 
 
@@ -161,11 +170,10 @@ def sales_status(sales: DataFrame) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route sales rows to a clean and a quarantine table; report counts per status."""
-    root = scratch_dir(spark, "sales-quarantine")
-    split_clean_and_quarantine(sales_status(TB.load(spark, data_dir, TB.SALES)), root,
-                               "sales_clean", "sales_quarantine")
-    clean = read_latest(spark, f"{root}/sales_clean").select(F.lit("ok").alias("status"))
-    held = read_latest(spark, f"{root}/sales_quarantine").select("status")
+    table = f"{scratch_dir(spark, 'sales-quarantine')}/sales_routed"
+    route_rows(sales_status(TB.load(spark, data_dir, TB.SALES)), table)
+    clean = clean_rows(spark, table).select(F.lit("ok").alias("status"))
+    held = quarantined_rows(spark, table).select("status")
     return _label_counts(clean.unionByName(held), "status", SALES_STATUSES, "rows")
 
 

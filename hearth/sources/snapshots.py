@@ -47,11 +47,18 @@ def committed_snapshots(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(out)
 
 
-def write_snapshot(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new committed snapshot of the table; returns its stamp."""
+def write_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new committed snapshot of the table; returns its stamp.
+
+    ``partition_by`` lays the snapshot out in one folder per value of those
+    columns, so readers that filter on them list and read only their folders.
+    """
     spark = df.sparkSession
     stamp = _new_stamp(spark, table_root)
-    df.write.mode("errorifexists").parquet(f"{table_root}/{PREFIX}{stamp}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_root}/{PREFIX}{stamp}")
     return stamp
 
 
