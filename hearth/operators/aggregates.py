@@ -59,6 +59,21 @@ class SourcePart:
     measures: tuple
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _agg_sql(m: Measure, column: str) -> str:
+    c = _quote(column)
+    if m.kind == "mean":
+        return f"avg({c})"
+    if m.kind == "sum0":
+        return f"coalesce(sum({c}), 0D)"
+    if m.kind == "value":
+        return f"max({c})"
+    raise ValueError(f"unknown measure kind {m.kind}")
+
+
 def merge_sources(parts: list[SourcePart], keys: list[str]) -> DataFrame:
     """Full outer merge of several per-key rollups in a single shuffle.
 
@@ -68,21 +83,26 @@ def merge_sources(parts: list[SourcePart], keys: list[str]) -> DataFrame:
     per map task, and a single exchange on ``keys`` finishes every source at
     once. A measure is null where its source has no row for the key; a 'sum0'
     measure is 0 (not null) where the source has the key but no values.
+
+    The projections and aggregates are SQL expressions, so a merge of dozens of
+    measures is planned with a handful of calls into the JVM.
     """
     frames = []
     for p in parts:
-        frames.append(p.frame.select(
-            *[F.col(k) for k in keys],
-            F.lit(True).alias(f"_has_{p.name}"),
-            *[nan_to_null(F.col(m.source).cast("double")).alias(m.output) for m in p.measures]))
+        frames.append(p.frame.selectExpr(
+            *[_quote(k) for k in keys], f"true AS {_quote('_has_' + p.name)}",
+            *[f"nanvl(CAST({_quote(m.source)} AS DOUBLE), CAST(NULL AS DOUBLE)) "
+              f"AS {_quote(m.output)}" for m in p.measures]))
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    union = union.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    union = union.where(" AND ".join(f"{_quote(k)} IS NOT NULL" for k in keys))
     aggs = []
     for p in parts:
-        present = F.max(F.col(f"_has_{p.name}")).isNotNull()
+        present = f"max({_quote('_has_' + p.name)}) IS NOT NULL"
         for m in p.measures:
-            agg = _agg(m, F.col(m.output))
-            aggs.append((F.when(present, agg) if m.kind == "sum0" else agg).alias(m.output))
+            agg = _agg_sql(m, m.output)
+            if m.kind == "sum0":
+                agg = f"CASE WHEN {present} THEN {agg} END"
+            aggs.append(F.expr(f"{agg} AS {_quote(m.output)}"))
     return union.groupBy(*keys).agg(*aggs)
 
 
