@@ -39,31 +39,3 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a progress note), replacing it."""
-    fs, p = _path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename within one file system (used to publish a finished folder)."""
-    fs, p = _path(spark, src)
-    return bool(fs.rename(p, _path(spark, dst)[1]))
