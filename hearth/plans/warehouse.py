@@ -28,6 +28,7 @@ from hearth import tables as TB
 from hearth.functions.columns import nan_to_null, strict_long, year_of_yyyymm, zip_from_region
 from hearth.operators.aggregates import Measure, SourcePart, keyed_rollup, merge_sources
 from hearth.operators.dedupe import drop_last_per_group, first_by_order
+from hearth.operators.joins import apply_crosswalk
 from hearth.operators.reshape import pivot_series, unpivot_months
 from hearth.session import scratch_dir
 from hearth.sources.quality import check_rows, raise_on_failure, validate_table
@@ -58,14 +59,12 @@ def appraisals_with_zip(appraisals: DataFrame, crosswalk: DataFrame,
     Every input row yields at most one output row (both lookups are unique per
     key); rows without a mapping or whose first zip is null are dropped.
     """
-    cw = tract20_first_mapping(crosswalk).select("GEOID_TRACT_20", "GEOID_TRACT_10")
-    tz = (tract10_first_zip(tract_zip).where(F.col("zip").isNotNull())
-          .select(F.col("tract").alias("_tract10"), "zip"))
     facts = appraisals.where(nan_to_null("VALUE").isNotNull())
-    return (facts.join(cw, facts["TRACT"] == cw["GEOID_TRACT_20"], "inner")
-                 .join(tz, F.col("GEOID_TRACT_10") == tz["_tract10"], "inner")
-                 .select("SERIESID", "PURPOSE", "YEAR", "VALUE",
-                         "GEOID_TRACT_20", "GEOID_TRACT_10", "zip"))
+    to_2010 = apply_crosswalk(facts, crosswalk, "TRACT", "GEOID_TRACT_20", "GEOID_TRACT_10",
+                              "line_no")
+    to_zip = apply_crosswalk(to_2010, tract_zip, "GEOID_TRACT_10", "tract", "zip", "line_no")
+    return to_zip.select("SERIESID", "PURPOSE", "YEAR", "VALUE",
+                         F.col("TRACT").alias("GEOID_TRACT_20"), "GEOID_TRACT_10", "zip")
 
 
 def appraisal_zip_year_frame(appraisals: DataFrame, crosswalk: DataFrame, tract_zip: DataFrame,
