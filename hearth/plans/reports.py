@@ -222,16 +222,19 @@ def latest_revision(rows: DataFrame, count_col: str | None = "revisions",
                     count_from: str | None = None) -> DataFrame:
     """Per series point: the largest last_updated, its measures and the revision count.
 
-    A grouped ``max_by``: each map task keeps one candidate per key before the
-    shuffle, so a point republished many times costs one row per task.
-    ``count_from`` sums an existing count column instead of counting rows.
+    One ``max_by(measure, last_updated)`` per measure. All of them compare the
+    same timestamps, so every measure comes from the same row (among rows tied
+    on the latest timestamp, the first one met). Value and ordering are
+    fixed-width, so this runs as a hash aggregate with a partial aggregate
+    before the shuffle: a point republished many times costs one row per map
+    task, and no input row is sorted. ``count_from`` sums an existing count
+    column instead of counting rows.
     """
-    pick = F.max_by(F.struct(*[F.col(c) for c in LATEST_REVISION_MEASURES]), "last_updated")
     n = F.sum(count_from).cast("bigint") if count_from else F.count(F.lit(1))
+    picks = [F.max_by(c, "last_updated").alias(c) for c in LATEST_REVISION_MEASURES]
     out = rows.groupBy(*REVISION_KEY).agg(F.max("last_updated").alias("last_updated"),
-                                          n.alias(count_col), pick.alias("_m"))
-    return out.select(*REVISION_KEY, "last_updated", count_col,
-                      *[F.col(f"_m.{c}").alias(c) for c in LATEST_REVISION_MEASURES])
+                                          n.alias(count_col), *picks)
+    return out.select(*REVISION_KEY, "last_updated", count_col, *LATEST_REVISION_MEASURES)
 
 
 def sales_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,3 +133,22 @@ def test_outliers_are_far_from_the_mean(spark):
     folder = data_dir("sf0.1")
     for r in M.appraisal_index_outliers(spark, folder).collect():
         assert abs(r["z_score"]) > 3
+
+
+def test_latest_revision_takes_all_measures_from_one_row(spark):
+    import datetime as dt
+
+    t0, t1 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    rows = [(501, dt.date(2020, 12, 31), "Condo/Co-op", 90, t0, 1.0, 1.0, 1.0, 1.0)]
+    # Rows tied on the latest timestamp with different values, spread over partitions.
+    tied = [(501, dt.date(2020, 12, 31), "Condo/Co-op", 90, t1, float(i), 10.0 + i, None, -i)
+            for i in range(2, 40)]
+    schema = ("zip bigint, period_end date, property_type string, period_duration bigint, "
+              "last_updated timestamp, median_sale_price double, median_list_price double, "
+              "homes_sold double, inventory double")
+    df = spark.createDataFrame(rows + tied, schema).repartition(7)
+    got = R.latest_revision(df).collect()
+    assert len(got) == 1 and got[0].revisions == 39 and got[0].last_updated == t1
+    picked = (got[0].median_sale_price, got[0].median_list_price, got[0].homes_sold,
+              got[0].inventory)
+    assert picked in {(float(i), 10.0 + i, None, float(-i)) for i in range(2, 40)}
