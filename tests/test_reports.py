@@ -141,7 +141,7 @@ def test_latest_revision_takes_all_measures_from_one_row(spark):
     t0, t1 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
     rows = [(501, dt.date(2020, 12, 31), "Condo/Co-op", 90, t0, 1.0, 1.0, 1.0, 1.0)]
     # Rows tied on the latest timestamp with different values, spread over partitions.
-    tied = [(501, dt.date(2020, 12, 31), "Condo/Co-op", 90, t1, float(i), 10.0 + i, None, -i)
+    tied = [(501, dt.date(2020, 12, 31), "Condo/Co-op", 90, t1, float(i), 10.0 + i, None, float(-i))
             for i in range(2, 40)]
     schema = ("zip bigint, period_end date, property_type string, period_duration bigint, "
               "last_updated timestamp, median_sale_price double, median_list_price double, "
