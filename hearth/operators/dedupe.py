@@ -15,20 +15,19 @@ def first_by_order(df: DataFrame, key: str, order: str, values: list[str],
                    count_as: str | None = None) -> DataFrame:
     """One row per ``key``: the ``values`` of its row with the smallest ``order``.
 
-    Written as a grouped ``min_by`` rather than a ``row_number`` window, so each
-    map task keeps only its local first row per key before the shuffle (partial
-    aggregation) and no partition is ever sorted. ``count_as`` adds the number
-    of rows the key had.
+    Written as grouped ``min_by`` aggregates rather than a ``row_number``
+    window, so each map task keeps only its local first row per key before the
+    shuffle (partial aggregation). Every ``min_by`` compares the same ``order``
+    values, so all values come from one row (the first met among rows tied on
+    ``order``). With fixed-width values (ids, zips) it runs as a hash aggregate
+    and no row is sorted. ``count_as`` adds the number of rows the key had.
     """
-    aggs = [F.min_by(F.struct(F.col(order).alias(order), *[F.col(v) for v in values]),
-                     F.col(order)).alias("_first")]
+    aggs = [F.min(order).alias(order)]
+    aggs += [F.min_by(F.col(v), F.col(order)).alias(v) for v in values]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_first.{c}").alias(c) for c in [*values, order]]
-    if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols)
+    return out.select(key, *values, order, *([count_as] if count_as else []))
 
 
 def last_in_group(df: DataFrame, group: str, order: str) -> DataFrame:
