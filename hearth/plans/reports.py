@@ -26,11 +26,14 @@ from hearth.session import scratch_dir
 from hearth.sources.snapshots import read_latest, write_snapshot
 
 
-def _label_counts(df: DataFrame, label: str, labels: tuple[str, ...], count_as: str) -> DataFrame:
-    """Rows per label, with a 0 row for every expected label that never occurs."""
+def _label_counts(df: DataFrame, label: str, labels: tuple[str, ...], count_as: str,
+                  weight: str | None = None) -> DataFrame:
+    """Rows per label (or the sum of ``weight``), with a 0 row for every expected
+    label that never occurs."""
     spark = df.sparkSession
     zeros = spark.createDataFrame([(x, 0) for x in labels], f"{label} string, {count_as} bigint")
-    counted = df.groupBy(label).agg(F.count(F.lit(1)).alias(count_as))
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = df.groupBy(label).agg(n.cast("bigint").alias(count_as))
     return (counted.unionByName(zeros).groupBy(label)
             .agg(F.sum(count_as).cast("bigint").alias(count_as)))
 
@@ -43,7 +46,13 @@ DROP_REASONS = ("null_value", "unmapped_tract", "no_zip", "other_series_or_purpo
 
 def appraisal_drop_reasons(appraisals: DataFrame, crosswalk: DataFrame,
                            tract_zip: DataFrame) -> DataFrame:
-    """Every appraisal row with the first reason it is lost, or 'kept'."""
+    """(reason, rows): how many appraisal rows are lost for each first reason, or kept.
+
+    The rows are counted in one aggregate per (zip, YEAR, early reason), with a
+    flag telling whether the group holds a COUNT row; whether a zip-year has its
+    COUNT (the last check) is then decided on those counts, never by joining
+    back the appraisal rows themselves.
+    """
     cw = tract20_first_mapping(crosswalk).select("GEOID_TRACT_20", "GEOID_TRACT_10")
     tz = tract10_first_zip(tract_zip).select(F.col("tract").alias("_t10"), "zip")
     series = [s for s, _, _ in TB.APPRAISAL_SERIES]
@@ -55,19 +64,22 @@ def appraisal_drop_reasons(appraisals: DataFrame, crosswalk: DataFrame,
              .when((F.col("PURPOSE") != TB.APPRAISAL_PURPOSE) | ~F.col("SERIESID").isin(*series)
                    | F.col("PURPOSE").isNull() | F.col("SERIESID").isNull(),
                    "other_series_or_purpose"))
-    rows = rows.select("zip", "YEAR", "SERIESID", early.alias("_early"))
-    counted = (rows.where(F.col("_early").isNull() & (F.col("SERIESID") == "COUNT"))
-               .select("zip", "YEAR").distinct().withColumn("_has_count", F.lit(True)))
-    rows = rows.join(counted, ["zip", "YEAR"], "left")
+    groups = (rows.select("zip", "YEAR", "SERIESID", early.alias("_early"))
+              .groupBy("zip", "YEAR", "_early")
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.max(F.col("SERIESID") == "COUNT").alias("_count_row")))
+    counted = (groups.where(F.col("_early").isNull() & F.col("_count_row"))
+               .select("zip", "YEAR", F.lit(True).alias("_has_count")))
+    groups = groups.join(counted, ["zip", "YEAR"], "left")
     reason = F.coalesce(F.col("_early"),
                         F.when(F.col("_has_count").isNull(), "no_count").otherwise("kept"))
-    return rows.select(reason.alias("reason"))
+    return _label_counts(groups.select(reason.alias("reason"), "_n"), "reason", DROP_REASONS,
+                         "rows", weight="_n")
 
 
 def appraisal_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = TB.load_all(spark, data_dir)
-    reasons = appraisal_drop_reasons(t[TB.APPRAISALS], t[TB.TRACT_CROSSWALK], t[TB.TRACT_ZIP])
-    return _label_counts(reasons, "reason", DROP_REASONS, "rows")
+    return appraisal_drop_reasons(t[TB.APPRAISALS], t[TB.TRACT_CROSSWALK], t[TB.TRACT_ZIP])
 
 
 def crosswalk_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
