@@ -19,6 +19,7 @@ from hearth import tables as TB
 from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or_zero, \
     zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
+from hearth.operators.reshape import month_columns
 from hearth.plans.warehouse import (APPRAISAL_ZIP_YEAR_SQL, HOUSE_PRICE_TABLE_SQL,
                                     LISTINGS_ZIP_YEAR_SQL, SALES_ZIP_YEAR_SQL,
                                     VALUE_INDEX_ZIP_YEAR_SQL, ZIPCODE_TABLE_SQL,
@@ -26,7 +27,7 @@ from hearth.plans.warehouse import (APPRAISAL_ZIP_YEAR_SQL, HOUSE_PRICE_TABLE_SQ
                                     house_price_table_frame, listing_zip_if_present, listings_data,
                                     listings_zip_year_frame, sales_keyed, sales_zip_year_frame,
                                     value_index_zip_year_frame, zipcode_table_frame)
-from hearth.plans.zhvi import monthly_frame
+from hearth.plans.zhvi import month_index, month_of_index, monthly_frame
 
 # Property types of the sales tracker and their column names in the type mix.
 PROPERTY_TYPES = (
@@ -69,31 +70,42 @@ def sales_zip_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_rollup(s, ["zip", "year", "property_type"], list(TB.SALES_MEASURES))
 
 
+def carried_index(value_index: DataFrame) -> DataFrame:
+    """(zip, _key, index_month, zhvi): for every month end from a zip's first
+    valued month to the index's last month column, the zip's latest valued
+    month at or before it and that month's value.
+
+    Built from the index alone: each valued month is paired with the zip's next
+    valued month (one ``lead`` over at most one row per zip and month) and the
+    months from it up to the next one are generated from that pair. Its size is
+    bounded by zips times months, whatever the size of the table looked up.
+    """
+    last = max(d for _, d in month_columns(value_index))
+    last_idx = last.year * 12 + last.month - 1
+    m = monthly_frame(value_index).withColumn("_a", month_index(F.col("month")))
+    w = Window.partitionBy("zip").orderBy("_a")
+    m = m.withColumn("_b", F.lead("_a").over(w))
+    span = F.sequence(F.col("_a"), F.coalesce(F.col("_b") - 1, F.lit(last_idx)))
+    return m.select("zip", F.col("month").alias("index_month"), "zhvi",
+                    F.explode(span).alias("_i")).select(
+        "zip", month_of_index(F.col("_i")).alias("_key"), "index_month", "zhvi")
+
+
 def sales_asof_frame(sales: DataFrame, value_index: DataFrame) -> DataFrame:
     """Every sales row with the zip's latest monthly index value at or before period_end.
 
     An as-of join written as an equi-join: each row's lookup key is the last
-    month end not after its period_end. The distinct (zip, key) pairs are merged
-    with the index months, and one ``last(ignorenulls)`` over each zip's ordered
-    months carries the latest value forward to every key; the rows then join
-    their key exactly. The window sees at most one row per zip and month, never
-    the (possibly skewed) sales rows themselves.
+    month end not after its period_end, capped at the index's last month; the
+    carried-forward index (``carried_index``) has exactly one row per zip and
+    month end, so the sales rows are read once and joined without any window
+    or sort over them. A hot zip's rows spread over its months, and adaptive
+    execution splits what is still skewed.
     """
+    last = max(d for _, d in month_columns(value_index))
+    key = F.least(month_end_at_or_before(F.to_date("period_end")), F.lit(last))
     rows = sales.select("region", "property_type", "period_end", "last_updated",
-                        zip_from_region("region").alias("zip"),
-                        month_end_at_or_before(F.to_date("period_end")).alias("_key"))
-    keys = rows.select("zip", "_key").distinct().withColumn("_v", F.lit(None).cast(
-        "struct<month:date,zhvi:double>"))
-    values = monthly_frame(value_index).select(
-        "zip", F.col("month").alias("_key"), F.struct("month", "zhvi").alias("_v"))
-    w = (Window.partitionBy("zip").orderBy("_key", F.col("_v").isNull())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (values.unionByName(keys)
-               .withColumn("_last", F.last("_v", ignorenulls=True).over(w))
-               .where(F.col("_v").isNull())
-               .select("zip", "_key", F.col("_last.month").alias("index_month"),
-                       F.col("_last.zhvi").alias("zhvi")))
-    return (rows.join(carried, ["zip", "_key"], "left")
+                        zip_from_region("region").alias("zip"), key.alias("_key"))
+    return (rows.join(carried_index(value_index), ["zip", "_key"], "left")
             .select("region", "property_type", "period_end", "last_updated", "zip",
                     "index_month", "zhvi"))
 

@@ -21,11 +21,11 @@ def _prev_month(c):
     return F.last_day(F.add_months(c, -1))
 
 
-def _month_index(c):
+def month_index(c):
     return F.year(c) * 12 + F.month(c) - 1
 
 
-def _month_of_index(idx):
+def month_of_index(idx):
     return F.last_day(F.make_date((idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1)))
 
 
@@ -88,7 +88,7 @@ def zhvi_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zhvi_trailing_12m_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over the twelve calendar months ending at each valued month (gaps shrink it)."""
-    m = monthly_frame(_vi(spark, data_dir)).withColumn("_idx", _month_index(F.col("month")))
+    m = monthly_frame(_vi(spark, data_dir)).withColumn("_idx", month_index(F.col("month")))
     w = Window.partitionBy("zip").orderBy("_idx").rangeBetween(-11, 0)
     return m.select("zip", "month", F.count("zhvi").over(w).alias("months_used"),
                     F.avg("zhvi").over(w).alias("trailing_mean"))
@@ -101,7 +101,7 @@ def zhvi_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
         "dd", 1 - F.col("zhvi") / F.max("zhvi").over(w))
     out = m.groupBy("zip").agg(
         F.max("dd").alias("max_drawdown"),
-        F.max_by("month", F.struct(F.col("dd"), F.negative(_month_index(F.col("month")))))
+        F.max_by("month", F.struct(F.col("dd"), F.negative(month_index(F.col("month")))))
          .alias("_trough"),
         F.count(F.lit(1)).alias("months"))
     return out.select("zip", "max_drawdown",
@@ -145,13 +145,13 @@ def zhvi_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     no dense calendar is joined and no window spans the filled rows.
     """
     w = _by_zip("month")
-    m = monthly_frame(_vi(spark, data_dir)).withColumn("_a", _month_index(F.col("month")))
+    m = monthly_frame(_vi(spark, data_dir)).withColumn("_a", month_index(F.col("month")))
     m = m.withColumns({"_b": F.lead("_a").over(w), "_vb": F.lead("zhvi").over(w)})
     span = F.sequence(F.col("_a"), F.coalesce(F.col("_b") - 1, F.col("_a")))
     cells = m.select("zip", "zhvi", "_a", "_b", "_vb", F.explode(span).alias("_i"))
     frac = (F.col("_i") - F.col("_a")) / (F.col("_b") - F.col("_a"))
     return cells.select(
-        "zip", _month_of_index(F.col("_i")).alias("month"),
+        "zip", month_of_index(F.col("_i")).alias("month"),
         F.when(F.col("_i") == F.col("_a"), F.col("zhvi"))
          .otherwise(F.col("zhvi") + (F.col("_vb") - F.col("zhvi")) * frac).alias("zhvi"),
         (F.col("_i") != F.col("_a")).alias("filled"))

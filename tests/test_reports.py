@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir, duck_rows
 from hearth.plans import market as M
@@ -152,3 +153,33 @@ def test_latest_revision_takes_all_measures_from_one_row(spark):
     picked = (got[0].median_sale_price, got[0].median_list_price, got[0].homes_sold,
               got[0].inventory)
     assert picked in {(float(i), 10.0 + i, None, float(-i)) for i in range(2, 40)}
+
+
+def test_asof_lookup_edges(spark):
+    import datetime as dt
+
+    vi = spark.createDataFrame(
+        [(1, 501, None, 10.0, None, 30.0), (2, 502, 7.0, None, None, None)],
+        "RegionID bigint, RegionName bigint, m_2020_01_31 double, m_2020_02_29 double, "
+        "m_2020_03_31 double, m_2020_04_30 double")
+    sales = spark.createDataFrame([
+        ("Zip Code: 00501", "2020-01-31"),   # before the zip's first valued month
+        ("Zip Code: 00501", "2020-03-31"),   # a gap month: February carries over
+        ("Zip Code: 00501", "2020-04-15"),   # mid-month: the month end before it
+        ("Zip Code: 00501", "2021-06-30"),   # after the index's last month
+        ("Zip Code: 00502", "2020-04-30"),
+        ("Zip Code: 00503", "2020-04-30"),   # zip not in the index
+    ], "region string, period_end string").withColumns(
+        {"property_type": F.lit("All Residential"),
+         "last_updated": F.lit(dt.datetime(2021, 7, 1))})
+    got = {(r.zip, r.period_end): (r.index_month, r.zhvi)
+           for r in M.sales_asof_frame(sales, vi).collect()}
+    d = dt.date
+    assert got == {
+        (501, "2020-01-31"): (None, None),
+        (501, "2020-03-31"): (d(2020, 2, 29), 10.0),
+        (501, "2020-04-15"): (d(2020, 2, 29), 10.0),
+        (501, "2021-06-30"): (d(2020, 4, 30), 30.0),
+        (502, "2020-04-30"): (d(2020, 1, 31), 7.0),
+        (503, "2020-04-30"): (None, None),
+    }
