@@ -19,6 +19,7 @@ from hearth import tables as TB
 from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or_zero, \
     zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
+from hearth.operators.joins import stored_lookup
 from hearth.operators.reshape import month_columns
 from hearth.plans.warehouse import (APPRAISAL_ZIP_YEAR_SQL, HOUSE_PRICE_TABLE_SQL,
                                     LISTINGS_ZIP_YEAR_SQL, SALES_ZIP_YEAR_SQL,
@@ -246,29 +247,36 @@ def approx_distinct_zips_by_year(spark: SparkSession, data_dir: str,
 
 
 def approx_sale_price_quantiles(spark: SparkSession, data_dir: str,
-                                exact_below: int = 10000, accuracy: int = 10000) -> DataFrame:
+                                exact_below: int = 10000, accuracy: int = 10000,
+                                max_broadcast_groups: int = 100000) -> DataFrame:
     """Median and 90th percentile of sale prices per state and year.
 
-    Groups with at most ``exact_below`` values get exact interpolated
-    percentiles (their values fit one task comfortably); larger groups use the
-    Greenwald-Khanna sketch of ``percentile_approx``, whose memory is bounded by
-    ``accuracy`` whatever the group size. Group sizes come from a first, cheap
-    aggregate joined back by key.
+    One aggregate gives every group its size and its Greenwald-Khanna sketch
+    (``percentile_approx``, memory bounded by ``accuracy`` however large the
+    group, merged from per-task partial sketches). Groups with more than
+    ``exact_below`` values keep the sketch's answer. Only the rows of the
+    smaller groups are then read again, picked by a semi-join against the
+    stored list of small groups (broadcast while that list is small), and get
+    exact interpolated percentiles: at most ``exact_below`` values per group.
     """
     s = _sales(spark, data_dir).select(
         "state_code", F.year(F.to_date("period_end")).cast("bigint").alias("year"),
         nan_to_null("median_sale_price").alias("price")).where(F.col("price").isNotNull())
-    sizes = s.groupBy("state_code", "year").agg(F.count(F.lit(1)).alias("prices"))
-    tagged = s.join(sizes, ["state_code", "year"], "inner")
-    small = (tagged.where(F.col("prices") <= exact_below)
-             .groupBy("state_code", "year", "prices")
-             .agg(F.percentile("price", F.lit(0.5)).alias("p50_approx"),
-                  F.percentile("price", F.lit(0.9)).alias("p90_approx")))
-    large = (tagged.where(F.col("prices") > exact_below)
-             .groupBy("state_code", "year", "prices")
-             .agg(F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q"))
-             .select("state_code", "year", "prices", F.col("_q")[0].alias("p50_approx"),
+    keys = ["state_code", "year"]
+    groups = stored_lookup(
+        s.groupBy(*keys).agg(F.count(F.lit(1)).alias("prices"),
+                             F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q")),
+        max_broadcast_groups)
+    large = (groups.where(F.col("prices") > exact_below)
+             .select(*keys, "prices", F.col("_q")[0].alias("p50_approx"),
                      F.col("_q")[1].alias("p90_approx")))
+    small_groups = groups.where(F.col("prices") <= exact_below).select(*keys, "prices")
+    small = (s.join(small_groups.select(*keys), keys, "left_semi")
+             .groupBy(*keys)
+             .agg(F.percentile("price", F.lit(0.5)).alias("p50_approx"),
+                  F.percentile("price", F.lit(0.9)).alias("p90_approx"))
+             .join(small_groups, keys, "inner")
+             .select(*keys, "prices", "p50_approx", "p90_approx"))
     return small.unionByName(large)
 
 
@@ -276,11 +284,15 @@ def approx_heavy_zips(spark: SparkSession, data_dir: str, min_share: float = 0.0
     """Zips holding at least ``min_share`` of the sales tracker's rows.
 
     Row counts per zip are one partially aggregated pass (the output has one row
-    per zip, however skewed the input); the total is a single scalar.
+    per zip, however skewed the input), stored once; the total is summed from
+    the stored counts, so the sales rows are read a single time.
     """
+    from hearth.session import checkpoint_root
+
+    checkpoint_root(spark)
     s = sales_keyed(_sales(spark, data_dir)).select("zip")
-    total = s.count()
-    counts = s.groupBy("zip").agg(F.count(F.lit(1)).alias("_n"))
+    counts = s.groupBy("zip").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    total = counts.agg(F.sum("_n")).first()[0] or 0
     share = F.col("_n") / F.lit(float(max(total, 1)))
     return counts.where(share >= min_share).select("zip", share.alias("share_approx"))
 
