@@ -253,6 +253,27 @@ def sales_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_revision(sales_revision_rows(TB.load(spark, data_dir, TB.SALES)))
 
 
+def sales_zip_year_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales rollup per zip and year that counts every series point once.
+
+    The warehouse's sales rollup sums every published row, so a period the
+    tracker republished many times (as it does for its busiest zips) weighs
+    many times over. Here each series point (zip, period_end, property_type,
+    period_duration) contributes only its latest revision: means of the median
+    prices over points (null if none), sums of homes sold and inventory (0 if
+    all are missing), the number of points and the number of rows behind them.
+    Both steps are hash aggregates with partial aggregation before the shuffle.
+    """
+    latest = latest_revision(sales_revision_rows(TB.load(spark, data_dir, TB.SALES)))
+    return (latest.groupBy("zip", F.year("period_end").cast("bigint").alias("year"))
+            .agg(F.count(F.lit(1)).alias("points"),
+                 F.sum("revisions").cast("bigint").alias("rows"),
+                 F.avg("median_sale_price").alias("median_sale_price"),
+                 F.avg("median_list_price").alias("median_list_price"),
+                 F.coalesce(F.sum("homes_sold"), F.lit(0.0)).alias("homes_sold"),
+                 F.coalesce(F.sum("inventory"), F.lit(0.0)).alias("inventory")))
+
+
 # ---------------------------------------------------------------- postal list and dimension
 
 def postal_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,6 +420,27 @@ labels(status) AS (VALUES ('bad_region'), ('bad_period'), ('ok'))
 SELECT l.status, count(s.status) AS rows FROM labels l LEFT JOIN s ON s.status = l.status GROUP BY 1
 """
 
+# Exact only where no series point has two different rows at its latest
+# last_updated (the rollup then takes any one of them).
+SALES_ZIP_YEAR_LATEST_REVISION_SQL = """
+WITH s AS (
+  SELECT CAST(split_part(region, ': ', 2) AS BIGINT) AS zip, CAST(period_end AS DATE) AS period_end,
+         property_type, period_duration, last_updated,
+         CASE WHEN isfinite(median_sale_price) OR isinf(median_sale_price) THEN median_sale_price END AS p,
+         CASE WHEN isfinite(median_list_price) OR isinf(median_list_price) THEN median_list_price END AS l,
+         CASE WHEN isfinite(homes_sold) OR isinf(homes_sold) THEN homes_sold END AS h,
+         CASE WHEN isfinite(inventory) OR isinf(inventory) THEN inventory END AS i
+  FROM sale_metrics),
+points AS (
+  SELECT zip, period_end, count(*) AS n,
+         arg_max(struct_pack(p := p, l := l, h := h, i := i), last_updated) AS v
+  FROM s GROUP BY zip, period_end, property_type, period_duration)
+SELECT zip, CAST(year(period_end) AS BIGINT) AS year, count(*) AS points, CAST(sum(n) AS BIGINT) AS rows,
+       avg(v.p) AS median_sale_price, avg(v.l) AS median_list_price,
+       coalesce(sum(v.h), 0) AS homes_sold, coalesce(sum(v.i), 0) AS inventory
+FROM points GROUP BY 1, 2
+"""
+
 SALES_LATE_ROWS_SQL = """
 WITH d AS (SELECT CAST(year(CAST(period_end AS DATE)) AS BIGINT) AS year,
                   date_diff('day', CAST(period_end AS DATE), CAST(last_updated AS DATE)) AS delay

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, data_dir, duck_rows
+from hearth import tables as TB
 from hearth.plans import market as M
 from hearth.plans import reports as R
 from hearth.plans import warehouse as W
@@ -183,3 +184,20 @@ def test_asof_lookup_edges(spark):
         (502, "2020-04-30"): (d(2020, 1, 31), 7.0),
         (503, "2020-04-30"): (None, None),
     }
+
+
+def test_latest_revision_rollup_matches_sql(spark):
+    # The sf0.01 tables have no series point with two different rows at its
+    # latest timestamp, so the SQL's pick is the only possible one.
+    folder = data_dir("sf0.01")
+    assert_matches_sql(R.sales_zip_year_latest_revision(spark, folder),
+                       R.SALES_ZIP_YEAR_LATEST_REVISION_SQL, folder)
+
+
+def test_latest_revision_rollup_counts_every_row_once(spark):
+    folder = data_dir("odd")
+    got = R.sales_zip_year_latest_revision(spark, folder)
+    total = got.agg(F.sum("rows"), F.sum("points")).first()
+    latest = R.sales_latest_revision(spark, folder)
+    assert total[0] == TB.load(spark, folder, TB.SALES).count()
+    assert total[1] == latest.count()
