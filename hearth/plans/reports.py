@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth import tables as TB
-from hearth.functions.columns import nan_to_null, zip_from_region
-from hearth.operators.aggregates import null_profile_frame
+from hearth.functions.columns import nan_to_null, year_of_yyyymm, zip_from_region
+from hearth.operators.aggregates import keyed_rollup, null_profile_frame
 from hearth.operators.dedupe import first_by_order, flag_last_per_group
 from hearth.operators.reshape import wide_to_long
 from hearth.plans.warehouse import (HOUSE_PRICE_TABLE_SQL, ZIPCODE_TABLE_SQL,
                                     house_price_table_frame, listing_zip_if_present,
-                                    listings_data, tract10_first_zip, tract20_first_mapping,
-                                    zipcode_table_frame)
+                                    listings_data, on_data_rows, tract10_first_zip,
+                                    tract20_first_mapping, zipcode_table_frame)
 from hearth.session import scratch_dir
 from hearth.sources.snapshots import read_latest, write_snapshot
 
@@ -121,6 +121,31 @@ def listing_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("versions") > 1))
 
 
+def listings_zip_year_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings rollup per zip and year that counts every zip-month once.
+
+    The warehouse's listings rollup counts a restated zip-month every time a
+    release file repeats it. Here each (zip, month) of the data lines keeps only
+    its latest version, the row of the greatest (source_file, line_no), and the
+    zip-year means and sums run over those rows with the warehouse's rules.
+    Lines without a postal code have no zip and are left out. ``versions`` is
+    the number of data lines behind each zip-year.
+    """
+    measures = [m.source for m in TB.LISTING_MEASURES]
+    rows = listings_data(TB.load(spark, data_dir, TB.LISTINGS)).select(
+        listing_zip_if_present().alias("zip"), F.col("month_date_yyyymm").alias("month"),
+        # Parsed only on data lines: a trailer's month text is never cast.
+        on_data_rows(year_of_yyyymm("month_date_yyyymm")).alias("year"),
+        "source_file", "line_no", *measures)
+    keyed = (rows.where(F.col("zip").isNotNull()).groupBy("zip", "month", "year")
+             .agg(F.count(F.lit(1)).alias("_versions"),
+                  F.max_by(F.struct(*measures), F.struct("source_file", "line_no")).alias("_v"))
+             .select("zip", "year", "_versions", *[F.col(f"_v.{c}").alias(c) for c in measures]))
+    rollup = keyed_rollup(keyed, ["zip", "year"], list(TB.LISTING_MEASURES))
+    versions = keyed.groupBy("zip", "year").agg(F.sum("_versions").cast("bigint").alias("versions"))
+    return rollup.join(versions, ["zip", "year"], "inner")
+
+
 LISTING_STATUSES = ("trailer", "bad_month", "bad_zip", "ok")
 
 
@@ -390,6 +415,35 @@ SELECT 'first_zip_null_later_known', count(*) FROM first_tz f WHERE zip IS NULL
   AND EXISTS (SELECT 1 FROM tract_zip t WHERE t.tract = f.tract AND t.zip IS NOT NULL)
 """
 
+LISTINGS_ZIP_YEAR_LATEST_VERSION_SQL = """
+WITH data AS (
+  SELECT l.* FROM listing_metrics l
+  WHERE l.line_no < (SELECT max(line_no) FROM listing_metrics m WHERE m.source_file = l.source_file)
+    AND l.postal_code IS NOT NULL),
+ranked AS (
+  SELECT *, CAST(trim(postal_code) AS BIGINT) AS zip,
+         count(*) OVER (PARTITION BY CAST(trim(postal_code) AS BIGINT), month_date_yyyymm) AS n,
+         row_number() OVER (PARTITION BY CAST(trim(postal_code) AS BIGINT), month_date_yyyymm
+                            ORDER BY source_file DESC, line_no DESC) AS rn
+  FROM data),
+latest AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT zip, CAST(substr(month_date_yyyymm, 1, 4) AS BIGINT) AS year,
+  avg(CASE WHEN isfinite(median_listing_price) OR isinf(median_listing_price) THEN median_listing_price END) AS median_list_price,
+  avg(CASE WHEN isfinite(average_listing_price) OR isinf(average_listing_price) THEN average_listing_price END) AS avg_list_price,
+  coalesce(sum(CASE WHEN isfinite(active_listing_count) OR isinf(active_listing_count) THEN active_listing_count END), 0) AS active_list_count,
+  avg(CASE WHEN isfinite(median_days_on_market) OR isinf(median_days_on_market) THEN median_days_on_market END) AS median_DOM,
+  coalesce(sum(CASE WHEN isfinite(new_listing_count) OR isinf(new_listing_count) THEN new_listing_count END), 0) AS new_list_count,
+  coalesce(sum(CASE WHEN isfinite(price_increased_count) OR isinf(price_increased_count) THEN price_increased_count END), 0) AS price_increase_count,
+  coalesce(sum(CASE WHEN isfinite(price_reduced_count) OR isinf(price_reduced_count) THEN price_reduced_count END), 0) AS price_reduced_count,
+  coalesce(sum(CASE WHEN isfinite(pending_listing_count) OR isinf(pending_listing_count) THEN pending_listing_count END), 0) AS pending_list_count,
+  avg(CASE WHEN isfinite(median_listing_price_per_square_foot) OR isinf(median_listing_price_per_square_foot) THEN median_listing_price_per_square_foot END) AS median_list_price_per_square_foot,
+  avg(CASE WHEN isfinite(median_square_feet) OR isinf(median_square_feet) THEN median_square_feet END) AS median_square_feet,
+  coalesce(sum(CASE WHEN isfinite(total_listing_count) OR isinf(total_listing_count) THEN total_listing_count END), 0) AS total_list_count,
+  avg(CASE WHEN isfinite(pending_ratio) OR isinf(pending_ratio) THEN pending_ratio END) AS pending_ratio,
+  CAST(sum(n) AS BIGINT) AS versions
+FROM latest GROUP BY 1, 2
+"""
+
 LISTING_RESTATEMENTS_SQL = """
 WITH data AS (SELECT l.* FROM listing_metrics l WHERE l.line_no <
   (SELECT max(line_no) FROM listing_metrics m WHERE m.source_file = l.source_file))

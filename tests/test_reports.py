@@ -17,6 +17,7 @@ CASES = [
     (R.appraisal_drop_report, R.APPRAISAL_DROP_REPORT_SQL),
     (R.crosswalk_integrity_report, R.CROSSWALK_INTEGRITY_REPORT_SQL),
     (R.listing_restatements, R.LISTING_RESTATEMENTS_SQL),
+    (R.listings_zip_year_latest_version, R.LISTINGS_ZIP_YEAR_LATEST_VERSION_SQL),
     (R.listings_quarantine, R.LISTINGS_QUARANTINE_SQL),
     (R.sales_quarantine, R.SALES_QUARANTINE_SQL),
     (R.sales_late_rows, R.SALES_LATE_ROWS_SQL),
