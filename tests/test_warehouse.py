@@ -57,3 +57,36 @@ def test_crosswalks_never_add_rows(spark):
     t = TB.load_all(spark, data_dir("odd"))
     mapped = W.appraisals_with_zip(t[TB.APPRAISALS], t[TB.TRACT_CROSSWALK], t[TB.TRACT_ZIP])
     assert mapped.count() <= t[TB.APPRAISALS].count()
+
+
+def test_monthly_refresh_twice_never_doubles_rows(spark):
+    from hearth.session import scratch_dir
+    from hearth.sources.snapshots import committed_snapshots, read_latest, read_snapshot
+
+    folder = data_dir("sf0.001")
+    root = scratch_dir(spark, "refresh")
+    first = {r.table_name: r for r in W.build_warehouse(spark, TB.load_all(spark, folder),
+                                                         root).collect()}
+    second = {r.table_name: r for r in W.build_warehouse(spark, TB.load_all(spark, folder),
+                                                          root).collect()}
+    fact_rows = W.house_price_table_frame(spark, folder).count()
+    zip_rows = W.zipcode_table_frame(spark, folder).count()
+    for summary in (first, second):
+        assert summary[W.HOUSE_PRICE_TABLE].row_count == fact_rows
+        assert summary[W.ZIPCODE_TABLE].row_count == zip_rows
+        assert all(r.passed for r in summary.values())
+    fact_root = f"{root}/{W.HOUSE_PRICE_TABLE}"
+    assert len(committed_snapshots(spark, fact_root)) == 2
+    assert read_latest(spark, fact_root).count() == fact_rows
+    assert read_snapshot(spark, fact_root, "all").count() == 2 * fact_rows
+    # The staging table is built once and reused by the second run.
+    assert len(committed_snapshots(spark, f"{root}/{W.STAGING_TABLE}")) == 1
+
+
+def test_validation_report_has_a_row_per_column(spark):
+    report = W.validate_house_price_table(spark, data_dir("sf0.001")).collect()
+    checks = [(r.check, r.column) for r in report]
+    assert checks[:2] == [("readable", None), ("not_empty", None)]
+    assert [c for _, c in checks[2:]] == list(TB.FACT_COLUMNS)
+    assert all(r.passed for r in report[:2])
+    assert all(r.null_count is not None for r in report[2:])
