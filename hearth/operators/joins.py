@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.dedupe import first_by_order
-from hearth.session import checkpoint_root
 
 
 def apply_crosswalk(df: DataFrame, mapping: DataFrame, key: str, src: str, dst: str,
@@ -27,12 +26,3 @@ def apply_crosswalk(df: DataFrame, mapping: DataFrame, key: str, src: str, dst:
     return (df.join(first, df[key] == first["_crosswalk_key"], "inner")
               .drop("_crosswalk_key"))
 
-
-def stored_lookup(lookup: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """A lookup stored once (checkpointed to the session's shared checkpoint
-    folder) and marked for broadcast only when its row count, measured on the
-    stored copy, is at most ``max_broadcast_rows``; larger lookups are left to
-    a shuffle join."""
-    checkpoint_root(lookup.sparkSession)
-    stored = lookup.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored

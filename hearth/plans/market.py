@@ -19,7 +19,7 @@ from hearth import tables as TB
 from hearth.functions.columns import month_end_at_or_before, nan_to_null, sum_or_zero, \
     zip_from_region
 from hearth.operators.aggregates import Measure, keyed_rollup
-from hearth.operators.joins import stored_lookup
+from hearth.operators.lookups import stored_lookup
 from hearth.operators.reshape import month_columns
 from hearth.plans.warehouse import (APPRAISAL_ZIP_YEAR_SQL, HOUSE_PRICE_TABLE_SQL,
                                     LISTINGS_ZIP_YEAR_SQL, SALES_ZIP_YEAR_SQL,

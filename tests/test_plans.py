@@ -74,3 +74,32 @@ def test_fact_table_does_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1]
+
+
+@pytest.fixture()
+def no_size_based_broadcast(spark):
+    # Large inputs make Spark's static size estimates too big to broadcast;
+    # disabling size-based broadcasts shows the plan such inputs would get.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_text_rows_are_never_shuffled_to_number_them(spark, capsys, no_size_based_broadcast,
+                                                       tmp_path):
+    from hearth.sources.text import read_delimited
+
+    (tmp_path / "a.csv").write_text("zip,name\n1,a\n2,b\n")
+    (tmp_path / "b.csv").write_text("name,zip\nc,3\n")
+    df = read_delimited(spark, f"{tmp_path}/*.csv", [("zip", "bigint"), ("name", "string")])
+    plan = plan_of(df, capsys)
+    assert "hashpartitioning(src_file" not in plan
+    assert sorted(tuple(r) for r in df.select("zip", "src_row").collect()) == \
+        [(1, 1), (2, 2), (3, 1)]
+
+
+def test_trailer_drop_never_sends_a_file_to_one_task(spark, capsys, no_size_based_broadcast):
+    df = warehouse.listings_zip_year(spark, data_dir(SF))
+    plan = plan_of(df, capsys)
+    assert "hashpartitioning(source_file" not in plan
