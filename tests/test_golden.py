@@ -24,6 +24,7 @@ def _frame(spark, names, rows, types=None):
 
 @pytest.fixture(scope="module")
 def golden(spark):
+    # Every tract, zip, price and place below is made up for the test.
     crosswalk = _frame(spark, ["line_no", "GEOID_TRACT_20", "GEOID_TRACT_10"],
                        [(1, 101, 12), (2, 101, 11), (3, 102, 13), (4, 103, 14)],
                        {"line_no": "bigint", "GEOID_TRACT_20": "bigint", "GEOID_TRACT_10": "bigint"})

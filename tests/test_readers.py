@@ -14,6 +14,7 @@ import pytest
 from hearth.sources.archives import read_xlsx, read_zipped_delimited
 from hearth.sources.text import read_delimited
 
+# File contents in these tests (zips, names, prices) are made up for the test.
 COLUMNS = [("zip", "bigint"), ("name", "string"), ("price", "double")]
 
 
