@@ -18,6 +18,8 @@ per map task; a hot zip collapses to one partial row per task.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +34,7 @@ from hearth.operators.joins import apply_crosswalk
 from hearth.operators.reshape import pivot_series, unpivot_months
 from hearth.session import scratch_dir
 from hearth.sources.quality import check_rows, raise_on_failure, validate_table
+from hearth.sources.raw import read_raw_inputs
 from hearth.sources.snapshots import materialize_if_absent, read_latest, write_snapshot
 
 STAGING_TABLE = "staging/zip_uad_table"
@@ -260,6 +263,19 @@ def build_warehouse(spark: SparkSession, inputs: dict, root: str) -> DataFrame:
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def build_warehouse_from_raw(spark: SparkSession, raw_paths: Mapping[str, str],
+                             root: str) -> DataFrame:
+    """The monthly refresh from the publishers' own files.
+
+    ``raw_paths`` maps each input table name to its files (a path or glob).
+    Every feed is read once with its declared columns and stored as Parquet
+    below ``root`` (see ``hearth.sources.raw``); then ``build_warehouse`` runs
+    on those stored tables.
+    """
+    stage = f"{root}/raw-stage/{uuid.uuid4().hex[:12]}"
+    return build_warehouse(spark, read_raw_inputs(spark, raw_paths, stage), root)
+
+
 # ---------------------------------------------------------------- queries over a data folder
 
 def appraisal_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,3 +138,32 @@ def test_xlsx_first_sheet_cell_kinds(spark):
     _xlsx(os.path.join(folder, "book.xlsx"), rows, ["name", "zip", "alpha"])
     df = read_xlsx(spark, f"{folder}/*.xlsx", COLUMNS)
     assert _rows(df) == [(501, "loop", 0.125, 2), (36050000000, "alpha", None, 1)]
+
+
+def test_raw_feeds_with_more_columns_than_declared(spark):
+    from hearth.sources.raw import read_raw_feed
+
+    folder = tempfile.mkdtemp(prefix="readers-")
+    ids = "RegionID,SizeRank,RegionName,RegionType,StateName,State,City,Metro,CountyName"
+    _write(folder, "vi.csv", ids + ",2020-01-31,2020-02-29\n"
+           '7,1,501,zip,New York,NY,"Holtsville",,Suffolk County,100.5,\n')
+    vi = read_raw_feed(spark, "value_index", f"{folder}/vi.csv")
+    assert vi.columns[-2:] == ["m_2020_01_31", "m_2020_02_29"]
+    row = vi.first()
+    assert (row.RegionName, row.Metro, row.m_2020_01_31, row.m_2020_02_29) == \
+        (501, None, 100.5, None)
+    # A release file with every declared column, an undeclared one and a trailer line.
+    from hearth.sources.raw import LISTING_COLUMNS
+
+    names = [n for n, _ in LISTING_COLUMNS]
+    header = names[:2] + ["extra"] + names[2:]
+    first = {"month_date_yyyymm": "202001", "postal_code": "00501", "extra": "x",
+             "zip_name": "\"holtsville, ny\"", "median_listing_price": "100"}
+    trailer = {"month_date_yyyymm": "Total", "postal_code": "Total",
+               "median_listing_price": "100"}
+    _write(folder, "r.csv", "\n".join(",".join(row.get(h, "") for h in header)
+                                      for row in ({h: h for h in header}, first, trailer)) + "\n")
+    listings = read_raw_feed(spark, "listing_metrics", f"{folder}/r.csv")
+    got = sorted((r.source_file, r.line_no, r.postal_code, r.median_listing_price)
+                 for r in listings.collect())
+    assert got == [("r.csv", 1, "00501", 100.0), ("r.csv", 2, "Total", 100.0)]
