@@ -23,7 +23,8 @@ from hearth.plans.warehouse import (HOUSE_PRICE_TABLE_SQL, ZIPCODE_TABLE_SQL,
                                     listings_data, on_data_rows, tract10_first_zip,
                                     tract20_first_mapping, zipcode_table_frame)
 from hearth.session import scratch_dir
-from hearth.sources.snapshots import read_latest, write_snapshot
+from hearth.sources.snapshots import (committed_snapshots, read_latest, read_snapshot,
+                                      write_snapshot)
 
 
 def _label_counts(df: DataFrame, label: str, labels: tuple[str, ...], count_as: str,
@@ -337,12 +338,44 @@ def _source_of(column: str) -> tuple[str, str]:
 
 def house_price_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as (zip, year, source, measure, value) for every non-null cell."""
-    fact = house_price_table_frame(spark, data_dir)
+    return fact_cells(house_price_table_frame(spark, data_dir))
+
+
+def fact_cells(fact: DataFrame) -> DataFrame:
+    """(zip, year, source, measure, value) for every non-null cell of a fact table."""
     labels = {c: _source_of(c) for c in TB.FACT_MEASURES}
     return wide_to_long(fact, ["zip", "year"], list(TB.FACT_MEASURES), ("source", "measure"),
                         labels)
 
 
+def snapshot_changes(spark: SparkSession, table_root: str, rel_tol: float = 1e-9) -> DataFrame:
+    """Cells of a stored fact table that differ between its two latest committed
+    snapshots: what the last refresh changed.
+
+    One row per (zip, year, source, measure) whose value differs: previous and
+    current value (null where the cell was empty) and change = 'added',
+    'removed' or 'changed'. Values within ``rel_tol`` of each other count as
+    equal, since floating-point sums of unchanged inputs may differ in their
+    last digits between runs. Both snapshots are read in long form and joined once
+    on the cell key, a join whose size is bounded by the fact table's cells.
+    """
+    stamps = committed_snapshots(spark, table_root)
+    if len(stamps) < 2:
+        raise ValueError(f"need two committed snapshots to compare at {table_root}")
+    keys = ["zip", "year", "source", "measure"]
+    before = fact_cells(read_snapshot(spark, table_root, stamps[-2]).drop("snapshot"))
+    after = fact_cells(read_snapshot(spark, table_root, stamps[-1]).drop("snapshot"))
+    joined = (before.withColumnRenamed("value", "previous")
+              .join(after.withColumnRenamed("value", "current"), keys, "full"))
+    change = (F.when(F.col("previous").isNull(), "added")
+              .when(F.col("current").isNull(), "removed").otherwise("changed"))
+    previous, current = F.col("previous"), F.col("current")
+    same = (previous.isNull() & current.isNull()) | (
+        F.abs(current - previous) <= F.lit(rel_tol) * F.greatest(F.abs(previous), F.lit(1.0)))
+    return (joined.where(~F.coalesce(same, F.lit(False)))
+            .select(*keys, "previous", "current", change.alias("change")))
+
+
 def zip_year_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = house_price_table_frame(spark, data_dir)
     present = {c: nan_to_null(c).isNotNull().cast("bigint") for c in TB.FACT_MEASURES}
