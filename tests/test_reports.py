@@ -202,3 +202,29 @@ def test_latest_revision_rollup_counts_every_row_once(spark):
     latest = R.sales_latest_revision(spark, folder)
     assert total[0] == TB.load(spark, folder, TB.SALES).count()
     assert total[1] == latest.count()
+
+
+def test_snapshot_changes_between_two_refreshes(spark):
+    from hearth.session import scratch_dir
+    from hearth.sources.snapshots import write_snapshot
+
+    cols = list(TB.FACT_COLUMNS)
+
+    def fact(rows):
+        # Made-up fact rows: (zip, year, {column: value}).
+        data = [tuple([z, y] + [vals.get(c) for c in cols[2:]]) for z, y, vals in rows]
+        schema = ", ".join(f"`{c}` {'bigint' if c in ('zip', 'year') else 'double'}"
+                           for c in cols)
+        return spark.createDataFrame(data, schema)
+
+    table = f"{scratch_dir(spark, 'diff')}/house_price_table"
+    write_snapshot(fact([(501, 2021, {"homes_sold_redfin": 10.0, "VALUE_mean_uad": 1 / 3}),
+                         (502, 2021, {"homes_sold_redfin": 4.0})]), table)
+    write_snapshot(fact([(501, 2021, {"homes_sold_redfin": 12.0,
+                                      "VALUE_mean_uad": 1 / 3 + 1e-17,
+                                      "zhvi_usd_dominated_zillow": 5.0})]), table)
+    got = {(r.zip, r.source, r.measure): (r.previous, r.current, r.change)
+           for r in R.snapshot_changes(spark, table).collect()}
+    assert got == {(501, "redfin", "homes_sold"): (10.0, 12.0, "changed"),
+                   (501, "zillow", "zhvi_usd_dominated"): (None, 5.0, "added"),
+                   (502, "redfin", "homes_sold"): (4.0, None, "removed")}
