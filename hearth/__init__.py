@@ -9,10 +9,13 @@ Layout:
 
 * ``functions``  - column expressions (parsing zips, NaN handling, dates, geo)
 * ``operators``  - generic DataFrame -> DataFrame building blocks
-* ``sources``    - readers for delimited, gzip, ZIP and XLSX inputs, and the
+* ``sources``    - readers for delimited, gzip, ZIP and XLSX inputs, the seven
+                   publisher feeds read into the input tables, and the
                    snapshot table store with its quality gate
 * ``plans``      - the warehouse table builders and analytic queries
 * ``streaming``  - incremental ingest and keyed upserts with Structured Streaming
+
+``python -m hearth`` runs the monthly refresh from the command line.
 """
 
 from hearth.session import build_session, scratch_dir
