@@ -296,7 +296,7 @@ def approx_heavy_zips(spark: SparkSession, data_dir: str, min_share: float = 0.0
     return counts.where(share >= min_share).select("zip", share.alias("share_approx"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 _SALES_KEYED_SQL = """
 WITH s AS (SELECT *, CAST(split_part(region, ': ', 2) AS BIGINT) AS zip,

@@ -401,7 +401,7 @@ def source_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 APPRAISAL_DROP_REPORT_SQL = """
 WITH cw AS (SELECT GEOID_TRACT_20, GEOID_TRACT_10 FROM (SELECT *, row_number() OVER

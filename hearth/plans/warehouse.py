@@ -383,7 +383,7 @@ def validate_zipcode_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_table(spark, f"{root}/{ZIPCODE_TABLE}")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 # Plain SQL statements of what some of the queries above return, over the input
 # tables registered under their own names. Tests run them in DuckDB and compare.
 

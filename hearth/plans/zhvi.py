@@ -203,7 +203,7 @@ def zip_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
                     .alias("tier"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in plain SQL
 
 _MONTHLY_SQL = """
 WITH cells AS (

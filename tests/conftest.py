@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folders and a
-comparison of a query's rows with a reference SQL statement run in DuckDB."""
+comparison of a query's rows with a plain SQL statement run in DuckDB."""
 
 from __future__ import annotations
 
