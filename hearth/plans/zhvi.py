@@ -166,6 +166,23 @@ def zhvi_state_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("zips"), F.avg("zhvi").alias("zhvi")))
 
 
+def zhvi_state_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of the state home value index: the plain mean of the
+    yearly values of the state's zips (state of the zip's first row), against
+    the state's mean the calendar year before. States are few, so the window
+    over each state's years is small."""
+    vi = _vi(spark, data_dir)
+    states = first_value_index_row(vi).select("zip", F.col("State").alias("state"))
+    per_state = (yearly_frame(vi).join(states, "zip", "inner").groupBy("state", "year")
+                 .agg(F.count(F.lit(1)).alias("zips"), F.avg("zhvi").alias("zhvi")))
+    w = Window.partitionBy("state").orderBy("year")
+    y = per_state.withColumns({"prev_year": F.lag("year").over(w),
+                               "zhvi_prev": F.lag("zhvi").over(w)})
+    return (y.where(F.col("prev_year") == F.col("year") - 1)
+             .select("state", "year", "zips", "zhvi", "zhvi_prev",
+                     (F.col("zhvi") / F.col("zhvi_prev") - 1).alias("yoy_change")))
+
+
 def top_growth_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten zips by year-over-year growth in every year (ties: smaller zip)."""
     y = yoy_change_frame(_vi(spark, data_dir))
@@ -273,6 +290,17 @@ SELECT st.state, m.month, count(*) AS zips, avg(m.zhvi) AS zhvi
 FROM m JOIN st ON m.zip = st.zip GROUP BY 1, 2
 """
 
+ZHVI_STATE_YOY_CHANGE_SQL = _MONTHLY_SQL + """
+, st AS (SELECT zip, state FROM (
+    SELECT RegionName AS zip, State AS state,
+           row_number() OVER (PARTITION BY RegionName ORDER BY RegionID) AS rn FROM value_index)
+    WHERE rn = 1),
+s AS (SELECT st.state, y.year, count(*) AS zips, avg(y.zhvi) AS zhvi
+      FROM y JOIN st ON y.zip = st.zip GROUP BY 1, 2)
+SELECT a.state, a.year, a.zips, a.zhvi, b.zhvi AS zhvi_prev, a.zhvi / b.zhvi - 1 AS yoy_change
+FROM s a JOIN s b ON a.state = b.state AND b.year = a.year - 1
+"""
+
 ZHVI_VOLATILITY_BY_YEAR_SQL = _MONTHLY_SQL + """
 , r AS (SELECT a.zip, CAST(year(a.month) AS BIGINT) AS year, ln(a.zhvi / b.zhvi) AS ret
         FROM m a JOIN m b ON a.zip = b.zip AND b.month = last_day(a.month - INTERVAL 1 MONTH))

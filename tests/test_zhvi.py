@@ -18,6 +18,7 @@ CASES = [
     (Z.zip_price_tiers, Z.ZIP_PRICE_TIERS_SQL),
     (Z.top_growth_zips, Z.TOP_GROWTH_ZIPS_SQL),
     (Z.zhvi_state_monthly, Z.ZHVI_STATE_MONTHLY_SQL),
+    (Z.zhvi_state_yoy_change, Z.ZHVI_STATE_YOY_CHANGE_SQL),
     (Z.zhvi_volatility_by_year, Z.ZHVI_VOLATILITY_BY_YEAR_SQL),
     (Z.zhvi_jump_alerts, Z.ZHVI_JUMP_ALERTS_SQL),
     (Z.zhvi_max_drawdown, Z.ZHVI_MAX_DRAWDOWN_SQL),
