@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
-# partition counts from runtime sizes, splits skewed shuffle partitions, and the
-# session clock is UTC so date parsing never depends on the host.
+# partition counts from runtime sizes, splits skewed shuffle partitions, the
+# session clock is UTC so date parsing never depends on the host, and stored
+# lookups (DataFrame checkpoints) are removed once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
