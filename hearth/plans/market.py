@@ -72,6 +72,11 @@ def sales_zip_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_rollup(s, ["zip", "year", "property_type"], list(TB.SALES_MEASURES))
 
 
+# About 40 bytes per grid row: five million rows (all US zips over ten years
+# and more) broadcast as a hash table of a few hundred MB.
+MAX_BROADCAST_INDEX_CELLS = 5_000_000
+
+
 def carried_index(value_index: DataFrame) -> DataFrame:
     """(zip, _key, index_month, zhvi): for every month end from a zip's first
     valued month to the index's last month column, the zip's latest valued
@@ -100,14 +105,18 @@ def sales_asof_frame(sales: DataFrame, value_index: DataFrame) -> DataFrame:
     month end not after its period_end, capped at the index's last month; the
     carried-forward index (``carried_index``) has exactly one row per zip and
     month end, so the sales rows are read once and joined without any window
-    or sort over them. A hot zip's rows spread over its months, and adaptive
-    execution splits what is still skewed.
+    or sort over them. The grid is stored and broadcast while it has at most
+    MAX_BROADCAST_INDEX_CELLS rows, so the sales rows are not shuffled at all
+    and a hot zip costs nothing extra; a larger grid is shuffle-joined, where
+    a hot zip's rows spread over its months and adaptive execution splits what
+    is still skewed.
     """
     last = max(d for _, d in month_columns(value_index))
     key = F.least(month_end_at_or_before(F.to_date("period_end")), F.lit(last))
     rows = sales.select("region", "property_type", "period_end", "last_updated",
                         zip_from_region("region").alias("zip"), key.alias("_key"))
-    return (rows.join(carried_index(value_index), ["zip", "_key"], "left")
+    carried = stored_lookup(carried_index(value_index), MAX_BROADCAST_INDEX_CELLS)
+    return (rows.join(carried, ["zip", "_key"], "left")
             .select("region", "property_type", "period_end", "last_updated", "zip",
                     "index_month", "zhvi"))
 

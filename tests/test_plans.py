@@ -103,3 +103,8 @@ def test_trailer_drop_never_sends_a_file_to_one_task(spark, capsys, no_size_base
     df = warehouse.listings_zip_year(spark, data_dir(SF))
     plan = plan_of(df, capsys)
     assert "hashpartitioning(source_file" not in plan
+
+
+def test_asof_lookup_never_shuffles_sales_rows(spark, capsys, no_size_based_broadcast):
+    plan = plan_of(market.sales_asof_index(spark, data_dir(SF)), capsys)
+    assert "Exchange" not in plan.split("== Physical Plan ==")[-1].split("(1)")[0]
