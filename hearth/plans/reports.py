@@ -147,6 +147,21 @@ def listings_zip_year_latest_version(spark: SparkSession, data_dir: str) -> Data
     return rollup.join(versions, ["zip", "year"], "inner")
 
 
+def listings_postal_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing data lines without a postal code, per release file and month.
+
+    The warehouse rollup stops on such a line, so this report finds them first:
+    one row per (source_file, month) holding at least one, with the number of
+    data lines there and how many lack a postal code. Trailer lines are not
+    data and are not counted.
+    """
+    rows = listings_data(TB.load(spark, data_dir, TB.LISTINGS))
+    return (rows.groupBy("source_file", F.col("month_date_yyyymm").alias("month"))
+            .agg(F.count(F.lit(1)).alias("data_lines"),
+                 F.count(F.when(F.col("postal_code").isNull(), 1)).alias("missing_postal_code"))
+            .where(F.col("missing_postal_code") > 0))
+
+
 LISTING_STATUSES = ("trailer", "bad_month", "bad_zip", "ok")
 
 
@@ -477,6 +492,15 @@ SELECT zip, CAST(substr(month_date_yyyymm, 1, 4) AS BIGINT) AS year,
 FROM latest GROUP BY 1, 2
 """
 
+LISTINGS_POSTAL_CODE_GAPS_SQL = """
+WITH data AS (
+  SELECT l.* FROM listing_metrics l
+  WHERE l.line_no < (SELECT max(line_no) FROM listing_metrics m WHERE m.source_file = l.source_file))
+SELECT source_file, month_date_yyyymm AS month, count(*) AS data_lines,
+       count(*) FILTER (WHERE postal_code IS NULL) AS missing_postal_code
+FROM data GROUP BY 1, 2 HAVING count(*) FILTER (WHERE postal_code IS NULL) > 0
+"""
+
 LISTING_RESTATEMENTS_SQL = """
 WITH data AS (SELECT l.* FROM listing_metrics l WHERE l.line_no <
   (SELECT max(line_no) FROM listing_metrics m WHERE m.source_file = l.source_file))

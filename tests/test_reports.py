@@ -18,6 +18,7 @@ CASES = [
     (R.crosswalk_integrity_report, R.CROSSWALK_INTEGRITY_REPORT_SQL),
     (R.listing_restatements, R.LISTING_RESTATEMENTS_SQL),
     (R.listings_zip_year_latest_version, R.LISTINGS_ZIP_YEAR_LATEST_VERSION_SQL),
+    (R.listings_postal_code_gaps, R.LISTINGS_POSTAL_CODE_GAPS_SQL),
     (R.listings_quarantine, R.LISTINGS_QUARANTINE_SQL),
     (R.sales_quarantine, R.SALES_QUARANTINE_SQL),
     (R.sales_late_rows, R.SALES_LATE_ROWS_SQL),
