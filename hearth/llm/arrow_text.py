@@ -89,8 +89,10 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Case-folded hashes of all words, and each text's first word index (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                values: np.ndarray = FOLDED_VALUES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (ASCII case folded, unless ``values`` is BYTE_VALUES), and each
+    text's first word index (one more at the end)."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     word = ~SPACE[data]
@@ -101,11 +103,56 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts[inner] = word[inner]
     ends[inner - 1] = word[inner - 1]
     s, e = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    sums = prefix_sums(data, FOLDED_VALUES)
+    sums = prefix_sums(data, values)
     hashes = (sums[e] - sums[s]) * powers(len(data))[1][s]
     return mix(hashes), np.searchsorted(s, offsets)
 
 
+def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, start, end) of all lines: every text split at its line feeds."""
+    feeds = np.flatnonzero(data == 10)
+    text = np.searchsorted(offsets, feeds, "right") - 1
+    rows = np.concatenate([np.arange(len(offsets) - 1), text])
+    order = np.lexsort((np.concatenate([np.full(len(offsets) - 1, -1), feeds]), rows))
+    starts = np.concatenate([offsets[:-1], feeds + 1])[order]
+    order = np.lexsort((np.concatenate([np.full(len(offsets) - 1, len(data)), feeds]), rows))
+    return np.sort(rows), starts, np.concatenate([offsets[1:], feeds])[order]
+
+
+def _class(chars: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(chars)] = True
+    return table
+
+
+SYMBOLS = _class(b"#*$%&|<>")
+CODE_POINT = np.ones(256, bool)
+CODE_POINT[0x80:0xC0] = False
+CLASSES = {"symbols": SYMBOLS, "capitals": _class(bytes(range(65, 91))),
+           "digits": _class(b"0123456789"), "marks": _class(b"!?"), "stops": _class(b".,;:"),
+           "other": _class(b"=@_~^+/\\{}[]()\"'`-")}
+
+
+def counts_in(mask: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many of the marked bytes lie in each span."""
+    total = np.concatenate([[0], np.cumsum(mask)])
+    return total[ends] - total[starts]
+
+
+def shape(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """What spans of text look like, whatever they say: character classes as shares of the
+    characters in words (square roots, so small shares count), word length and size."""
+    space = SPACE[data]
+    chars = counts_in(~space & CODE_POINT[data], starts, ends)
+    begins = ~space
+    begins[1:] &= space[:-1]
+    words = counts_in(begins, starts, ends)
+    whole = np.maximum(chars, 1)
+    return np.column_stack([
+        *[np.sqrt(counts_in(c[data], starts, ends) / whole) for c in CLASSES.values()],
+        np.log1p(chars / np.maximum(words, 1)), np.log1p(words)])
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each text's sorted distinct shingle hashes: runs of five words, or all words
     as one shingle when there are fewer; no words, no shingles."""
