@@ -27,18 +27,21 @@ def main(argv: list[str] | None = None) -> int:
     from_raw = sub.add_parser("raw", help="feeds in their publishers' file formats")
     from_raw.add_argument("out_root")
     from_raw.add_argument("paths", nargs="+", metavar="name=path")
+    for command in (from_tables, from_raw):
+        command.add_argument("--force", action="store_true",
+                             help="rebuild the appraisal staging table from unchanged inputs too")
     args = parser.parse_args(argv)
 
     spark = build_session("hearth-monthly-refresh")
     if args.source == "tables":
         summary = warehouse.build_warehouse(spark, TB.load_all(spark, args.data_dir),
-                                            args.out_root)
+                                            args.out_root, args.force)
     else:
         paths = dict(p.split("=", 1) for p in args.paths)
         missing = [n for n in TB.RAW_TABLES if n not in paths]
         if missing:
             parser.error(f"no path for {', '.join(missing)}")
-        summary = warehouse.build_warehouse_from_raw(spark, paths, args.out_root)
+        summary = warehouse.build_warehouse_from_raw(spark, paths, args.out_root, args.force)
     for row in summary.collect():
         print(f"{row.table_name}\trows={row.row_count}\tpassed={row.passed}")
     return 0

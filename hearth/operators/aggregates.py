@@ -143,8 +143,3 @@ def null_profile_frame(df: DataFrame) -> DataFrame:
                       for i, f in enumerate(fields)])
     return (one.select("row_count", F.inline(cells))
                .select("column_name", "position", "row_count", "null_count"))
-
-
-def exact_percentile(col: str, q: float) -> Column:
-    """Exact percentile by linear interpolation between closest ranks."""
-    return F.percentile(F.col(col), F.lit(q))

@@ -32,20 +32,14 @@ def first_by_order(df: DataFrame, key: str, order: str, values: list[str],
     return out.select(key, *values, order, *([count_as] if count_as else []))
 
 
-# Per-group maxima (one row per file) are broadcast up to this many groups,
-# checked on a stored copy; beyond it they are shuffle-joined.
-MAX_BROADCAST_GROUPS = 1_000_000
-
-
 def last_in_group(df: DataFrame, group: str, order: str) -> DataFrame:
     """(group, _last): the largest ``order`` of every group, e.g. a file's trailer line.
 
-    Stored once and broadcast while it has at most MAX_BROADCAST_GROUPS rows, so
+    Stored once and broadcast while it takes at most MAX_BROADCAST_BYTES, so
     joining it back never shuffles the rows of ``df`` (which would send each
     whole file to a single task).
     """
-    return stored_lookup(df.groupBy(group).agg(F.max(order).alias("_last")),
-                         MAX_BROADCAST_GROUPS)
+    return stored_lookup(df.groupBy(group).agg(F.max(order).alias("_last")))
 
 
 def drop_last_per_group(df: DataFrame, group: str, order: str,

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from hearth.session import checkpoint_root
 
 
-def stored_lookup(lookup: DataFrame, max_broadcast_rows: int) -> DataFrame:
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def stored_lookup(lookup: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """A lookup stored once (checkpointed to the session's shared checkpoint
-    folder) and marked for broadcast only when its row count, measured on the
-    stored copy, is at most ``max_broadcast_rows``; larger lookups are left to
-    a shuffle join."""
+    folder) and marked for broadcast only when its values, written out as text and
+    measured on the stored copy, take at most ``max_broadcast_bytes``; larger
+    lookups are left to a shuffle join."""
     checkpoint_root(lookup.sparkSession)
     stored = lookup.checkpoint(eager=True)
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_broadcast_bytes else stored

@@ -75,11 +75,6 @@ def pivot_series(df: DataFrame, keys: list[str], series_col: str, value_col: str
     return out
 
 
-def suffix_columns(df: DataFrame, suffix: str, keys: list[str]) -> DataFrame:
-    """Append ``suffix`` to every non-key column (source tagging)."""
-    return df.select(*[F.col(c) if c in keys else F.col(c).alias(c + suffix) for c in df.columns])
-
-
 def wide_to_long(df: DataFrame, keys: list[str], columns: list[str],
                  label_cols: tuple[str, ...], labels: dict[str, tuple[str, ...]],
                  value_col: str = "value") -> DataFrame:

@@ -12,7 +12,7 @@ metros, names) are joined and broadcast only when Spark measures them small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth import tables as TB
@@ -72,11 +72,6 @@ def sales_zip_year_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_rollup(s, ["zip", "year", "property_type"], list(TB.SALES_MEASURES))
 
 
-# About 40 bytes per grid row: five million rows (all US zips over ten years
-# and more) broadcast as a hash table of a few hundred MB.
-MAX_BROADCAST_INDEX_CELLS = 5_000_000
-
-
 def carried_index(value_index: DataFrame) -> DataFrame:
     """(zip, _key, index_month, zhvi): for every month end from a zip's first
     valued month to the index's last month column, the zip's latest valued
@@ -106,7 +101,7 @@ def sales_asof_frame(sales: DataFrame, value_index: DataFrame) -> DataFrame:
     carried-forward index (``carried_index``) has exactly one row per zip and
     month end, so the sales rows are read once and joined without any window
     or sort over them. The grid is stored and broadcast while it has at most
-    MAX_BROADCAST_INDEX_CELLS rows, so the sales rows are not shuffled at all
+    MAX_BROADCAST_BYTES, so the sales rows are not shuffled at all
     and a hot zip costs nothing extra; a larger grid is shuffle-joined, where
     a hot zip's rows spread over its months and adaptive execution splits what
     is still skewed.
@@ -115,7 +110,7 @@ def sales_asof_frame(sales: DataFrame, value_index: DataFrame) -> DataFrame:
     key = F.least(month_end_at_or_before(F.to_date("period_end")), F.lit(last))
     rows = sales.select("region", "property_type", "period_end", "last_updated",
                         zip_from_region("region").alias("zip"), key.alias("_key"))
-    carried = stored_lookup(carried_index(value_index), MAX_BROADCAST_INDEX_CELLS)
+    carried = stored_lookup(carried_index(value_index))
     return (rows.join(carried, ["zip", "_key"], "left")
             .select("region", "property_type", "period_end", "last_updated", "zip",
                     "index_month", "zhvi"))
@@ -228,7 +223,7 @@ def state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = house_price_table_frame(spark, data_dir)
     states = zipcode_table_frame(spark, data_dir).select("zip", "state").distinct()
     return (fact.join(states, "zip", "inner").groupBy("state", "year")
-            .agg(F.countDistinct("zip").alias("zips"),
+            .agg(F.count(F.lit(1)).alias("zips"),
                  F.avg("zhvi_usd_dominated_zillow").alias("mean_zhvi"),
                  F.sum("homes_sold_redfin").alias("homes_sold"),
                  F.avg("median_sale_price_redfin").alias("median_sale_price")))
@@ -256,38 +251,39 @@ def approx_distinct_zips_by_year(spark: SparkSession, data_dir: str,
         F.count(F.lit(1)).alias("rows"))
 
 
-def approx_sale_price_quantiles(spark: SparkSession, data_dir: str,
-                                exact_below: int = 10000, accuracy: int = 10000,
-                                max_broadcast_groups: int = 100000) -> DataFrame:
-    """Median and 90th percentile of sale prices per state and year.
+PRICE_BIN = 0.01
+
+
+def approx_sale_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of sale prices per state and year, within 1 %.
 
-    One aggregate gives every group its size and its Greenwald-Khanna sketch
-    (``percentile_approx``, memory bounded by ``accuracy`` however large the
-    group, merged from per-task partial sketches). Groups with more than
-    ``exact_below`` values keep the sketch's answer. Only the rows of the
-    smaller groups are then read again, picked by a semi-join against the
-    stored list of small groups (broadcast while that list is small), and get
-    exact interpolated percentiles: at most ``exact_below`` values per group.
+    Prices are counted in bins 1 % wide, each with its mean price, in one partially
+    aggregated pass; the quantiles interpolate between the bins of the two ranks
+    around them. The work behind a group is its bins, however many rows it has.
     """
     s = _sales(spark, data_dir).select(
         "state_code", F.year(F.to_date("period_end")).cast("bigint").alias("year"),
         nan_to_null("median_sale_price").alias("price")).where(F.col("price").isNotNull())
     keys = ["state_code", "year"]
-    groups = stored_lookup(
-        s.groupBy(*keys).agg(F.count(F.lit(1)).alias("prices"),
-                             F.percentile_approx("price", [0.5, 0.9], accuracy).alias("_q")),
-        max_broadcast_groups)
-    large = (groups.where(F.col("prices") > exact_below)
-             .select(*keys, "prices", F.col("_q")[0].alias("p50_approx"),
-                     F.col("_q")[1].alias("p90_approx")))
-    small_groups = groups.where(F.col("prices") <= exact_below).select(*keys, "prices")
-    small = (s.join(small_groups.select(*keys), keys, "left_semi")
-             .groupBy(*keys)
-             .agg(F.percentile("price", F.lit(0.5)).alias("p50_approx"),
-                  F.percentile("price", F.lit(0.9)).alias("p90_approx"))
-             .join(small_groups, keys, "inner")
-             .select(*keys, "prices", "p50_approx", "p90_approx"))
-    return small.unionByName(large)
+    size = F.floor(F.log(F.abs("price") + 1e-9) / PRICE_BIN)
+    bins = (s.groupBy(*keys, F.signum("price").alias("_sign"),
+                      (F.signum("price") * size).alias("_bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("price")))
+    group = Window.partitionBy(*keys)
+    placed = (bins.withColumn("upto", F.sum("n").over(group.orderBy("_sign", "_bin")))
+              .withColumn("prices", F.sum("n").over(group)))
+
+    def quantile(q: float) -> Column:
+        rank = (F.col("prices") - 1) * q
+
+        def at(r: Column) -> Column:
+            return F.max(F.when((F.col("upto") - F.col("n") <= r) & (r < F.col("upto")), F.col("price")))
+
+        part = F.max(rank - F.floor(rank))
+        return at(F.floor(rank)) + part * (at(F.ceil(rank)) - at(F.floor(rank)))
+
+    return placed.groupBy(*keys).agg(F.max("prices").alias("prices"), quantile(0.5).alias("p50_approx"),
+                                     quantile(0.9).alias("p90_approx"))
 
 
 def approx_heavy_zips(spark: SparkSession, data_dir: str, min_share: float = 0.0175) -> DataFrame:

@@ -162,7 +162,6 @@ def listings_postal_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("missing_postal_code") > 0))
 
 
-LISTING_STATUSES = ("trailer", "bad_month", "bad_zip", "ok")
 
 
 def listing_status(listings: DataFrame) -> DataFrame:
@@ -171,8 +170,8 @@ def listing_status(listings: DataFrame) -> DataFrame:
     month = F.col("month_date_yyyymm")
     zip_text = F.col("postal_code")
     status = (F.when(F.col("_trailer"), "trailer")
-              .when(month.isNull() | ~month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), "bad_month")
-              .when(zip_text.isNull() | ~zip_text.rlike(r"^[0-9]{1,5}$"), "bad_zip")
+              .when(month.isNull() | ~month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])\z"), "bad_month")
+              .when(zip_text.isNull() | ~zip_text.rlike(r"^[0-9]{1,5}\z"), "bad_zip")
               .otherwise("ok"))
     return flagged.withColumn("status", status).drop("_trailer")
 
@@ -213,9 +212,9 @@ SALES_STATUSES = ("bad_region", "bad_period", "ok")
 
 def sales_status(sales: DataFrame) -> DataFrame:
     region, period = F.col("region"), F.col("period_end")
-    valid_date = period.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & \
+    valid_date = period.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & \
         F.try_to_date(period, "yyyy-MM-dd").isNotNull()
-    status = (F.when(region.isNull() | ~region.rlike(r"^Zip Code: [0-9]{5}$"), "bad_region")
+    status = (F.when(region.isNull() | ~region.rlike(r"^Zip Code: [0-9]{5}\z"), "bad_region")
               .when(period.isNull() | ~valid_date, "bad_period")
               .otherwise("ok"))
     return sales.withColumn("status", status)
@@ -321,7 +320,7 @@ def postal_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pc = TB.load(spark, data_dir, TB.POSTAL_CODES)
     return pc.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("postal_code").alias("distinct_codes"),
-        F.count(F.when(F.col("postal_code").rlike(r"^[0-9]{5}$"), 1)).alias("zip_like"))
+        F.count(F.when(F.col("postal_code").rlike(r"^[0-9]{5}\z"), 1)).alias("zip_like"))
 
 
 def zipcode_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ from hearth.operators.dedupe import drop_last_per_group, first_by_order
 from hearth.operators.joins import apply_crosswalk
 from hearth.operators.reshape import pivot_series, unpivot_months
 from hearth.session import scratch_dir
-from hearth.sources.quality import check_rows, raise_on_failure, validate_table
+from hearth.sources import fs
+from hearth.sources.quality import frame_check_rows, raise_on_failure, validate_table
 from hearth.sources.raw import read_raw_inputs
 from hearth.sources.snapshots import materialize_if_absent, read_latest, write_snapshot
 
@@ -205,20 +206,22 @@ def zipcode_frame(postal_codes: DataFrame, value_index: DataFrame,
 
 def stage_appraisals(spark: SparkSession, inputs: dict, root: str,
                      force: bool = False) -> DataFrame:
-    """The committed zip_uad_table staging snapshot, built and stored when absent."""
+    """The committed zip_uad_table staging snapshot, built and stored when absent or
+    when its input files have changed since."""
+    files = [f for t in (TB.APPRAISALS, TB.TRACT_CROSSWALK, TB.TRACT_ZIP)
+             for f in inputs[t].inputFiles()]
     return materialize_if_absent(
         spark,
         lambda: appraisal_zip_year_frame(inputs[TB.APPRAISALS], inputs[TB.TRACT_CROSSWALK],
                                          inputs[TB.TRACT_ZIP]),
-        f"{root}/{STAGING_TABLE}", force=force)
+        f"{root}/{STAGING_TABLE}", force=force, built_from=fs.fingerprint(spark, files))
 
 
-def publish(spark: SparkSession, df: DataFrame, table_root: str) -> list[tuple]:
-    """Store ``df`` as a new snapshot, validate the stored table, fail on error."""
-    write_snapshot(df, table_root)
-    rows = check_rows(spark, table_root)
-    raise_on_failure(rows, table_root)
-    return rows
+def publish(df: DataFrame, table_root: str) -> None:
+    """Store ``df`` and make it the latest snapshot if the stored rows pass the checks;
+    after a failure readers still get the previous one."""
+    write_snapshot(df, table_root,
+                   check=lambda stored: raise_on_failure(frame_check_rows(stored), table_root))
 
 
 def publish_house_price_table(spark: SparkSession, inputs: dict, root: str,
@@ -226,13 +229,13 @@ def publish_house_price_table(spark: SparkSession, inputs: dict, root: str,
     staged = stage_appraisals(spark, inputs, root, force=force_staging)
     fact = house_price_frame(staged, inputs[TB.SALES], inputs[TB.LISTINGS],
                              inputs[TB.VALUE_INDEX])
-    publish(spark, fact, f"{root}/{HOUSE_PRICE_TABLE}")
+    publish(fact, f"{root}/{HOUSE_PRICE_TABLE}")
     return read_latest(spark, f"{root}/{HOUSE_PRICE_TABLE}")
 
 
 def publish_zipcode_table(spark: SparkSession, inputs: dict, root: str) -> DataFrame:
     table = zipcode_frame(inputs[TB.POSTAL_CODES], inputs[TB.VALUE_INDEX])
-    publish(spark, table, f"{root}/{ZIPCODE_TABLE}")
+    publish(table, f"{root}/{ZIPCODE_TABLE}")
     return read_latest(spark, f"{root}/{ZIPCODE_TABLE}")
 
 
@@ -243,15 +246,17 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def build_warehouse(spark: SparkSession, inputs: dict, root: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, inputs: dict, root: str,
+                    force_staging: bool = False) -> DataFrame:
     """The monthly refresh: staging, both final tables stored and validated.
 
     The zip dimension is built concurrently with the fact table (Spark runs jobs
     submitted from several driver threads side by side). Any failed check fails
-    the run. Returns (table_name, row_count, passed) per final table.
+    the run. ``force_staging`` rebuilds the appraisal staging table even from
+    unchanged inputs. Returns (table_name, row_count, passed) per final table.
     """
     def facts():
-        return publish_house_price_table(spark, inputs, root).count()
+        return publish_house_price_table(spark, inputs, root, force_staging).count()
 
     def zips():
         return publish_zipcode_table(spark, inputs, root).count()
@@ -264,7 +269,7 @@ def build_warehouse(spark: SparkSession, inputs: dict, root: str) -> DataFrame:
 
 
 def build_warehouse_from_raw(spark: SparkSession, raw_paths: Mapping[str, str],
-                             root: str) -> DataFrame:
+                             root: str, force_staging: bool = False) -> DataFrame:
     """The monthly refresh from the publishers' own files.
 
     ``raw_paths`` maps each input table name to its files (a path or glob).
@@ -273,7 +278,8 @@ def build_warehouse_from_raw(spark: SparkSession, raw_paths: Mapping[str, str],
     on those stored tables.
     """
     stage = f"{root}/raw-stage/{uuid.uuid4().hex[:12]}"
-    return build_warehouse(spark, read_raw_inputs(spark, raw_paths, stage), root)
+    return build_warehouse(spark, read_raw_inputs(spark, raw_paths, stage), root,
+                           force_staging)
 
 
 # ---------------------------------------------------------------- queries over a data folder

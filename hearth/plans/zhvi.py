@@ -10,7 +10,7 @@ most one value per zip, so those partitions are bounded by the number of zips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth import tables as TB
@@ -200,24 +200,41 @@ def zhvi_cagr_5y(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumn("cagr", F.pow(F.col("zhvi_2022") / F.col("zhvi_2017"), 0.2) - 1))
 
 
+def _year_ranks(yearly: DataFrame) -> DataFrame:
+    """Yearly values with their rank in the year (``r`` from 0, ties by zip) and the
+    year's number of zips (``n``).
+
+    Rows are ranked among those within 1 % of their value, and the number of lower
+    values is added, so no task holds a whole year.
+    """
+    near = yearly.withColumn("_near", F.coalesce(F.floor(F.log("zhvi") * 100), F.lit(-10**9)))
+    year = Window.partitionBy("year")
+    counts = near.groupBy("year", "_near").agg(F.count(F.lit(1)).alias("_c"))
+    lower = counts.select("year", "_near", F.sum("_c").over(year).alias("n"),
+                          (F.sum("_c").over(year.orderBy("_near")) - F.col("_c")).alias("_lower"))
+    own = Window.partitionBy("year", "_near").orderBy("zhvi", "zip")
+    return (near.join(lower, ["year", "_near"])
+            .withColumn("r", F.col("_lower") + F.row_number().over(own) - 1).drop("_near", "_lower"))
+
+
 def national_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and exact quartiles across zips per year (one value per zip)."""
-    y = yearly_frame(_vi(spark, data_dir))
-    return y.groupBy("year").agg(
+    def quartile(q: float) -> Column:
+        place = (F.col("n") - 1) * q
+        low, high = (F.max(F.when(F.col("r") == side(place), F.col("zhvi")))
+                     for side in (F.floor, F.ceil))
+        return low + F.max(place - F.floor(place)) * (high - low)
+
+    return _year_ranks(yearly_frame(_vi(spark, data_dir))).groupBy("year").agg(
         F.count(F.lit(1)).alias("zips"), F.avg("zhvi").alias("mean_zhvi"),
-        F.percentile("zhvi", F.lit(0.25)).alias("p25_zhvi"),
-        F.percentile("zhvi", F.lit(0.5)).alias("median_zhvi"),
-        F.percentile("zhvi", F.lit(0.75)).alias("p75_zhvi"))
+        quartile(0.25).alias("p25_zhvi"), quartile(0.5).alias("median_zhvi"),
+        quartile(0.75).alias("p75_zhvi"))
 
 
 def zip_price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly price quintile of every zip: tier = 1 + floor(5 (rank - 1) / n)."""
-    y = yearly_frame(_vi(spark, data_dir))
-    w = Window.partitionBy("year").orderBy("zhvi", "zip")
-    n = F.count(F.lit(1)).over(Window.partitionBy("year"))
-    return y.select("zip", "year", "zhvi",
-                    (1 + F.floor(5 * (F.row_number().over(w) - 1) / n)).cast("bigint")
-                    .alias("tier"))
+    """Yearly price quintile of every zip: tier = 1 + floor(5 rank / n), rank from 0."""
+    return _year_ranks(yearly_frame(_vi(spark, data_dir))).select(
+        "zip", "year", "zhvi", (1 + F.floor(5 * F.col("r") / F.col("n"))).cast("bigint").alias("tier"))
 
 
 # ---------------------------------------------------------------- the same results in plain SQL

@@ -25,6 +25,7 @@ from hearth.functions.columns import MISSING_TOKENS
 from hearth.sources.text import SRC_FILE, SRC_ROW, typed_columns
 
 BATCH_ROWS = 8192
+MAX_FIELD_CHARS = 2**31 - 1
 
 
 def _string_schema(names: list[str]) -> str:
@@ -56,6 +57,7 @@ def _csv_member_decoder(names: list[str], sep: str, header: bool):
     """mapInArrow function: (path, content) archives -> string rows of their single member."""
 
     def decode(batches):
+        csv.field_size_limit(MAX_FIELD_CHARS)
         for b in batches:
             for path, content in zip(b.column("path").to_pylist(), b.column("content").to_pylist()):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:

@@ -6,6 +6,8 @@ is why they go through the JVM gateway rather than ``os``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -28,14 +30,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the plain files directly inside ``path``."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
     fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isFile())
+    fs.create(p, True).close()
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _path(spark, path)
-    fs.mkdirs(p)
+def fingerprint(spark: SparkSession, files: list[str]) -> str:
+    """A digest of the files' paths, sizes and modification times."""
+    digest = hashlib.sha256()
+    for path in sorted(files):
+        fs, p = _path(spark, path)
+        status = fs.getFileStatus(p)
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]

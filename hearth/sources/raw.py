@@ -70,7 +70,8 @@ POSTAL_CODE_COLUMNS = (
 
 # A month column of the publisher's wide index: its last day, e.g. 2022-11-30.
 MONTH_HEADER = re.compile(r"^(\d{4})-(\d{2})-(\d{2})$")
-MAX_BROADCAST_FILES = 1_000_000
+# Room for columns that later files of a feed add to the first one's.
+MORE_COLUMNS = 32
 
 
 def file_order(rows: DataFrame) -> DataFrame:
@@ -81,8 +82,7 @@ def file_order(rows: DataFrame) -> DataFrame:
     """
     files = rows.select(SRC_FILE).distinct()
     ranked = stored_lookup(
-        files.select(SRC_FILE, F.row_number().over(Window.orderBy(SRC_FILE)).alias("_rank")),
-        MAX_BROADCAST_FILES)
+        files.select(SRC_FILE, F.row_number().over(Window.orderBy(SRC_FILE)).alias("_rank")))
     return (rows.join(ranked, SRC_FILE, "inner")
             .withColumn("line_no", F.col("_rank") * F.lit(10 ** 12) + F.col(SRC_ROW))
             .drop("_rank"))
@@ -91,8 +91,8 @@ def file_order(rows: DataFrame) -> DataFrame:
 def _header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """The header fields of the first file matched by ``path`` (one line read).
 
-    The files of one feed share a layout; its width tells the text reader how
-    many fields a line has, however many of them are declared.
+    Its width, with some room for columns added later, tells the text reader how
+    many fields a line may have, however many of them are declared.
     """
     first = spark.read.text(path).limit(1).collect()
     if not first:
@@ -105,7 +105,7 @@ def read_value_index(spark: SparkSession, path: str) -> DataFrame:
     header = _header(spark, path)
     months = [h for h in header if MONTH_HEADER.match(h)]
     df = read_delimited(spark, path, VALUE_INDEX_ID_COLUMNS + [(m, "double") for m in months],
-                        width=len(header))
+                        width=len(header) + MORE_COLUMNS)
     return df.select(*[n for n, _ in VALUE_INDEX_ID_COLUMNS],
                      *[F.col(f"`{m}`").alias("m_" + m.replace("-", "_")) for m in months])
 
@@ -116,19 +116,19 @@ def read_raw_feed(spark: SparkSession, name: str, path: str) -> DataFrame:
         return read_zipped_delimited(spark, path, APPRAISAL_COLUMNS).drop(SRC_FILE, SRC_ROW)
     if name == TB.TRACT_CROSSWALK:
         rows = read_delimited(spark, path, TRACT_CROSSWALK_COLUMNS, sep="|",
-                              width=len(_header(spark, path, "|")))
+                              width=len(_header(spark, path, "|")) + MORE_COLUMNS)
         return file_order(rows).select("line_no", *[n for n, _ in TRACT_CROSSWALK_COLUMNS])
     if name == TB.TRACT_ZIP:
         rows = read_xlsx(spark, path, TRACT_ZIP_COLUMNS)
         return file_order(rows).select("line_no", *[n for n, _ in TRACT_ZIP_COLUMNS])
     if name == TB.LISTINGS:
         rows = read_delimited(spark, path, LISTING_COLUMNS, multiline=True,
-                              width=len(_header(spark, path)))
+                              width=len(_header(spark, path)) + MORE_COLUMNS)
         return rows.select(F.element_at(F.split(F.col(SRC_FILE), "/"), -1).alias("source_file"),
                            F.col(SRC_ROW).alias("line_no"), *[n for n, _ in LISTING_COLUMNS])
     if name == TB.SALES:
         return read_delimited(spark, path, SALES_COLUMNS, sep="\t",
-                              width=len(_header(spark, path, "\t"))).drop(SRC_FILE, SRC_ROW)
+                              width=len(_header(spark, path, "\t")) + MORE_COLUMNS).drop(SRC_FILE, SRC_ROW)
     if name == TB.VALUE_INDEX:
         return read_value_index(spark, path)
     if name == TB.POSTAL_CODES:

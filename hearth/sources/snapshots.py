@@ -47,9 +47,13 @@ def committed_snapshots(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(out)
 
 
-def write_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | None = None) -> str:
+def write_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | None = None,
+                   check: Callable[[DataFrame], None] | None = None) -> str:
     """Write ``df`` as a new committed snapshot of the table; returns its stamp.
 
+    With ``check``, the written files are first handed to it and the snapshot is
+    committed only if it returns: readers never see a table that failed.
+
     ``partition_by`` lays the snapshot out in one folder per value of those
     columns, so readers that filter on them list and read only their folders.
     """
@@ -58,7 +62,13 @@ def write_snapshot(df: DataFrame, table_root: str, partition_by: list[str] | Non
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_root}/{PREFIX}{stamp}")
+    path = f"{table_root}/{PREFIX}{stamp}"
+    if check:
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        check(spark.read.schema(df.schema).parquet(path))
+        fs.touch(spark, f"{path}/{COMMIT_MARKER}")
+    else:
+        writer.parquet(path)
     return stamp
 
 
@@ -90,14 +100,23 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def materialize_if_absent(spark: SparkSession, build: Callable[[], DataFrame],
-                          table_root: str, force: bool = False) -> DataFrame:
+                          table_root: str, force: bool = False,
+                          built_from: str | None = None) -> DataFrame:
     """Reuse the latest committed snapshot of a staging table, or build and store it.
 
-    A folder without a committed snapshot counts as absent; ``force`` always
-    rebuilds (adding a newer snapshot, so readers switch to it atomically).
+    A folder without a committed snapshot counts as absent, and so does one built
+    from other inputs when ``built_from`` names them (for example by
+    ``fs.fingerprint``); ``force`` always rebuilds (adding a newer snapshot, so
+    readers switch to it atomically).
     """
-    if force or not committed_snapshots(spark, table_root):
-        write_snapshot(build(), table_root)
+    stamps = committed_snapshots(spark, table_root)
+    mark = f"_INPUTS-{built_from}"
+    if stamps and built_from and not fs.exists(spark, f"{table_root}/{PREFIX}{stamps[-1]}/{mark}"):
+        force = True
+    if force or not stamps:
+        stamp = write_snapshot(build(), table_root)
+        if built_from:
+            fs.touch(spark, f"{table_root}/{PREFIX}{stamp}/{mark}")
     return read_latest(spark, table_root)
 
 
