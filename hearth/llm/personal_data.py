@@ -210,8 +210,8 @@ def _loose(text: Column, kind: str, chosen: list[tuple[bool, ...]]) -> Column:
     return F.when(text.rlike("[0-9]{4}" if kind == "number" else "[0-9]"), found).otherwise(_none())
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``spans``: an array of (start, kind, end, name) in the order
+def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
+    """All columns of ``docs`` and ``spans_col``: an array of (start, kind, end, name) in the order
     of start and kind; start and end count code points, end is exclusive, ``kind`` is the
     place of ``name`` in KINDS.
 
@@ -224,7 +224,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for i, kind in enumerate(KINDS):
         found = _strict(text, kind) if kind in STRICT else _loose(text, kind, chosen[kind])
         spans.append(_tagged(found, i))
-    return docs.withColumn("spans", F.sort_array(F.concat(*spans)))
+    return docs.withColumn(spans_col, F.sort_array(F.concat(*spans)))
 
 
 def _tagged(found: Column, kind: int) -> Column:
