@@ -50,9 +50,10 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data replaced by its kind; n_chars follows the text."""
-    text = redacted(F.col("text"), F.col("spans"))
-    return (find_personal_data(docs).withColumn("text", text)
-            .withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text"))
+    found = "_" + "_".join(docs.columns)  # a name that no column has
+    text = redacted(F.col("text"), F.col(found))
+    return (find_personal_data(docs, spans_col=found).withColumn("text", text)
+            .withColumn("n_chars", F.when(F.size(found) > 0, F.length("text"))
                         .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))
 
