@@ -6,31 +6,35 @@ exactly the repeated windows. Two facts keep most suffixes out of the shuffles:
 
 - A suffix whose group has one member after a digit is done. The first digit is a
   ``GRAM``-byte string, and each window is filed under one such string inside it, its
-  smallest by hash. Equal windows choose alike, so about one position in seventy is
+  smallest by hash. Equal windows choose alike, so about one position in eighty is
   posted, and a string posted once ends the search for all windows filed under it.
-- If all occurrences of a posted string have the same surroundings, all windows filed
-  under it repeat. Only strings with differing surroundings go on to the last digit, the
-  whole window.
+- The windows filed under one posted string lie side by side, in a region of the text. If
+  all regions of a string are the same, all their windows repeat. Only strings with
+  differing regions go on to the last digit, the whole window, and each region travels
+  once, as text, instead of window by window.
 
-Byte strings are compared by 64-bit hashes.
+Byte strings are compared by 64-bit hashes, regions of one string by 32 bits more.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.arrow_text import BYTE_VALUES, list_array, mix, powers, prefix_sums, slices
-from hearth.llm.storage import staged
+from hearth.llm.arrow_text import BYTE_VALUES, mix, powers, prefix_sums, slices
+from hearth.llm.storage import checkpointed, staged
 
 WINDOW = 200
-GRAM = 64
+GRAM = 40
+# Regions of one string are compared in one task up to this many; beyond it every window
+# of theirs is grouped on its own.
+CROWDED = 20_000
+CHUNK_BYTES = 2 << 20
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -42,8 +46,7 @@ class _Text:
         self.sums, self.down = prefix_sums(data, BYTE_VALUES), powers(n)[1]
         self.offsets = offsets
         if n < window:
-            self.starts = self.gram_of = self.anchors = np.zeros(0, np.int64)
-            self.first = np.zeros(len(offsets), np.int64)
+            self.starts = self.gram_of = np.zeros(0, np.int64)
             return
         at = np.arange(n - GRAM + 1)
         ranked = (mix(self.hash(at, at + GRAM)) & ~LOW) | at.astype(np.uint64)
@@ -53,21 +56,20 @@ class _Text:
             inside[max(0, end - window + 1):end] = False
         self.starts = np.flatnonzero(inside)
         self.gram_of = chosen[self.starts]
-        self.anchors = self.gram_of[np.flatnonzero(np.diff(self.gram_of, prepend=-1))]
-        self.first = np.searchsorted(self.anchors, offsets)
 
     def hash(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Position-free hashes of data[a:b]."""
         return (self.sums[b] - self.sums[a]) * self.down[np.minimum(a, len(self.down) - 1)]
 
-    def posts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each anchor's gram and its surroundings: all bytes its windows can reach."""
-        a, row = self.anchors, np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.first))
-        reach = self.window - GRAM
-        left = np.maximum(a - reach, self.offsets[row])
-        right = np.minimum(a + self.window, self.offsets[row + 1])
-        around = mix(self.hash(left, right)) + (a - left).astype(np.uint64)
-        return mix(self.hash(a, a + GRAM)), mix(around)
+    def regions(self) -> tuple[np.ndarray, ...]:
+        """(text, start, size, gram, content) of the regions whose windows share a gram; equal
+        contents are equal bytes with the gram at the same place."""
+        first = np.flatnonzero(np.diff(self.gram_of, prepend=-1))
+        last = np.append(first[1:], len(self.starts)) - 1
+        start, end, at = self.starts[first], self.starts[last] + self.window, self.gram_of[first]
+        text = np.searchsorted(self.offsets, start, "right") - 1
+        content = mix(mix(self.hash(start, end)) + (at - start).astype(np.uint64))
+        return text, start - self.offsets[text], end - start, mix(self.hash(at, at + GRAM)), content
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,12 +82,29 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:len(values) - width + 1], before[width - 1:len(values)])
 
 
-def _removed(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of ``length`` bytes lie in one of the spans."""
-    steps = np.zeros(length + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, ends, -1)
-    return np.cumsum(steps[:-1]) > 0
+def _runs(starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows at ascending starts as maximal runs of neighbours: (start, end)."""
+    breaks = np.flatnonzero(np.diff(starts) != 1) + 1
+    first, last = np.append(0, breaks), np.append(breaks, len(starts)) - 1
+    return (starts[first], starts[last] + window) if len(starts) else (starts, starts)
+
+
+def _repeated_windows(regions: list[tuple[int, int, bytes]], window: int) -> pa.RecordBatch:
+    """(doc, start, end) of the windows that occur twice in complete groups of regions."""
+    doc, start, parts = zip(*regions) if regions else ((), (), ())
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    offsets = np.cumsum([0] + [len(p) for p in parts])
+    inside = np.concatenate([np.arange(a, b - window + 1) for a, b in zip(offsets[:-1], offsets[1:])]
+                            or [np.zeros(0, np.int64)])
+    sums, down = prefix_sums(data, BYTE_VALUES), powers(len(data))[1]
+    hashes = mix((sums[inside + window] - sums[inside]) * down[inside])
+    _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    first, end = _runs(inside[count[which] > 1], window)
+    of = np.searchsorted(offsets, first, "right") - 1
+    shift = np.array(start, np.int64)[of] - offsets[of] if len(of) else of
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(doc, np.int64)[of] if len(of) else of, pa.int64()),
+         pa.array(first + shift, pa.int64()), pa.array(end + shift, pa.int64())], ["doc", "start", "end"])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
@@ -102,57 +121,55 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, end, data, offsets in slices(batch.column(1)):
-                text = _Text(data, offsets, window)
-                grams, around = text.posts()
-                count = np.diff(text.first)
-                nth = np.arange(len(grams)) - np.repeat(text.first[:-1], count)
+                text, start, size, gram, content = _Text(data, offsets, window).regions()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(keys[first:end], count)), pa.array(nth.astype(np.int32)),
-                     pa.array(grams.view(np.int64)), pa.array(around.view(np.int64))],
-                    ["doc", "nth", "gram", "around"])
+                    [pa.array(keys[first:end][text]), pa.array(start.astype(np.int32)),
+                     pa.array(size.astype(np.int32)), pa.array(gram.view(np.int64)),
+                     pa.array((content >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    ["doc", "start", "size", "gram", "content"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts compressed for the shuffle."""
+        press = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array([press.compress(t.as_py().encode()) for t in batch.columns[-1]],
+                                               pa.binary())], batch.schema.names)
 
-    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spans known to repeat, and the windows that the last digit must decide."""
-        row, task = 0, TaskContext.get().partitionId()
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The bytes of every region that has to be compared."""
         for batch in batches:
-            repeats, mixed = batch.column("repeats"), batch.column("mixed")
-            for first, end, data, offsets in slices(batch.column("text")):
-                text = _Text(data, offsets, window)
-                state = np.zeros(len(text.anchors), np.int8)
-                for i in range(first, end):
-                    if repeats[i].is_valid:
-                        state[text.first[i - first] + repeats[i].values.to_numpy()] = 1
-                        state[text.first[i - first] + mixed[i].values.to_numpy()] = 2
-                of = state[np.searchsorted(text.anchors, text.gram_of)]
-                sure = text.starts[of == 1]
-                open_ = text.starts[of == 2]
-                hashes = mix(text.hash(open_, open_ + window)).view(np.int64)
-                s, o = np.searchsorted(sure, offsets), np.searchsorted(open_, offsets)
-                spans, starts, windows = [], [], []
-                for i in range(end - first):
-                    own = sure[s[i]:s[i + 1]] - offsets[i]
-                    gaps = np.flatnonzero(np.diff(own) > 1)
-                    spans.append(np.concatenate([own[:1], own[gaps + 1], own[gaps] + window,
-                                                 own[-1:] + window]))
-                    starts.append(open_[o[i]:o[i + 1]] - offsets[i])
-                    windows.append(hashes[o[i]:o[i + 1]])
-                ids = np.arange(row, row + end - first) + (task << 40)
-                row += end - first
+            for doc, packed, regions in zip(*(batch.column(c) for c in ("doc", "text", "regions"))):
+                text, found = zstandard.decompress(packed.as_py()), regions.as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[first:end], pa.array(ids),
-                     batch.column("text")[first:end].cast(pa.binary()), list_array(spans),
-                     list_array(starts), list_array(windows)],
-                    ["doc_id", "row", "text", "spans", "starts", "windows"])
+                    [pa.array([doc.as_py()] * len(found)), pa.array([r["gram"] for r in found]),
+                     pa.array([r["crowded"] for r in found]), pa.array([r["start"] for r in found]),
+                     pa.array([text[r["start"]:r["start"] + r["size"]] for r in found])],
+                    ["doc", "gram", "crowded", "start", "bytes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by gram; a chunk ends where a group does."""
+        chunk, held, last = [], 0, None
+        for batch in batches:
+            for gram, doc, start, part in zip(*(batch.column(c).to_pylist()
+                                                for c in ("gram", "doc", "start", "bytes"))):
+                if gram != last and held > CHUNK_BYTES:
+                    yield _repeated_windows(chunk, window)
+                    chunk, held = [], 0
+                chunk.append((doc, start, part))
+                held, last = held + len(part), gram
+        yield _repeated_windows(chunk, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans, found in zip(*(batch.column(c) for c in ("text", "spans", "found"))):
-                data, own = np.frombuffer(text.as_py(), np.uint8), spans.values.to_numpy()
-                more = found.values.to_numpy() if found.is_valid else own[:0]
-                half = len(own) // 2
-                gone = _removed(len(data), np.concatenate([own[:half], more]),
-                                np.concatenate([own[half:], more + window]))
+            for packed, spans in zip(batch.column("text"), batch.column("spans")):
+                data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
+                steps = np.zeros(len(data) + 1, np.int32)
+                if spans.is_valid:
+                    np.add.at(steps, spans.values.field("start").to_numpy(), 1)
+                    np.add.at(steps, spans.values.field("end").to_numpy(), -1)
+                gone = np.cumsum(steps[:-1]) > 0
                 runs = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 rows.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
             columns = list(zip(*rows)) or [()] * 4
@@ -164,27 +181,32 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_col: str
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     keyed = texts.select(F.xxhash64("doc_id", "text").alias("doc"), "doc_id", "text")
+    packed = keyed.mapInArrow(pack, "doc long, doc_id long, text binary")
     posts = staged(keyed.select("doc", "text").mapInArrow(
-        post, "doc long, nth int, gram long, around long"), "posts")
-    shared = (posts.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("lo"),
-                                        F.max("around").alias("hi"))
-              .where("n > 1").select("gram", (F.col("lo") != F.col("hi")).alias("mixed")))
-    marks = (posts.select("doc", "nth", "gram").join(shared, "gram").groupBy("doc").agg(
-        F.collect_set(F.when(~F.col("mixed"), F.col("nth"))).alias("repeats"),
-        F.collect_set(F.when(F.col("mixed"), F.col("nth"))).alias("mixed")))
-    work = staged(keyed.join(marks, "doc", "left").mapInArrow(
-        narrow, "doc_id long, row long, text binary, spans array<long>, starts array<long>,"
-                " windows array<long>"), "windows")
-    windows = work.select("row", F.explode(F.arrays_zip("starts", "windows")).alias("w")).select(
-        "row", F.col("w.starts").alias("start"), F.col("w.windows").alias("window"))
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = (windows.join(twice, "window").groupBy("row")
-             .agg(F.collect_list("start").alias("found")))
-    parts = ["doc_id", "text", "spans"]
-    undecided = work.where(F.size("starts") > 0).select("row", *parts).join(found, "row", "left")
-    decided = work.where(F.size("starts") == 0).select(*parts, F.lit(None).cast("array<bigint>")
-                                                       .alias("found"))
-    return undecided.select(*parts, "found").union(decided).mapInArrow(
+        post, "doc long, start int, size int, gram long, content int"), "posts")
+    shared = (posts.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("lo"),
+                                        F.max("content").alias("hi")).where("n > 1")
+              .select("gram", (F.col("lo") != F.col("hi")).alias("mixed"),
+                      (F.col("n") > CROWDED).alias("crowded")))
+    marks = checkpointed(posts.select("doc", "start", "size", "gram").join(shared, "gram"))
+    same = marks.where("not mixed").select("doc", F.col("start").cast("bigint").alias("start"),
+                                           (F.col("start") + F.col("size")).cast("bigint").alias("end"))
+    open_ = (marks.where("mixed").groupBy("doc")
+             .agg(F.collect_set(F.struct("start", "size", "gram", "crowded")).alias("regions")))
+    regions = staged(packed.select("doc", "text").join(open_, "doc").mapInArrow(
+        extract, "doc long, gram long, crowded boolean, start long, bytes binary"), "regions")
+    few = (regions.where("not crowded").repartition("gram").sortWithinPartitions("gram")
+           .mapInArrow(compare, "doc long, start long, end long"))
+    windows = regions.where("crowded").select("doc", "start", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.octet_length("bytes") - window + 1),
+        lambda i: F.xxhash64(F.substr("bytes", i, F.lit(window))))).alias("at", "hash"))
+    twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    many = windows.join(twice, "hash").select(
+        "doc", (F.col("start") + F.col("at")).cast("bigint").alias("start"),
+        (F.col("start") + F.col("at") + window).cast("bigint").alias("end"))
+    spans = (same.union(few).union(many).groupBy("doc")
+             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return packed.join(spans, "doc", "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
