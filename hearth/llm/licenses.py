@@ -1,6 +1,6 @@
 """Licences of files: notices matched to templates, then inherited down the directories.
 
-A notice is any line of a file that shares enough words with a licence template; it is
+A notice is any line of a file that holds a telling word of a licence template; it is
 compared with every template by the cosine of sparse TF-IDF vectors. Word weights come from
 the lines of all files. Files without a notice of their own take the licence of the nearest
 directory above them that has a licence file.
@@ -29,15 +29,13 @@ TEMPLATES = {
 }
 LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying)(?:\.[a-z]+)?$"
 SIMILAR = 0.75
-SHARED_WORDS = 2
+TERM = r"[\p{L}\p{N}](?:[\p{L}\p{N}.-]*[\p{L}\p{N}])?"
 
 
 def terms(line: Column) -> Column:
     """A line's words in lower case: runs of letters, digits, dots and hyphens, without
     dots or hyphens at their ends."""
-    found = F.transform(F.split(F.lower(line), r"[^\p{L}\p{N}.-]+"),
-                        lambda t: F.regexp_replace(t, r"^[.-]+|[.-]+$", ""))
-    return F.filter(found, lambda t: t != "")
+    return F.regexp_extract_all(F.lower(line), F.lit(TERM), 0)
 
 
 def _vectors(rows: DataFrame, key: list[str], weights: DataFrame, rare: float) -> DataFrame:
@@ -51,6 +49,22 @@ def _vectors(rows: DataFrame, key: list[str], weights: DataFrame, rare: float) -
             .select(*key, "term", (F.col("w") / F.col("length")).alias("w")))
 
 
+def _telling(model: list, similar: float) -> list[str]:
+    """Words of which every matching line holds one. A line that shares only words whose
+    squared weights in a template sum to less than the squared limit cannot reach it, so
+    each template's most common words are left out as far as that sum allows."""
+    words, by_license = set(), {}
+    for r in model:
+        by_license.setdefault(r["license"], []).append((r["w"] ** 2, r["term"]))
+    for weights in by_license.values():
+        left_out = 0.0
+        for w, term in sorted(weights):
+            left_out += w
+            if left_out >= similar ** 2 - 1e-9:
+                words.add(term)
+    return sorted(words)
+
+
 def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES,
                   similar: float = SIMILAR) -> DataFrame:
     """(path, license, similarity, source) of every row of ``files`` (path, text).
@@ -81,8 +95,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES,
     top = spark.range(1).select(F.log(rare)).first()[0]
     model = checkpointed(_vectors(known, ["license"], weights, top))
 
+    telling = F.array(*[F.lit(t) for t in _telling(model.collect(), similar)]).cast("array<string>")
     notices = files.where("path is not null").select("path", F.posexplode(F.filter(
-        lines, lambda x: F.size(F.array_intersect(terms(x), inside)) >= SHARED_WORDS)).alias("nth", "line"))
+        lines, lambda x: F.arrays_overlap(terms(x), telling))).alias("nth", "line"))
     marked = notices.select("path", "nth", terms(F.col("line")).alias("terms"))
     cosine = (_vectors(marked, ["path", "nth"], F.broadcast(weights), top)
               .join(F.broadcast(model.withColumnRenamed("w", "v")), "term")
