@@ -8,9 +8,12 @@ agree in ``MATCHES`` coordinates meet in at least one prefix posting, so the lon
 postings of very common passages are skipped. Pairs that meet are counted on all
 coordinates, and those that agree often enough are confirmed on the full sets.
 
-A posting of at most ``PAIRED`` sets links all of them pairwise. A longer one
-compares every member with a few hubs instead (its first document, its most
-typical and its smallest set), so its work grows with its members, not their pairs.
+A posting of at most ``PAIRED`` sets links all of them pairwise. A longer one first
+compares every member with a few hubs (its first document, its most typical and its
+smallest set), which joins a large group of copies without its pairs. Members that
+the hubs left outside the posting's largest group are then compared with every member
+of another group, so no link that could join two groups is missed. That comparison runs
+in blocks, on wider sketches of a fixed size, and only returns likely links.
 """
 
 from __future__ import annotations
@@ -31,8 +34,15 @@ COORDINATES = 48
 # deviation of 3; fewer than 22 happen about once in 100,000 such pairs.
 MATCHES = 22
 PAIRED = 48
+# Sets of long postings are compared on wider sketches. At similarity 0.75 they agree in 192
+# of 256 coordinates on average, with a standard deviation of 7; fewer than 160 happen about
+# three times in a million such pairs.
+WIDE_COORDINATES = 256
+WIDE_MATCHES = 160
+BLOCK_ROWS = 1024
 
 PERMUTATIONS = _constants(COORDINATES)
+WIDE_PERMUTATIONS = _constants(WIDE_COORDINATES)
 
 
 def _signatures(sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -70,18 +80,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "shingles"])
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of set representatives that agree in at least MATCHES coordinates."""
+def _shared_posts(sketches: DataFrame) -> DataFrame:
+    """(id, n, posts) of set representatives: the posts that other sets hold too, rarest
+    first, where there are at least MATCHES of them."""
     reps = sketches.groupBy("d1", "d2").agg(F.min("doc_id").alias("id"),
                                             F.first("n_shingles").alias("n"),
                                             F.first("signature").alias("signature"))
     posts = reps.select("id", "n", F.explode("signature").alias("post"))
     common = posts.groupBy("post").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    shared = checkpointed(
-        posts.join(common, "post").groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("held", "post"))).alias("posts"))
-        .where(F.size("posts") >= MATCHES)
-        .select("id", "n", F.col("posts.post").alias("posts")))
+    return (posts.join(common, "post").groupBy("id", "n")
+            .agg(F.sort_array(F.collect_list(F.struct("held", "post"))).alias("posts"))
+            .where(F.size("posts") >= MATCHES)
+            .select("id", "n", F.col("posts.post").alias("posts")))
+
+
+def _postings(shared: DataFrame) -> DataFrame:
+    """(post, id, n, members, hubs) of every prefix posting that several sets share."""
     prefix = shared.select("id", "n", F.size("posts").alias("common"), F.explode(
         F.slice("posts", F.lit(1), F.size("posts") - MATCHES + 1)).alias("post"))
     lists = prefix.groupBy("post").agg(
@@ -90,21 +104,96 @@ def _candidates(sketches: DataFrame) -> DataFrame:
                                  F.max_by(F.struct("id", "n"), F.struct("common", -F.col("id"))),
                                  F.min_by(F.struct("id", "n"), F.struct("n", "id")))).alias("hubs")
     ).where("members > 1")
-    listed = prefix.join(lists, "post")
-    short = listed.where(F.col("members") <= PAIRED).select("post", "id", "n")
+    return prefix.drop("common").join(lists, "post")
+
+
+def _first_meetings(postings: DataFrame) -> DataFrame:
+    """Pairs (id, b) of short postings, and of members and hubs of long ones."""
+    short = postings.where(F.col("members") <= PAIRED).select("post", "id", "n")
     pairs = (short.join(short.select("post", F.col("id").alias("b"), F.col("n").alias("nb")), "post")
              .where((F.col("id") < F.col("b")) & _sizes_fit("n", "nb")).select("id", "b"))
-    hubs = (listed.where(F.col("members") > PAIRED)
+    hubs = (postings.where(F.col("members") > PAIRED)
             .select("id", "n", F.explode("hubs").alias("hub"))
             .where((F.col("id") != F.col("hub.id")) & _sizes_fit("n", "hub.n"))
             .select("id", F.col("hub.id").alias("b")))
-    met = pairs.union(hubs).select(F.greatest("id", "b").alias("b"),
-                                   F.least("id", "b").alias("a")).distinct()
+    return pairs.union(hubs)
+
+
+def _wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end, data, offsets in slices(batch.column(1)):
+            wide = [np.array([mix((s * p).min(keepdims=True))[0] for p in WIDE_PERMUTATIONS])
+                    .astype("<u2").tobytes() if len(s) else None
+                    for s in shingle_sets(data, offsets)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[first:end], pa.array(wide, pa.binary())], ["id", "wide"])
+
+
+def _likely_links(block: pa.Table) -> pa.Table:
+    """Pairs (a, b) of one block: sets outside the largest component against members of
+    other components, where the wide sketches agree often enough."""
+    outside = block.column("outside").to_numpy()
+    ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
+    wide = np.frombuffer(b"".join(block.column("wide").to_pylist()), "<u2").reshape(len(ids), -1)
+    members, found = np.flatnonzero(~outside), [np.zeros((0, 2), np.int64)]
+    for row in np.flatnonzero(outside):
+        agree = np.count_nonzero(wide[members] == wide[row], axis=1)
+        hit = members[(agree >= WIDE_MATCHES) & (component[members] != component[row])]
+        found.append(np.column_stack([np.full(len(hit), ids[row]), ids[hit]]))
+    pairs = np.sort(np.concatenate(found), axis=1)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _links_across(crowded: DataFrame, of_set: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely links (a, b) within long postings between sets that are still in different
+    components: one of the two lies outside the posting's largest component."""
+    placed = (crowded.join(of_set.withColumnRenamed("node", "id"), "id", "left")
+              .select("post", "id", "members", F.coalesce("component", "id").alias("component")))
+    largest = (placed.groupBy("post", "component").agg(F.count(F.lit(1)).alias("held"))
+               .groupBy("post").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
+                                    (F.sum("held") - F.max("held")).alias("others"))
+               .where("others > 0"))
+    placed = checkpointed(placed.join(largest, "post"))
+    ids = small_enough(checkpointed(placed.select(F.col("id").alias("doc_id")).distinct()), row_bytes=16)
+    wide = checkpointed(texts.join(ids, "doc_id", "left_semi")
+                        .mapInArrow(_wide_sketches, "id long, wide binary").dropDuplicates(["id"]))
+
+    def blocks(rows: str):
+        return F.ceil(F.col(rows) / BLOCK_ROWS).cast("int")
+
+    def dealt(rows: DataFrame, own: str, other: str, outside: bool) -> DataFrame:
+        """Rows in blocks by a hash of the id, each repeated for every block of the other side."""
+        mine = F.pmod(F.xxhash64("id"), blocks(own)).cast("int")
+        theirs = F.explode(F.sequence(F.lit(0), blocks(other) - 1))
+        at = (mine, theirs) if outside else (theirs, mine)
+        return (rows.select("post", "id", "component", F.lit(outside).alias("outside"),
+                            at[0].alias("row_block"), at[1].alias("column_block")))
+
+    sides = dealt(placed.where("component <> largest"), "others", "members", True).union(
+        dealt(placed, "members", "others", False))
+    return (sides.join(wide, "id").groupBy("post", "row_block", "column_block")
+            .applyInArrow(_likely_links, "a long, b long").distinct())
+
+
+def _agreeing(met: DataFrame, shared: DataFrame) -> DataFrame:
+    """Of the pairs that met, those (a, b) that agree in at least MATCHES coordinates."""
+    met = met.select(F.greatest("id", "b").alias("b"), F.least("id", "b").alias("a")).distinct()
     posts_of = shared.select("id", "posts")
     return (met.join(posts_of.toDF("b", "posts_b"), "b").join(posts_of.toDF("a", "posts_a"), "a")
             .where(F.size(F.array_intersect("posts_a", "posts_b")) >= MATCHES).select("a", "b"))
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of the pairs (a, b), those whose full shingle sets are similar enough."""
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    ids = small_enough(checkpointed(ids), row_bytes=16)
+    sets = checkpointed(texts.join(ids, "doc_id", "left_semi").mapInArrow(
+        _sets, "id long, shingles array<long>"))
+    overlap = F.size(F.array_intersect("sa", "sb"))
+    return (pairs.join(sets.toDF("b", "sb"), "b").join(sets.toDF("a", "sa"), "a")
+            .where(100 * overlap >= 75 * (F.size("sa") + F.size("sb") - overlap)).select("a", "b"))
+
+
 def _sizes_fit(a: str, b: str):
     """Sets of these sizes can reach a similarity of 0.75."""
     return 100 * F.least(a, b) >= 75 * F.greatest(a, b)
@@ -125,16 +214,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = staged(texts.mapInArrow(
         _sketch, "doc_id long, n_shingles long, d1 long, d2 long, signature array<long>"), "sketches")
     usable = sketches.where("doc_id is not null and n_shingles > 0")
-    pairs = checkpointed(_candidates(usable))
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    ids = small_enough(checkpointed(ids), row_bytes=16)
-    sets = checkpointed(texts.join(ids, "doc_id", "left_semi").mapInArrow(
-        _sets, "id long, shingles array<long>"))
-    overlap = F.size(F.array_intersect("sa", "sb"))
-    links = (pairs.join(sets.toDF("b", "sb"), "b").join(sets.toDF("a", "sa"), "a")
-             .where(100 * overlap >= 75 * (F.size("sa") + F.size("sb") - overlap)).select("a", "b"))
-    copies = (usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")))
+    shared = checkpointed(_shared_posts(usable))
+    postings = checkpointed(_postings(shared))
+    links = checkpointed(_confirmed(checkpointed(_agreeing(_first_meetings(postings), shared)), texts))
     of_set = components(links)
+    crowded = postings.where(F.col("members") > PAIRED)
+    across = checkpointed(_links_across(crowded, of_set, texts))
+    if not across.isEmpty():
+        of_set = components(links.union(_confirmed(across, texts)))
+    copies = (usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")))
     sets_of = (copies.join(of_set, copies["rep"] == of_set["node"], "left")
                .select("d1", "d2", F.coalesce("component", "rep").alias("component_id")))
     return (sketches.join(sets_of, ["d1", "d2"], "left")

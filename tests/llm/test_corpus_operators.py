@@ -40,6 +40,18 @@ def test_near_duplicates_match_pairwise_comparison(corpus, nothing, texts):
     assert near_duplicates.near_duplicates(nothing).isEmpty()
 
 
+def test_large_group_keeps_links_that_pass_by_its_hubs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PAIRED", 3)
+    # Eighty versions of one text and four parts of it. All that the parts hold is as common
+    # as the text itself, and the second one is near the first and third only.
+    base = [f"w{k}" for k in range(300)]
+    rows = [(i, " ".join([*base[:3 * i], f"own{i}", *base[3 * i + 1:]])) for i in range(80)]
+    parts = {101: base[:235], 102: base[:185], 103: base[:160], 104: base[140:]}
+    rows += [(i, " ".join(words)) for i, words in parts.items()]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect() if r.component_id} == {104: 104}
+
+
 def test_repeated_passages_match_all_windows(corpus, nothing, texts):
     raw = [(i, (t or "").encode()) for i, t in texts if len(t or "") < 50_000]
     seen = Counter(b[k:k + 200] for _, b in raw for k in range(len(b) - 199))
