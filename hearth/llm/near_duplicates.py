@@ -34,11 +34,11 @@ COORDINATES = 48
 # deviation of 3; fewer than 22 happen about once in 100,000 such pairs.
 MATCHES = 22
 PAIRED = 48
-# Sets of long postings are compared on wider sketches. At similarity 0.75 they agree in 192
-# of 256 coordinates on average, with a standard deviation of 7; fewer than 160 happen about
-# three times in a million such pairs.
-WIDE_COORDINATES = 256
-WIDE_MATCHES = 160
+# Sets of long postings are compared on wider sketches of one byte a coordinate. At similarity
+# 0.75 they agree in 769 of 1024 coordinates on average, with a standard deviation of 14; fewer
+# than 704 happen about three times in a million such pairs.
+WIDE_COORDINATES = 1024
+WIDE_MATCHES = 704
 BLOCK_ROWS = 1024
 
 PERMUTATIONS = _constants(COORDINATES)
@@ -119,12 +119,18 @@ def _first_meetings(postings: DataFrame) -> DataFrame:
     return pairs.union(hubs)
 
 
+def _wide_sketch(shingles: np.ndarray) -> bytes:
+    """The low byte of each wide coordinate's mixed minimum, a few hundred shingles at a time."""
+    low = np.full(WIDE_COORDINATES, 2**64 - 1, np.uint64)
+    for k in range(0, len(shingles), 256):
+        np.minimum(low, (shingles[k:k + 256, None] * WIDE_PERMUTATIONS).min(axis=0), out=low)
+    return mix(low).astype("u1").tobytes()
+
+
 def _wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, data, offsets in slices(batch.column(1)):
-            wide = [np.array([mix((s * p).min(keepdims=True))[0] for p in WIDE_PERMUTATIONS])
-                    .astype("<u2").tobytes() if len(s) else None
-                    for s in shingle_sets(data, offsets)]
+            wide = [_wide_sketch(s) for s in shingle_sets(data, offsets)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[first:end], pa.array(wide, pa.binary())], ["id", "wide"])
 
@@ -134,7 +140,7 @@ def _likely_links(block: pa.Table) -> pa.Table:
     other components, where the wide sketches agree often enough."""
     outside = block.column("outside").to_numpy()
     ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
-    wide = np.frombuffer(b"".join(block.column("wide").to_pylist()), "<u2").reshape(len(ids), -1)
+    wide = np.frombuffer(b"".join(block.column("wide").to_pylist()), "u1").reshape(len(ids), -1)
     members, found = np.flatnonzero(~outside), [np.zeros((0, 2), np.int64)]
     for row in np.flatnonzero(outside):
         agree = np.count_nonzero(wide[members] == wide[row], axis=1)
