@@ -49,6 +49,37 @@ def test_licenses_come_from_notices_or_the_nearest_directory(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "path string, text string")).isEmpty()
 
 
+def test_full_licence_texts_headers_and_tags(spark):
+    text = {}
+    for name, t in licenses.long_templates():
+        text.setdefault(name, []).append(t)
+    code = "\n\nint main(void) { return run(parse(input), 3); }\n" * 30
+    gpl = """/*
+ * Frob is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public
+ * License as published by the Free Software Foundation; either
+ * version 2 of the License, or (at your option) any later version.
+ *
+ * Frob is distributed in the hope that it will be useful, but
+ * WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * General Public License for more details.
+ */"""
+    files = [(f"{name}/{i}/LICENSE", "Copyright (c) 2020 Some One\n\n" + t, name)
+             for name, all_of in text.items() for i, t in enumerate(all_of)]
+    files += [(f"{name}/0/src/a.c", code, name) for name in text]
+    files += [("s/gpl.c", gpl + code, "GPL-2.0"),
+              ("s/mit.py", "".join(f"# {x}\n" for x in text["MIT"][0].split("\n")) + code, "MIT"),
+              ("s/readme.md", code + text["BSD-2-Clause"][0] + code, "BSD-2-Clause"),
+              ("s/a.c", "/* SPDX-License-Identifier: mit */" + code, "MIT"),
+              ("s/b.c", "// SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0\n" + code,
+               "GPL-2.0 WITH Classpath-exception-2.0"),
+              ("s/c.html", "<!-- SPDX-License-Identifier: (MIT OR Apache-2.0) -->" + code, "(MIT OR Apache-2.0)"),
+              ("s/d.txt", "Permission to enter is hereby granted to licensed drivers only.\n" + code, None)]
+    rows = licenses.scan_licenses(spark.createDataFrame([f[:2] for f in files], "path string, text string"))
+    assert {r.path: r.license for r in rows.collect()} == {path: name for path, _, name in files}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 7), (5, 5), (100, 101)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
