@@ -4,14 +4,18 @@ Strict patterns with their own checks (e-mail, IP address, payment card, phone n
 always count. Beside them two loose generators propose every long number and every long
 mixed string. Boosted trees score these candidates by what they look like and what stands
 next to them; they learn from the candidates of the whole corpus, grouped by features, with
-the strict checks and explicit assignments ("token = ...") as labels. A candidate counts if
-its score reaches the lowest level at which enough of the labelled corpus agrees.
+the strict checks, numbers called by their kind ("phone: ...") and explicit assignments
+("token = ...") as labels. A candidate counts if its score reaches the lowest level at which
+enough of the labelled corpus agrees. A number called by its kind always counts, however many
+other numbers the corpus has.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +64,21 @@ def valid_ip(value: Column) -> Column:
     return value.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")
 
 
+# What a number is called right before it, and how many digits it then has. Letters may
+# stand inside an IBAN, ahead of the number.
+CALLED = {r"(?:tele|cell)?phone|tel": (8, 15), "card": (12, 19), "ssn": (9, 9), "iban": (12, 32)}
+LINK = r"s?(?:[^\p{L}\p{N}]{0,3}(?:number|no|nr|is))*[^\p{L}\p{N}]{0,4}"
+IBAN_LETTERS = r"(?:[A-Z]{2}(?:[0-9]{2}\x20?[A-Z]{4}\x20?)?)?"
+
+
+def called(c: Column) -> Column:
+    """The word right before a number says what it is, and the number's length fits."""
+    size = F.length(digits(c["value"]))
+    return reduce(or_, [size.between(*fit) & c["before"].rlike(
+        rf"(?i)(?<!\p{{L}})(?:{word}){LINK}{IBAN_LETTERS if word == 'iban' else ''}$")
+        for word, fit in CALLED.items()])
+
+
 STRICT = {"email": (EMAIL, lambda v: F.lit(True), "@"), "ip": (IP, valid_ip, "."),
           "card": (CARD, valid_card, None), "phone": (PHONE, valid_phone, "+")}
 LOOSE = {"number": NUMBER, "secret": SECRET}
@@ -78,6 +97,7 @@ FEATURES = {
     "quoted": lambda c: c["before"].rlike("[\"'`]$"),
     "assigned": lambda c: c["before"].rlike("[=:]\\s*[\"'`]?$"),
     "named": lambda c: c["before"].rlike("(?i)(?:token|secret|key|passw|phone|tel|card|iban|ssn)"),
+    "called": called,
 }
 
 
@@ -177,7 +197,7 @@ def _features(c: Column) -> list[Column]:
 def _labelled(kind: str, c: Column) -> Column:
     if kind == "secret":
         return FEATURES["assigned"](c) & FEATURES["named"](c) & F.length(digits(c["value"])).between(4, 400)
-    return valid_card(c["value"]) | valid_ip(c["value"]) | (
+    return called(c) | valid_card(c["value"]) | valid_ip(c["value"]) | (
         c["before"].endswith("+") & valid_phone(c["value"]))
 
 
@@ -202,10 +222,11 @@ def learn(texts: DataFrame) -> dict[str, list[tuple[bool, ...]]]:
 
 
 def _loose(text: Column, kind: str, chosen: list[tuple[bool, ...]]) -> Column:
-    if not chosen:
+    if not chosen and kind != "number":
         return _none()
     keys = [sum(1 << i for i, on in enumerate(x) if on) for x in chosen]
-    found = F.filter(matches(text, LOOSE[kind]), lambda c: sum(
+    sure = called if kind == "number" else lambda c: F.lit(False)
+    found = F.filter(matches(text, LOOSE[kind]), lambda c: sure(c) | sum(
         f.cast("int") * (1 << i) for i, f in enumerate(_features(c))).isin(keys))
     return F.when(text.rlike("[0-9]{4}" if kind == "number" else "[0-9]"), found).otherwise(_none())
 

@@ -213,6 +213,22 @@ def test_personal_data_spans(spark, nothing):
     assert personal_data.find_personal_data(nothing).isEmpty()
 
 
+def loose_numbers(spark, texts):
+    found = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    return {r.text: [r.text[s.start:s.end] for s in r.spans if s.name == "number"] for r in found.collect()}
+
+
+def test_numbers_called_by_their_kind_count_among_many_others(spark):
+    # Numbers made up for the test.
+    named = {"phone: 555-123-4567": "555-123-4567", "since 2024: tel 06 12 34 56 78": "06 12 34 56 78",
+             "my card number is 1234 5678 9012 3456": "1234 5678 9012 3456", "SSN 123-45-6789": "123-45-6789",
+             "IBAN: DE00 1234 5678 9012 3456 78": "00 1234 5678 9012 3456 78"}
+    others = [f"order 2024-01-{i % 28 + 1:02} 10:{i % 60:02} no. {7_000_000_000 + 37 * i} hotel 10{i:08}" for i in range(600)]
+    got = loose_numbers(spark, [*named, *others])
+    assert {t: got[t] for t in named} == {t: [n] for t, n in named.items()}
+    assert sum(len(got[t]) for t in others) < 60
+
+
 def test_redaction_covers_overlapping_spans(spark):
     row = spark.createDataFrame([("call +12345678901234@example.com now",)], "text string")
     text = personal_data.redacted(personal_data.F.col("text"), personal_data.F.col("spans"))
