@@ -82,6 +82,8 @@ def called(c: Column) -> Column:
 STRICT = {"email": (EMAIL, lambda v: F.lit(True), "@"), "ip": (IP, valid_ip, "."),
           "card": (CARD, valid_card, None), "phone": (PHONE, valid_phone, "+")}
 LOOSE = {"number": NUMBER, "secret": SECRET}
+# What every text with a candidate holds; others are not searched further.
+POSSIBLE = {"number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){7}", "secret": "[A-Za-z0-9_]{16}"}
 KINDS = [*STRICT, *LOOSE]
 
 FEATURES = {
@@ -206,7 +208,7 @@ def learn(texts: DataFrame) -> dict[str, list[tuple[bool, ...]]]:
     comes back as one row for each combination, whatever its size."""
     rows = None
     for kind, pattern in LOOSE.items():
-        found = texts.where(F.col("text").rlike("[0-9]{4}" if kind == "number" else "[0-9]")).select(
+        found = texts.where(F.col("text").rlike(POSSIBLE[kind])).select(
             F.explode(matches(F.col("text"), pattern)).alias("c"))
         table = found.select(F.lit(kind).alias("kind"), F.array(*_features(F.col("c"))).alias("x"),
                              _labelled(kind, F.col("c")).cast("int").alias("y"))
@@ -228,7 +230,7 @@ def _loose(text: Column, kind: str, chosen: list[tuple[bool, ...]]) -> Column:
     sure = called if kind == "number" else lambda c: F.lit(False)
     found = F.filter(matches(text, LOOSE[kind]), lambda c: sure(c) | sum(
         f.cast("int") * (1 << i) for i, f in enumerate(_features(c))).isin(keys))
-    return F.when(text.rlike("[0-9]{4}" if kind == "number" else "[0-9]"), found).otherwise(_none())
+    return F.when(text.rlike(POSSIBLE[kind]), found).otherwise(_none())
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:

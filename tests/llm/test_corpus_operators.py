@@ -229,6 +229,12 @@ def test_numbers_called_by_their_kind_count_among_many_others(spark):
     assert sum(len(got[t]) for t in others) < 60
 
 
+def test_numbers_without_four_digits_in_a_row(spark):
+    # Numbers made up for the test.
+    want = {"call +(33) 6 12 34 56 78 now": ["(33) 6 12 34 56 78"], "tel 06 12 34 56 78": ["06 12 34 56 78"]}
+    assert loose_numbers(spark, want) == want
+
+
 def test_redaction_covers_overlapping_spans(spark):
     row = spark.createDataFrame([("call +12345678901234@example.com now",)], "text string")
     text = personal_data.redacted(personal_data.F.col("text"), personal_data.F.col("spans"))
