@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A space between white space (or the end): cutting there could split a token.
 INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+SPACE_RUN = re.compile(r"\s | \s")
 WORD_AFTER_SPACE = re.compile(r" [^\s\ufffd]+")
 
 # Vocabulary files write every byte as one printable character: printable Latin-1
@@ -70,9 +71,12 @@ class Encoder:
                                  special_tokens={}).encode_ordinary
 
     def _whole_tokens(self) -> frozenset[str]:
-        """Words that the library encodes, after a space, as one token."""
+        """Words that the library encodes, after a space, as one token. None if a token holds
+        a run of spaces: without the words between them, separate spaces would join to it."""
         texts = [self.library.decode([i], skip_special_tokens=False)
                  for i in range(self.library.get_vocab_size())]
+        if any(SPACE_RUN.search(t) for t in texts):
+            return frozenset()
         texts = sorted({t for t in texts if WORD_AFTER_SPACE.fullmatch(t)})
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return frozenset(t[1:] for t, e in zip(texts, found) if len(e.ids) == 1)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from hearth.llm import (decontamination, near_duplicates, packing, personal_data, quality_classifier,
                         quality_rules, repeated_passages, tokens)
@@ -82,6 +82,16 @@ def test_token_counts_are_the_library_s(corpus, nothing, texts):
     assert tokens.token_counts(nothing, VOCABULARY).isEmpty()
 
 
+def test_spaces_around_whole_words_stay_apart(tmp_path):
+    merges = [("Ġ", "Ġ"), ("Ġ", "t"), ("Ġt", "h"), ("Ġth", "e"), ("Ġ", "o"), ("Ġo", "f")]
+    vocab = {t: i for i, t in enumerate([*tokens.BYTE_OF, *map("".join, merges)])}
+    library = Tokenizer(models.BPE(vocab, merges))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.save(str(tmp_path / "vocabulary.json"))
+    text = "a  the  of"
+    assert tokens.Encoder(str(tmp_path / "vocabulary.json")).count(text) == len(library.encode(text).ids) == 5
+
+
 def test_packing_round_trip(corpus, nothing, texts):
     library = Tokenizer.from_file(VOCABULARY)
     rows = packing.pack_documents(corpus, VOCABULARY, with_ids=True).collect()
