@@ -100,12 +100,24 @@ def _header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     return [h.strip() for h in next(csv.reader([first[0][0]], delimiter=sep))]
 
 
+def _headers(spark: SparkSession, path: str) -> list[list[str]]:
+    """The different headers of all files matched by ``path``."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("line")).select("line").distinct().collect()
+    if not first:
+        raise FileNotFoundError(f"no header line at {path}")
+    return [[h.strip() for h in next(csv.reader([r["line"]]))] for r in first]
+
+
 def read_value_index(spark: SparkSession, path: str) -> DataFrame:
-    """The wide index with its month columns renamed to ``m_yyyy_mm_dd``."""
-    header = _header(spark, path)
-    months = [h for h in header if MONTH_HEADER.match(h)]
+    """The wide index with its month columns renamed to ``m_yyyy_mm_dd``: every month that
+    any file has, missing in the rows of files without it."""
+    headers = _headers(spark, path)
+    months = sorted({h for header in headers for h in header if MONTH_HEADER.match(h)})
     df = read_delimited(spark, path, VALUE_INDEX_ID_COLUMNS + [(m, "double") for m in months],
-                        width=len(header) + MORE_COLUMNS)
+                        width=max(map(len, headers)), optional=months)
     return df.select(*[n for n, _ in VALUE_INDEX_ID_COLUMNS],
                      *[F.col(f"`{m}`").alias("m_" + m.replace("-", "_")) for m in months])
 

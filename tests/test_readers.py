@@ -167,3 +167,17 @@ def test_raw_feeds_with_more_columns_than_declared(spark):
     got = sorted((r.source_file, r.line_no, r.postal_code, r.median_listing_price)
                  for r in listings.collect())
     assert got == [("r.csv", 1, "00501", 100.0), ("r.csv", 2, "Total", 100.0)]
+
+
+def test_value_index_has_the_months_of_all_files(spark, tmp_path):
+    from hearth.sources.raw import read_raw_feed
+
+    ids = "RegionID,SizeRank,RegionName,RegionType,StateName,State,City,Metro,CountyName"
+    row = "{0},1,{0},zip,NY,NY,New York,Metro,County"
+    for name, zip_code, months, values in (("a", 10001, "2022-01-31", "1.5"),
+                                           ("b", 10002, "2022-02-28,2022-03-31", "2.5,3.5")):
+        (tmp_path / f"{name}.csv").write_text(f"{ids},{months}\n{row.format(zip_code)},{values}\n")
+    got = read_raw_feed(spark, "value_index", str(tmp_path))
+    assert got.columns[9:] == ["m_2022_01_31", "m_2022_02_28", "m_2022_03_31"]
+    assert {r.RegionName: tuple(r[9:]) for r in got.collect()} == {
+        10001: (1.5, None, None), 10002: (None, 2.5, 3.5)}
