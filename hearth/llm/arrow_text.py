@@ -89,13 +89,13 @@ def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         first = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray,
-                values: np.ndarray = FOLDED_VALUES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = FOLDED_VALUES,
+                between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (ASCII case folded, unless ``values`` is BYTE_VALUES), and each
-    text's first word index (one more at the end)."""
+    text's first word index (one more at the end). ``between`` marks the bytes that part words."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~SPACE[data]
+    word = ~between[data]
     starts, ends = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
@@ -139,14 +139,22 @@ def counts_in(mask: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return total[ends] - total[starts]
 
 
+def word_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Marks the first byte of every word; a word also begins where a span does, whatever
+    the text before it ends in."""
+    word = ~SPACE[data]
+    begins = word.copy()
+    begins[1:] &= ~word[:-1]
+    inner = starts[starts < len(data)]
+    begins[inner] = word[inner]
+    return begins
+
+
 def shape(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """What spans of text look like, whatever they say: character classes as shares of the
     characters in words (square roots, so small shares count), word length and size."""
-    space = SPACE[data]
-    chars = counts_in(~space & CODE_POINT[data], starts, ends)
-    begins = ~space
-    begins[1:] &= space[:-1]
-    words = counts_in(begins, starts, ends)
+    chars = counts_in(~SPACE[data] & CODE_POINT[data], starts, ends)
+    words = counts_in(word_starts(data, starts), starts, ends)
     whole = np.maximum(chars, 1)
     return np.column_stack([
         *[np.sqrt(counts_in(c[data], starts, ends) / whole) for c in CLASSES.values()],

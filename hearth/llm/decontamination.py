@@ -64,7 +64,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = CONTAINED,
         .groupBy("doc_id", "item_id", "m").agg(F.countDistinct("shingle").alias("hits"))
         .where(F.col("hits") >= F.least(F.lit(HITS), F.ceil(F.col("m") * share)))
         .groupBy("doc_id").agg(F.collect_set("item_id").alias("items")))
-    wanted = small_enough(candidates, row_bytes=64)
+    wanted = small_enough(candidates, row_bytes=64 + 8 * F.size("items"))
     own = texts.join(wanted, "doc_id").select(
         "doc_id", F.array_distinct(shingles(F.col("text"))).alias("shingles"), "items")
     pairs = own.select("doc_id", "shingles", F.explode("items").alias("item_id")).join(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.arrow_text import (BYTE_VALUES, CODE_POINT, SPACE, SYMBOLS, counts_in, lines, mix,
-                                   powers, prefix_sums, shape, slices, word_hashes)
+                                   powers, prefix_sums, shape, slices, word_hashes, word_starts)
 
 # The field is fitted on at most this many labelled documents; every document is decoded.
 MAX_LABELLED = 600
@@ -190,9 +190,7 @@ def judge_lines(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
             for first, end, data, offsets in slices(batch.column(1)):
                 text, starts, ends = lines(data, offsets)
                 label = viterbi(text, line_features(data, starts, ends) @ w + 1e-9, trans)
-                begins = ~SPACE[data]
-                begins[1:] &= SPACE[data[:-1]]
-                in_line = counts_in(begins, starts, ends) * (label == 1)
+                in_line = counts_in(word_starts(data, starts), starts, ends) * (label == 1)
                 content = np.bincount(text, in_line, minlength=len(offsets) - 1).astype(np.int64)
                 columns = [*_base_counts(data, offsets, text, starts, ends), content]
                 yield pa.RecordBatch.from_arrays(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.session import checkpoint_root, scratch_dir
@@ -24,7 +24,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def small_enough(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """A stored frame marked for broadcast if its rows, at ``row_bytes`` each, stay
-    within ``limit`` bytes; a larger one is left to a shuffle join."""
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df
+def small_enough(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored frame marked for broadcast if its rows, at ``row_bytes`` each (a column where
+    rows differ in size), stay within ``limit`` bytes; a larger one is left to a shuffle join."""
+    size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
