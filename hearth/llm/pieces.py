@@ -4,23 +4,23 @@ Encoding starts from single characters. An agenda holds every pair of neighbouri
 that the vocabulary knows as one piece, best score first and leftmost on a tie; the best
 pair merges, its new neighbours join the agenda, and what is left in the end are the pieces.
 
-No merge reaches over a character that no longer piece holds, or into a space from the
-left, so a text is cut there and every distinct part is merged once per worker. The parts
-that are new in an Arrow batch are then encoded by the ``sentencepiece`` library as well: a
-difference stops the job, so a vocabulary with rules that merging doesn't cover can't give
-wrong ids.
+No merge joins characters that never share a piece, or reaches into a space from the left,
+so a text is cut there and every distinct part is merged once per worker; the agendas of
+many parts advance side by side. Parts that are new in an Arrow batch are encoded by the
+``sentencepiece`` library as well: a difference stops the job, so a vocabulary with rules
+that merging doesn't cover can't give wrong ids.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
-from math import inf as NEVER
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,61 +32,45 @@ from hearth.llm.tokens import vocabulary_path
 SPACE = "▁"  # how vocabularies write a space
 STRETCH = 1 << 20
 SLICE_ROWS = 500
-LISTED = 64
-# Parts up to this length are remembered, and at most so many of them.
-REMEMBERED_LENGTH = 48
+LONG = 64
 REMEMBERED_PARTS = 1 << 20
+NEVER = 1 << 30
 
 
 class PieceEncoder:
-    """Encodes and decodes texts to the library's own results."""
+    """Encodes texts to the library's own results."""
 
     def __init__(self, path: str):
         self.library = lib = SentencePieceProcessor(model_file=path)
         plain = [i for i in range(lib.vocab_size())
                  if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i))]
         self.ids = {lib.id_to_piece(i): i for i in plain}
-        self.cost = {p: -lib.get_score(i) for p, i in self.ids.items() if len(p) > 1}
-        merging = "".join(map(re.escape, sorted(set("".join(self.cost)) - {SPACE})))
-        word = f"[{merging}]" if merging else r"(?!)"
-        if any(SPACE in p.lstrip(SPACE) for p in self.cost):
-            word = f"[{merging}{SPACE}]"  # pieces reach over spaces: cut only between other characters
-        self.parts = re.compile(f"{SPACE}+{word}*|{word}+|.", re.DOTALL).findall
-        self.stretch_end = re.compile(f"(?<=[^{merging}{SPACE}])." if SPACE in word else f"(?<!{SPACE}){SPACE}",
-                                      re.DOTALL).search
+        scores = sorted({lib.get_score(i) for i in plain}, reverse=True)
+        place = {score: k for k, score in enumerate(scores)}
+        self.rank = {p: place[lib.get_score(i)] for p, i in self.ids.items() if len(p) > 1}
+        self.size = lib.vocab_size()
+        pairs = sorted((self.ids[p[:k]] * self.size + self.ids[p[k:]], rank, self.ids[p])
+                       for p, rank in self.rank.items() for k in range(1, len(p))
+                       if p[:k] in self.ids and p[k:] in self.ids)
+        self.pairs = np.array(pairs or [(-1, 0, 0)], np.int64).T.copy()
+        self.character = np.full(0x110000, -1)
+        for p, i in self.ids.items():
+            if len(p) == 1:
+                self.character[ord(p)] = i
+        together = _sharing(self.rank)
+        spaced = SPACE if any(SPACE in p.lstrip(SPACE) for p in self.rank) else ""
+        classes = [f"[{re.escape(''.join(sorted(c)))}{spaced}]+" for c in together]
+        self.parts = re.compile("|".join([f"{SPACE}*{c}" for c in classes] + [f"{SPACE}+", "."]), re.DOTALL).findall
+        self.stretch_end = re.compile(r"(?!)" if spaced else f"(?<!{SPACE}){SPACE}").search
         self.known: dict[str, tuple[int, ...]] = {}
-        self.new: dict[str, tuple[int, ...]] = {}
 
     def merged(self, part: str) -> tuple[int, ...]:
-        """The ids of one part. The agenda of a short part is a plain list, searched anew for
-        each merge; that of a long one is a heap."""
-        symbols = list(part)
-        if len(part) > LISTED:
-            self._merge_long(symbols)
-        else:
-            price = self.cost.get
-            agenda = [price(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
-            while agenda and (best := min(agenda)) != NEVER:
-                i = agenda.index(best)
-                symbols[i] += symbols.pop(i + 1)
-                del agenda[i]
-                if i < len(agenda):
-                    agenda[i] = price(symbols[i] + symbols[i + 1], NEVER)
-                if i:
-                    agenda[i - 1] = price(symbols[i - 1] + symbols[i], NEVER)
-        ids = self.ids
-        try:
-            return tuple([ids[s] for s in symbols if s])
-        except KeyError:
-            return tuple(chain.from_iterable(self._id(s) for s in symbols if s))
-
-    def _merge_long(self, symbols: list[str]) -> None:
-        """Merge in place; a symbol that joined its left neighbour is left empty."""
-        cost = self.cost
+        """The ids of one part of any length and characters, by its agenda."""
+        symbols, rank = list(part), self.rank
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(cost[pair], i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:]))
-                  if pair in cost]
+        agenda = [(rank[pair], i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:]))
+                  if pair in rank]
         heapify(agenda)
         while agenda:
             _, i, pair = heappop(agenda)
@@ -97,11 +81,12 @@ class PieceEncoder:
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (longer := pair + symbols[k]) in cost:
-                    heappush(agenda, (cost[longer], i, longer))
+                if (longer := pair + symbols[k]) in rank:
+                    heappush(agenda, (rank[longer], i, longer))
             h = before[i]
-            if h >= 0 and (longer := symbols[h] + pair) in cost:
-                heappush(agenda, (cost[longer], h, longer))
+            if h >= 0 and (longer := symbols[h] + pair) in rank:
+                heappush(agenda, (rank[longer], h, longer))
+        return tuple(chain.from_iterable(self._id(s) for s in symbols if s))
 
     def _id(self, symbol: str) -> tuple[int, ...]:
         """A piece's id; a character that is no piece falls back to its bytes, or to unknown."""
@@ -109,41 +94,96 @@ class PieceEncoder:
             return (self.ids[symbol],)
         return tuple(self.library.piece_to_id(f"<0x{b:02X}>") for b in symbol.encode())
 
-    def _part(self, part: str) -> tuple[int, ...]:
-        found = self.known.get(part)
-        if found is None:
-            found = self.new[part] = self.merged(part)
-            if len(part) <= REMEMBERED_LENGTH:
-                self.known[part] = found
+    def merged_together(self, parts: list[str]) -> dict[str, tuple[int, ...]]:
+        """The ids of many parts. In each step every part merges the best pair of its agenda;
+        long parts, and those with characters that are no pieces, go one by one."""
+        codes = self.character[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
+        of = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        alone = np.bincount(of, minlength=len(parts)) > LONG
+        alone[of[codes < 0]] = True
+        found = {parts[i]: self.merged(parts[i]) for i in np.flatnonzero(alone)}
+        symbol, of, done = codes[~alone[of]], of[~alone[of]], []
+        rank, piece = self._pairs(symbol, of, np.arange(len(of)))
+        while len(of):
+            first = np.flatnonzero(np.diff(of, prepend=-1))
+            best = np.minimum.reduceat((rank << 32) | np.arange(len(of)), first)
+            ended = (best >> 32) == NEVER
+            over = np.repeat(ended, np.diff(first, append=len(of)))
+            done.append((of[over], symbol[over]))
+            at = best[~ended] & 0xFFFFFFFF
+            symbol[at] = piece[at]
+            keep = ~over
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            symbol, of, rank, piece = symbol[keep], of[keep], rank[keep], piece[keep]
+            for near in (at, at - 1):
+                rank[near], piece[near] = self._pairs(symbol, of, near)
+        if done:
+            of, symbol = (np.concatenate(d) for d in zip(*done))
+            order = np.argsort(of, kind="stable")
+            ids, cuts = symbol[order].tolist(), np.searchsorted(of[order], np.arange(len(parts) + 1)).tolist()
+            found |= {p: tuple(ids[a:b]) for p, a, b in zip(parts, cuts, cuts[1:]) if a < b}
         return found
 
-    def encode(self, text: str) -> list[int]:
-        """The text's ids and the end id. Call ``check`` once for every few texts."""
-        text, ids, at = self.library.normalize(text), [], 0
-        while at < len(text):
-            cut = self.stretch_end(text, at + STRETCH)
-            end = cut.start() if cut else len(text)
-            ids.extend(chain.from_iterable(map(self._part, self.parts(text[at:end]))))
-            at = end
-        ids.append(self.library.eos_id())
+    def _pairs(self, symbol: np.ndarray, of: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, piece) of the symbols at these places, each merged with its right neighbour."""
+        right = np.minimum(at + 1, len(of) - 1)
+        key = symbol[at] * self.size + symbol[right]
+        row = np.minimum(np.searchsorted(self.pairs[0], key), len(self.pairs[0]) - 1)
+        fits = (self.pairs[0][row] == key) & (of[at] == of[right]) & (at >= 0) & (right > at)
+        return np.where(fits, self.pairs[1][row], NEVER), self.pairs[2][row]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Each text's ids and the end id."""
+        ids = [[] for _ in texts]
+        for group in self._cut(texts):
+            new = list(set(chain.from_iterable(parts for _, parts in group)) - self.known.keys())
+            found = self.merged_together(new)
+            self._check(found)
+            self.known |= found
+            for i, parts in group:
+                ids[i].extend(chain.from_iterable(map(self.known.__getitem__, parts)))
+            if len(self.known) > REMEMBERED_PARTS or sum(map(len, new)) > STRETCH:
+                self.known.clear()
+        for found in ids:
+            found.append(self.library.eos_id())
         return ids
 
-    def check(self) -> None:
-        """Compare all parts merged since the last call with the library's ids."""
-        for part, found in self._separated():
-            if self.library.encode(part) != found:
-                raise ValueError("the vocabulary has rules beyond merging: ids would differ from the library's")
-        self.new.clear()
-        if len(self.known) > REMEMBERED_PARTS:
-            self.known.clear()
-
-    def _separated(self) -> Iterator[tuple[str, list[int]]]:
-        """New parts as texts of some length, a line feed before each, with the ids due."""
+    def _cut(self, texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
+        """(text, parts) in groups of about a stretch; a longer text takes several groups."""
+        group, held = [], 0
+        for i, text in enumerate(map(self.library.normalize, texts)):
+            at = 0
+            while at < len(text):
+                cut = self.stretch_end(text, at + STRETCH)
+                end = cut.start() if cut else len(text)
+                group.append((i, self.parts(text[at:end])))
+                held += end - at
+                at = end
+                if held >= STRETCH:
+                    yield group
+                    group, held = [], 0
+        yield group
+
+    def _check(self, merged: dict[str, tuple[int, ...]]) -> None:
+        """Compare new parts with the library's ids: as texts with a line feed before each."""
         lead, feed = self.merged(SPACE) if self.library.normalize("a") != "a" else (), self.merged("\n")
-        found = iter(self.new.items())
+        found = iter(merged.items())
         while some := list(islice(found, 5000)):
-            yield ("".join("\n" + part.replace(SPACE, " ") for part, _ in some),
-                   [*lead, *chain.from_iterable(feed + ids for _, ids in some)])
+            text = "".join("\n" + part.replace(SPACE, " ") for part, _ in some)
+            if self.library.encode(text) != [*lead, *chain.from_iterable(feed + ids for _, ids in some)]:
+                raise ValueError("the vocabulary has rules beyond merging: ids would differ from the library's")
+
+
+def _sharing(pieces: Iterable[str]) -> list[set[str]]:
+    """Characters grouped so that those of one piece are together; spaces aside."""
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        own = set(piece) - {SPACE}
+        joined = own.union(*(groups.get(c, ()) for c in own))
+        if any(groups.get(c) != joined for c in own):
+            groups |= dict.fromkeys(joined, joined)
+    return list({id(g): g for g in groups.values()}.values())
 
 
 @lru_cache(maxsize=2)
@@ -165,8 +205,7 @@ def encode_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
         for batch in batches:
             for first in range(0, len(batch), SLICE_ROWS):
                 rows = batch.slice(first, SLICE_ROWS)
-                ids = [encoder.encode(text.as_py() or "") for text in rows.column(1)]
-                encoder.check()
+                ids = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32()))],
                                                  ["doc_id", "ids"])
 

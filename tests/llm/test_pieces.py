@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 from hearth.llm import pieces
@@ -27,30 +28,25 @@ def test_ids_and_texts_are_the_library_s(spark, corpus, nothing, texts):
     assert pieces.encode_pieces(nothing, VOCABULARY).isEmpty()
 
 
-def test_long_parts_merge_like_short_ones(monkeypatch):
+def test_agendas_side_by_side_merge_like_single_ones():
     encoder = pieces.PieceEncoder(VOCABULARY)
-    words = ["▁thesethree", "aaaaaaaaaaaa", "▁▁▁▁▁▁▁", "----====----", "ééañ"]
-    short = [encoder.merged(w) for w in words]
-    monkeypatch.setattr(pieces, "LISTED", 0)
-    assert [encoder.merged(w) for w in words] == short
+    words = ["▁thesethree", "aaaaaaaaaaaa", "▁▁▁▁▁▁▁", "----====----", "ééañ", "漢x", "a" * 100, "b"]
+    assert encoder.merged_together(words) == {w: encoder.merged(w) for w in words}
+    assert encoder.merged_together([]) == {}
 
 
 def test_texts_longer_than_a_stretch(monkeypatch):
     monkeypatch.setattr(pieces, "STRETCH", 7)
     encoder = pieces.PieceEncoder(VOCABULARY)
-    text = "some  words, and\n\nmore   of them; unbrokenrunsofletters stay whole "
-    assert encoder.encode(text) == encoder.library.encode(text, add_eos=True)
+    texts = ["some  words, and\n\nmore   of them; unbrokenrunsofletters stay whole ", "", "x"]
+    assert encoder.encode(texts) == [encoder.library.encode(t, add_eos=True) for t in texts]
 
 
 def test_ids_unlike_the_library_s_stop_the_job():
     encoder = pieces.PieceEncoder(VOCABULARY)
-    encoder.cost = {"th": 1.0}
-    encoder.encode("the other")
-    try:
-        encoder.check()
-    except ValueError:
-        return
-    raise AssertionError("a difference went unseen")
+    encoder.pairs = encoder.pairs[:, :1]
+    with pytest.raises(ValueError):
+        encoder.encode(["the other"])
 
 
 def test_decoding_keeps_other_columns(spark):
