@@ -5,10 +5,10 @@ that the vocabulary knows as one piece, best score first and leftmost on a tie;
 pair merges, its new neighbours join the agenda, and what is left in the end are the pieces.
 
 No merge joins characters that never share a piece, or reaches into a space from the left,
-so a text is cut there and every distinct part is merged once per worker; the agendas of
-many parts advance side by side. Parts that are new in an Arrow batch are encoded by the
-``sentencepiece`` library as well: a difference stops the job, so a vocabulary with rules
-that merging doesn't cover can't give wrong ids.
+so texts are cut there. The distinct parts of a stretch of texts are merged once, and their
+agendas advance side by side. They are encoded by the ``sentencepiece`` library as well: a
+difference stops the job, so a vocabulary with rules that merging doesn't cover can't give
+wrong ids. Equal parts are told by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, islice
+from itertools import chain
 from operator import add
 
 import numpy as np
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from hearth.llm.arrow_text import list_array, mix, powers
 from hearth.llm.tokens import vocabulary_path
 
 SPACE = "▁"  # how vocabularies write a space
-STRETCH = 1 << 20
-SLICE_ROWS = 500
+NEXT_WORD = re.compile(f"(?<!{SPACE}){SPACE}").search
+STRETCH = 1 << 21
+SLICE_ROWS = 2000
 LONG = 64
-REMEMBERED_PARTS = 1 << 20
+CHECKED = 200
 NEVER = 1 << 30
 
 
@@ -57,12 +59,12 @@ class PieceEncoder:
         for p, i in self.ids.items():
             if len(p) == 1:
                 self.character[ord(p)] = i
-        together = _sharing(self.rank)
-        spaced = SPACE if any(SPACE in p.lstrip(SPACE) for p in self.rank) else ""
-        classes = [f"[{re.escape(''.join(sorted(c)))}{spaced}]+" for c in together]
-        self.parts = re.compile("|".join([f"{SPACE}*{c}" for c in classes] + [f"{SPACE}+", "."]), re.DOTALL).findall
-        self.stretch_end = re.compile(r"(?!)" if spaced else f"(?<!{SPACE}){SPACE}").search
-        self.known: dict[str, tuple[int, ...]] = {}
+        # What each character can merge with: those of its own kind, and nothing for kind 0.
+        self.kind = np.zeros(0x110000, np.int16)
+        self.kind[ord(SPACE)] = -1
+        spaced = any(SPACE in p.lstrip(SPACE) for p in self.rank)
+        for k, group in enumerate(_sharing(self.rank, apart="" if spaced else SPACE), 1):
+            self.kind[[ord(c) for c in group]] = k
 
     def merged(self, part: str) -> tuple[int, ...]:
         """The ids of one part of any length and characters, by its agenda."""
@@ -94,15 +96,18 @@ class PieceEncoder:
             return (self.ids[symbol],)
         return tuple(self.library.piece_to_id(f"<0x{b:02X}>") for b in symbol.encode())
 
-    def merged_together(self, parts: list[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of many parts. In each step every part merges the best pair of its agenda;
-        long parts, and those with characters that are no pieces, go one by one."""
-        codes = self.character[np.frombuffer("".join(parts).encode("utf-32-le"), "<u4")]
-        of = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-        alone = np.bincount(of, minlength=len(parts)) > LONG
-        alone[of[codes < 0]] = True
-        found = {parts[i]: self.merged(parts[i]) for i in np.flatnonzero(alone)}
-        symbol, of, done = codes[~alone[of]], of[~alone[of]], []
+    def merged_together(self, codes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(part, id) of all ids, in order; ``codes`` are the characters of parts 0, 1 and so on.
+        In each step every part merges the best pair of its agenda; long parts, and those with
+        characters that are no pieces, go one by one."""
+        symbol, cuts = self.character[codes], np.searchsorted(of, np.arange(of[-1] + 2 if len(of) else 1))
+        alone = np.diff(cuts) > LONG
+        alone[of[symbol < 0]] = True
+        done = []
+        for i in np.flatnonzero(alone):
+            ids = self.merged(_text(codes[cuts[i]:cuts[i + 1]]))
+            done.append((np.full(len(ids), i), np.array(ids)))
+        symbol, of = symbol[~alone[of]], of[~alone[of]]
         rank, piece = self._pairs(symbol, of, np.arange(len(of)))
         while len(of):
             first = np.flatnonzero(np.diff(of, prepend=-1))
@@ -118,12 +123,9 @@ class PieceEncoder:
             symbol, of, rank, piece = symbol[keep], of[keep], rank[keep], piece[keep]
             for near in (at, at - 1):
                 rank[near], piece[near] = self._pairs(symbol, of, near)
-        if done:
-            of, symbol = (np.concatenate(d) for d in zip(*done))
-            order = np.argsort(of, kind="stable")
-            ids, cuts = symbol[order].tolist(), np.searchsorted(of[order], np.arange(len(parts) + 1)).tolist()
-            found |= {p: tuple(ids[a:b]) for p, a, b in zip(parts, cuts, cuts[1:]) if a < b}
-        return found
+        part, ids = (np.concatenate(d) for d in zip(*done)) if done else (of, symbol)
+        order = np.argsort(part, kind="stable")
+        return part[order], ids[order]
 
     def _pairs(self, symbol: np.ndarray, of: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(rank, piece) of the symbols at these places, each merged with its right neighbour."""
@@ -133,60 +135,93 @@ class PieceEncoder:
         fits = (self.pairs[0][row] == key) & (of[at] == of[right]) & (at >= 0) & (right > at)
         return np.where(fits, self.pairs[1][row], NEVER), self.pairs[2][row]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids and the end id."""
-        ids = [[] for _ in texts]
-        for group in self._cut(texts):
-            new = list(set(chain.from_iterable(parts for _, parts in group)) - self.known.keys())
-            found = self.merged_together(new)
-            self._check(found)
-            self.known |= found
-            for i, parts in group:
-                ids[i].extend(chain.from_iterable(map(self.known.__getitem__, parts)))
-            if len(self.known) > REMEMBERED_PARTS or sum(map(len, new)) > STRETCH:
-                self.known.clear()
-        for found in ids:
-            found.append(self.library.eos_id())
-        return ids
-
-    def _cut(self, texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
-        """(text, parts) in groups of about a stretch; a longer text takes several groups."""
-        group, held = [], 0
-        for i, text in enumerate(map(self.library.normalize, texts)):
+        found = [[] for _ in texts]
+        for rows, stretch in self._stretches(texts):
+            codes = np.frombuffer("".join(stretch).encode("utf-32-le"), "<u4")
+            cuts = np.cumsum([0, *map(len, stretch)])
+            ids, ends = self._encoded(codes, cuts)
+            for row, a, b in zip(rows, ends, ends[1:]):
+                found[row].append(ids[a:b])
+        end = np.array([self.library.eos_id()])
+        return [np.concatenate([*parts, end]) for parts in found]
+
+    def _stretches(self, texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+        """Texts in groups of about STRETCH characters, with their places; a longer text is cut
+        before a space and takes several groups."""
+        rows, stretch, held = [], [], 0
+        for row, text in enumerate(map(self.library.normalize, texts)):
             at = 0
             while at < len(text):
-                cut = self.stretch_end(text, at + STRETCH)
+                cut = self.kind[ord(SPACE)] < 0 and NEXT_WORD(text, at + STRETCH)
                 end = cut.start() if cut else len(text)
-                group.append((i, self.parts(text[at:end])))
-                held += end - at
-                at = end
+                rows.append(row)
+                stretch.append(text[at:end])
+                held, at = held + end - at, end
                 if held >= STRETCH:
-                    yield group
-                    group, held = [], 0
-        yield group
-
-    def _check(self, merged: dict[str, tuple[int, ...]]) -> None:
-        """Compare new parts with the library's ids: as texts with a line feed before each."""
-        lead, feed = self.merged(SPACE) if self.library.normalize("a") != "a" else (), self.merged("\n")
-        found = iter(merged.items())
-        while some := list(islice(found, 5000)):
-            text = "".join("\n" + part.replace(SPACE, " ") for part, _ in some)
-            if self.library.encode(text) != [*lead, *chain.from_iterable(feed + ids for _, ids in some)]:
+                    yield rows, stretch
+                    rows, stretch, held = [], [], 0
+        if rows:
+            yield rows, stretch
+
+    def _encoded(self, codes: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all characters, and where each text between ``cuts`` begins among them."""
+        kind = self.kind[codes]
+        begins = kind == 0
+        begins[1:] |= (kind[1:] != kind[:-1]) & ~((kind[:-1] < 0) & (kind[1:] > 0))
+        begins[cuts[:-1]] = True
+        start = np.flatnonzero(begins)
+        size = np.diff(start, append=len(codes))
+        up, down = powers(len(codes))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up)])
+        _, first, which = np.unique((sums[start + size] - sums[start]) * down[start],
+                                    return_index=True, return_inverse=True)
+        distinct = _spread(codes, start[first], size[first])
+        part, ids = self.merged_together(*distinct)
+        self._check(*distinct, part, ids)
+        begin = np.searchsorted(part, np.arange(len(first) + 1))
+        count = np.diff(begin)[which]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        return _spread(ids, begin[which], count)[0], ends[np.searchsorted(start, cuts)]
+
+    def _check(self, parts: np.ndarray, of: np.ndarray, part: np.ndarray, ids: np.ndarray) -> None:
+        """Compare ids with the library's for texts of CHECKED parts, a line feed before each."""
+        count, feed = of[-1] + 1, self.merged("\n")
+        start, begin = (np.searchsorted(x, np.arange(count + 1)) for x in (of, part))
+        lined = np.insert(parts, start[:-1], 10)
+        due = np.insert(ids, np.repeat(begin[:-1], len(feed)), np.tile(feed, count))
+        start, begin = start + np.arange(count + 1), begin + len(feed) * np.arange(count + 1)
+        lead = len(self.merged(SPACE)) if self.library.normalize("a") != "a" else 0
+        for a in range(0, count, CHECKED):
+            b = min(a + CHECKED, count)
+            found = self.library.encode(_text(lined[start[a]:start[b]]).replace(SPACE, " "))
+            if not np.array_equal(found[lead:], due[begin[a]:begin[b]]):
                 raise ValueError("the vocabulary has rules beyond merging: ids would differ from the library's")
 
 
-def _sharing(pieces: Iterable[str]) -> list[set[str]]:
-    """Characters grouped so that those of one piece are together; spaces aside."""
+def _text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le")
+
+
+def _spread(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``values`` that begin at ``start``, one after the other, and each one's number."""
+    of = np.repeat(np.arange(len(start)), size)
+    return values[np.arange(len(of)) + np.repeat(start - np.cumsum(size) + size, size)], of
+
+
+def _sharing(pieces: Iterable[str], apart: str) -> list[set[str]]:
+    """Characters grouped so that those of one piece are together, but for those kept ``apart``."""
     groups: dict[str, set[str]] = {}
     for piece in pieces:
-        own = set(piece) - {SPACE}
+        own = set(piece) - set(apart)
         joined = own.union(*(groups.get(c, ()) for c in own))
         if any(groups.get(c) != joined for c in own):
             groups |= dict.fromkeys(joined, joined)
     return list({id(g): g for g in groups.values()}.values())
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per worker process and vocabulary file."""
     return PieceEncoder(path)
@@ -206,8 +241,8 @@ def encode_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
             for first in range(0, len(batch), SLICE_ROWS):
                 rows = batch.slice(first, SLICE_ROWS)
                 ids = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.list_(pa.int32()))],
-                                                 ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), list_array([i.astype(np.int32) for i in ids], np.int32)], ["doc_id", "ids"])
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(encode, "doc_id long, ids array<int>"))
@@ -219,9 +254,9 @@ def decode_pieces(encoded: DataFrame, vocabulary: str, ids_col: str = "ids") ->
     kept = [c for c in encoded.columns if c != "decoded"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = piece_encoder(vocabulary).library
+        library = SentencePieceProcessor(model_file=vocabulary)
         for batch in batches:
-            texts = [library.decode(ids.as_py() or []) for ids in batch.column(ids_col)]
+            texts = [library.decode(ids.values.tolist() if ids.is_valid else []) for ids in batch.column(ids_col)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())],
                                              [*kept, "decoded"])
 

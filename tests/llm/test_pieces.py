@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -31,15 +32,16 @@ def test_ids_and_texts_are_the_library_s(spark, corpus, nothing, texts):
 def test_agendas_side_by_side_merge_like_single_ones():
     encoder = pieces.PieceEncoder(VOCABULARY)
     words = ["▁thesethree", "aaaaaaaaaaaa", "▁▁▁▁▁▁▁", "----====----", "ééañ", "漢x", "a" * 100, "b"]
-    assert encoder.merged_together(words) == {w: encoder.merged(w) for w in words}
-    assert encoder.merged_together([]) == {}
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    part, ids = encoder.merged_together(codes, np.repeat(np.arange(len(words)), [len(w) for w in words]))
+    assert [tuple(ids[part == k].tolist()) for k in range(len(words))] == [encoder.merged(w) for w in words]
 
 
 def test_texts_longer_than_a_stretch(monkeypatch):
     monkeypatch.setattr(pieces, "STRETCH", 7)
     encoder = pieces.PieceEncoder(VOCABULARY)
     texts = ["some  words, and\n\nmore   of them; unbrokenrunsofletters stay whole ", "", "x"]
-    assert encoder.encode(texts) == [encoder.library.encode(t, add_eos=True) for t in texts]
+    assert [i.tolist() for i in encoder.encode(texts)] == [encoder.library.encode(t, add_eos=True) for t in texts]
 
 
 def test_ids_unlike_the_library_s_stop_the_job():
