@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from hearth.llm.arrow_text import (BYTE_VALUES, CODE_POINT, SPACE, SYMBOLS, counts_in, lines, mix,
                                    powers, prefix_sums, shape, slices, word_hashes, word_starts)
 
-# The field is fitted on at most this many labelled documents; every document is decoded.
+# The field is fitted on at most this many labelled documents, none of them of more lines
+# than this; every document is decoded.
 MAX_LABELLED = 600
+MAX_FITTED_LINES = 2000
 CONTENT_SHARE = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -173,9 +175,10 @@ def judge_lines(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
                 text, starts, ends = lines(data, offsets)
                 rows = line_features(data, starts, ends).astype(np.float32)
                 cuts = np.searchsorted(text, np.arange(len(offsets)))
+                fitted = np.flatnonzero(np.diff(cuts) <= MAX_FITTED_LINES)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:end],
-                     pa.array([rows[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])],
+                    [batch.column(0)[first:end].take(pa.array(fitted)),
+                     pa.array([rows[cuts[i]:cuts[i + 1]].tobytes() for i in fitted], pa.binary())],
                     ["quality", "lines"])
 
     sample = (texts.join(known, "doc_id").select("quality", "text")

@@ -64,6 +64,9 @@ class _Text:
     def regions(self) -> tuple[np.ndarray, ...]:
         """(text, start, size, gram, content) of the regions whose windows share a gram; equal
         contents are equal bytes with the gram at the same place."""
+        if not len(self.starts):  # no text here is as long as a window
+            none = np.zeros(0, np.int64)
+            return none, none, none, none.view(np.uint64), none.view(np.uint64)
         first = np.flatnonzero(np.diff(self.gram_of, prepend=-1))
         last = np.append(first[1:], len(self.starts)) - 1
         start, end, at = self.starts[first], self.starts[last] + self.window, self.gram_of[first]

@@ -24,8 +24,8 @@ from tokenizers import Tokenizer
 
 # The split pattern of byte-level BPE vocabularies, as published with them.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A space between white space (or the end): cutting there could split a token.
-INSIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+# Texts with a space beside other white space are merged whole: without the words between
+# them, separate spaces would join.
 SPACE_RUN = re.compile(r"\s | \s")
 WORD_AFTER_SPACE = re.compile(r" [^\s\ufffd]+")
 
@@ -71,13 +71,10 @@ class Encoder:
                                  special_tokens={}).encode_ordinary
 
     def _whole_tokens(self) -> frozenset[str]:
-        """Words that the library encodes, after a space, as one token. None if a token holds
-        a run of spaces: without the words between them, separate spaces would join to it."""
-        texts = [self.library.decode([i], skip_special_tokens=False)
-                 for i in range(self.library.get_vocab_size())]
-        if any(SPACE_RUN.search(t) for t in texts):
-            return frozenset()
-        texts = sorted({t for t in texts if WORD_AFTER_SPACE.fullmatch(t)})
+        """Words that the library encodes, after a space, as one token."""
+        texts = {self.library.decode([i], skip_special_tokens=False)
+                 for i in range(self.library.get_vocab_size())}
+        texts = sorted(t for t in texts if WORD_AFTER_SPACE.fullmatch(t))
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return frozenset(t[1:] for t, e in zip(texts, found) if len(e.ids) == 1)
 
@@ -92,7 +89,7 @@ class Encoder:
     def count(self, text: str) -> int:
         """The number of tokens: parts that are whole tokens at once, the rest merged."""
         if not self.whole or (self.special and self.special.search(text)) \
-                or INSIDE_SPACE.search(text):
+                or SPACE_RUN.search(text):
             return len(self.ids(text))
         first, *parts = text.split(" ")
         rest = [p for p in parts if p not in self.whole]

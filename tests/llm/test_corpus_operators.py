@@ -72,6 +72,13 @@ def test_repeated_passages_match_all_windows(corpus, nothing, texts):
     assert repeated_passages.remove_repeated_passages(nothing).isEmpty()
 
 
+def test_repeated_passages_of_short_texts_only(spark):
+    for rows in ([(1, "short"), (2, "short")], [(1, ""), (2, "")], [(1, None)]):
+        found = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted((r.doc_id, bytes(r.kept).decode(), r.n_removed) for r in found.collect()) == \
+            [(i, t or "", 0) for i, t in rows]
+
+
 def test_token_counts_are_the_library_s(corpus, nothing, texts):
     library = Tokenizer.from_file(VOCABULARY)
     want = []
@@ -82,6 +89,13 @@ def test_token_counts_are_the_library_s(corpus, nothing, texts):
     assert tokens.token_counts(nothing, VOCABULARY).isEmpty()
 
 
+def test_whole_words_count_at_once_also_beside_unbroken_spaces():
+    encoder = tokens.Encoder(VOCABULARY)
+    assert {"the", "of", "and"} <= encoder.whole
+    for text in ("the of \xa0 and", "the\xa0of and the", " the", "the ", "the of\nand the", "a the  of ", "the , of"):
+        assert encoder.count(text) == len(encoder.library.encode(text, add_special_tokens=False).ids)
+
+
 def test_spaces_around_whole_words_stay_apart(tmp_path):
     merges = [("Ġ", "Ġ"), ("Ġ", "t"), ("Ġt", "h"), ("Ġth", "e"), ("Ġ", "o"), ("Ġo", "f")]
     vocab = {t: i for i, t in enumerate([*tokens.BYTE_OF, *map("".join, merges)])}
@@ -181,6 +195,19 @@ def test_line_quality_counts_and_verdicts(graded, corpus, nothing, texts):
     assert quality_rules.judge_lines(nothing, labels).isEmpty()
 
 
+def test_verdicts_do_not_depend_on_batches(spark, graded):
+    docs, frame, labels = graded
+    long = spark.createDataFrame([(0, "a line of text | 1\n" * 300_000)], "doc_id long, text string")
+    frame = frame.where("doc_id <> 0").union(long).coalesce(1)
+    found = []
+    for rows in (10_000, 1):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+        found.append((ordered(quality_classifier.score_quality(frame, labels).collect()),
+                      ordered(quality_rules.judge_lines(frame, labels).collect())))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert found[0] == found[1]
+
+
 def test_contained_items_match_set_containment(spark, corpus, nothing, texts):
     shared = texts[5][1].split()[-60:]
     items = [(1, " ".join(shared)), (2, " ".join(shared[:40]).upper()), (3, "two words"), (4, ""), (5, None),
