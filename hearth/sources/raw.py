@@ -33,7 +33,7 @@ from hearth import tables as TB
 from hearth.operators.lookups import stored_lookup
 from hearth.sources.archives import read_xlsx, read_zipped_delimited
 from hearth.sources.snapshots import stage_parquet
-from hearth.sources.text import SRC_FILE, SRC_ROW, read_delimited
+from hearth.sources.text import SRC_FILE, SRC_ROW, read_any_layout, read_delimited
 
 # Declared columns of each feed: (name, Spark SQL type), as the publishers name them.
 APPRAISAL_COLUMNS = [("TRACT", "bigint"), ("SERIESID", "string"), ("PURPOSE", "string"),
@@ -70,8 +70,6 @@ POSTAL_CODE_COLUMNS = (
 
 # A month column of the publisher's wide index: its last day, e.g. 2022-11-30.
 MONTH_HEADER = re.compile(r"^(\d{4})-(\d{2})-(\d{2})$")
-# Room for columns that later files of a feed add to the first one's.
-MORE_COLUMNS = 32
 
 
 def file_order(rows: DataFrame) -> DataFrame:
@@ -91,8 +89,7 @@ def file_order(rows: DataFrame) -> DataFrame:
 def _header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
     """The header fields of the first file matched by ``path`` (one line read).
 
-    Its width, with some room for columns added later, tells the text reader how
-    many fields a line may have, however many of them are declared.
+    Its width tells the text reader how many fields to expect, however many are declared.
     """
     first = spark.read.text(path).limit(1).collect()
     if not first:
@@ -122,25 +119,38 @@ def read_value_index(spark: SparkSession, path: str) -> DataFrame:
                      *[F.col(f"`{m}`").alias("m_" + m.replace("-", "_")) for m in months])
 
 
+def read_listing_releases(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
+    """(rows, layouts) of listing release files of any layout, each without its last line.
+
+    Every declared column is taken by its header name and missing where a file lacks it; the
+    last line may be anything, a bare sentence too. ``layouts`` names per ``source_file`` the
+    declared columns it lacks and the unknown ones it adds.
+    """
+    rows, layouts = read_any_layout(spark, paths, LISTING_COLUMNS, multiline=True, trailer=True)
+    name = F.element_at(F.split(F.col(SRC_FILE), "/"), -1).alias("source_file")
+    return (rows.select(name, F.col(SRC_ROW).alias("line_no"), *[n for n, _ in LISTING_COLUMNS]),
+            layouts.select(name, "missing", "unknown"))
+
+
 def read_raw_feed(spark: SparkSession, name: str, path: str) -> DataFrame:
     """One feed from its publisher files, with the columns its builders use."""
     if name == TB.APPRAISALS:
         return read_zipped_delimited(spark, path, APPRAISAL_COLUMNS).drop(SRC_FILE, SRC_ROW)
     if name == TB.TRACT_CROSSWALK:
         rows = read_delimited(spark, path, TRACT_CROSSWALK_COLUMNS, sep="|",
-                              width=len(_header(spark, path, "|")) + MORE_COLUMNS)
+                              width=len(_header(spark, path, "|")))
         return file_order(rows).select("line_no", *[n for n, _ in TRACT_CROSSWALK_COLUMNS])
     if name == TB.TRACT_ZIP:
         rows = read_xlsx(spark, path, TRACT_ZIP_COLUMNS)
         return file_order(rows).select("line_no", *[n for n, _ in TRACT_ZIP_COLUMNS])
     if name == TB.LISTINGS:
         rows = read_delimited(spark, path, LISTING_COLUMNS, multiline=True,
-                              width=len(_header(spark, path)) + MORE_COLUMNS)
+                              width=len(_header(spark, path)))
         return rows.select(F.element_at(F.split(F.col(SRC_FILE), "/"), -1).alias("source_file"),
                            F.col(SRC_ROW).alias("line_no"), *[n for n, _ in LISTING_COLUMNS])
     if name == TB.SALES:
         return read_delimited(spark, path, SALES_COLUMNS, sep="\t",
-                              width=len(_header(spark, path, "\t")) + MORE_COLUMNS).drop(SRC_FILE, SRC_ROW)
+                              width=len(_header(spark, path, "\t"))).drop(SRC_FILE, SRC_ROW)
     if name == TB.VALUE_INDEX:
         return read_value_index(spark, path)
     if name == TB.POSTAL_CODES:
