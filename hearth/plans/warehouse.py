@@ -21,7 +21,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,10 +35,11 @@ from hearth.operators.dedupe import drop_last_per_group, first_by_order
 from hearth.operators.joins import apply_crosswalk
 from hearth.operators.reshape import pivot_series, unpivot_months
 from hearth.session import scratch_dir
-from hearth.sources import fs
-from hearth.sources.quality import frame_check_rows, raise_on_failure, validate_table
+from hearth.sources.quality import (TableCheckError, frame_check_rows, parse_failure,
+                                    raise_on_failure, validate_table)
 from hearth.sources.raw import read_raw_inputs
-from hearth.sources.snapshots import materialize_if_absent, read_latest, write_snapshot
+from hearth.sources.snapshots import (SnapshotNotFound, committed_snapshots, fingerprint,
+                                       materialize_if_absent, read_latest, write_snapshot)
 
 STAGING_TABLE = "staging/zip_uad_table"
 HOUSE_PRICE_TABLE = "house_price_table"
@@ -207,14 +210,10 @@ def zipcode_frame(postal_codes: DataFrame, value_index: DataFrame,
 def stage_appraisals(spark: SparkSession, inputs: dict, root: str,
                      force: bool = False) -> DataFrame:
     """The committed zip_uad_table staging snapshot, built and stored when absent or
-    when its input files have changed since."""
-    files = [f for t in (TB.APPRAISALS, TB.TRACT_CROSSWALK, TB.TRACT_ZIP)
-             for f in inputs[t].inputFiles()]
-    return materialize_if_absent(
-        spark,
-        lambda: appraisal_zip_year_frame(inputs[TB.APPRAISALS], inputs[TB.TRACT_CROSSWALK],
-                                         inputs[TB.TRACT_ZIP]),
-        f"{root}/{STAGING_TABLE}", force=force, built_from=fs.fingerprint(spark, files))
+    when what its inputs hold has changed since."""
+    feeds = [inputs[t] for t in (TB.APPRAISALS, TB.TRACT_CROSSWALK, TB.TRACT_ZIP)]
+    return materialize_if_absent(spark, lambda: appraisal_zip_year_frame(*feeds),
+                                 f"{root}/{STAGING_TABLE}", force=force, built_from=fingerprint(*feeds))
 
 
 def publish(df: DataFrame, table_root: str) -> None:
@@ -239,6 +238,49 @@ def publish_zipcode_table(spark: SparkSession, inputs: dict, root: str) -> DataF
     return read_latest(spark, f"{root}/{ZIPCODE_TABLE}")
 
 
+class Refresh(NamedTuple):
+    """What one refresh of the fact table did: ``staging`` is 'built' or 'reused', and
+    ``failure`` says why the new table was turned down (none if it passed)."""
+
+    staging: str
+    passed: bool
+    failure: str | None
+
+
+def refresh_house_prices(spark: SparkSession, inputs: dict, root: str,
+                         force_staging: bool = False) -> Refresh:
+    """One scheduled refresh that leaves readers with the newest table that passed.
+
+    The appraisal staging table is brought up to date first and stays, whatever becomes of
+    the rest. A fact table that can't be built from its inputs or fails a check is reported
+    with the failing check and columns instead of published, and the next refresh starts
+    afresh. Failures of the cluster or its storage still raise.
+    """
+    staging_root = f"{root}/{STAGING_TABLE}"
+    before = committed_snapshots(spark, staging_root)
+    stage_appraisals(spark, inputs, root, force=force_staging)
+    staging = "reused" if committed_snapshots(spark, staging_root) == before else "built"
+    try:
+        fact = house_price_frame(read_latest(spark, staging_root), inputs[TB.SALES],
+                                 inputs[TB.LISTINGS], inputs[TB.VALUE_INDEX])
+        publish(fact, f"{root}/{HOUSE_PRICE_TABLE}")
+    except TableCheckError as failed:
+        return Refresh(staging, False, str(failed))
+    except PySparkException as failed:
+        if not (reason := parse_failure(failed)):
+            raise
+        return Refresh(staging, False, reason)
+    return Refresh(staging, True, None)
+
+
+def current_house_prices(spark: SparkSession, root: str) -> DataFrame | None:
+    """What readers of the fact table see; none before the first table has passed."""
+    try:
+        return read_latest(spark, f"{root}/{HOUSE_PRICE_TABLE}")
+    except SnapshotNotFound:
+        return None
+
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),

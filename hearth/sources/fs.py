@@ -6,8 +6,6 @@ is why they go through the JVM gateway rather than ``os``.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -34,13 +32,3 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     fs, p = _path(spark, path)
     fs.create(p, True).close()
-
-
-def fingerprint(spark: SparkSession, files: list[str]) -> str:
-    """A digest of the files' paths, sizes and modification times."""
-    digest = hashlib.sha256()
-    for path in sorted(files):
-        fs, p = _path(spark, path)
-        status = fs.getFileStatus(p)
-        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:32]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,6 +22,16 @@ class TableCheckError(ValueError):
     """A stored table failed a quality check."""
 
 
+# How Spark names text that a strict parse turned down.
+PARSE_FAILURE = re.compile(r"\[(USER_RAISED_EXCEPTION|CAST_INVALID_INPUT|CANNOT_PARSE_\w+)\][^\n]*")
+
+
+def parse_failure(error: Exception) -> str | None:
+    """The message about a value that doesn't parse, if that is why a job failed."""
+    found = PARSE_FAILURE.search(str(error))
+    return found[0] if found else None
+
+
 def check_rows(spark: SparkSession, table_root: str) -> list[tuple]:
     """The check results of a stored table as (check, column, passed, null_count).
 

@@ -10,6 +10,7 @@ write leaves a folder without the marker, which every reader ignores.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 from collections.abc import Callable
 from functools import reduce
@@ -94,9 +95,15 @@ def read_snapshot(spark: SparkSession, table_root: str, snapshot: str = "latest"
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed snapshot without the ``snapshot`` column."""
-    return read_snapshot(spark, table_root).drop("snapshot")
+def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame:
+    """The latest committed snapshot without the ``snapshot`` column. A divided table needs
+    its ``schema``, or the types of its dividing columns are guessed from folder names."""
+    if schema is None:
+        return read_snapshot(spark, table_root).drop("snapshot")
+    stamps = committed_snapshots(spark, table_root)
+    if not stamps:
+        raise SnapshotNotFound(f"no committed snapshot at {table_root}")
+    return spark.read.schema(schema).parquet(f"{table_root}/{PREFIX}{stamps[-1]}")
 
 
 def materialize_if_absent(spark: SparkSession, build: Callable[[], DataFrame],
@@ -106,7 +113,7 @@ def materialize_if_absent(spark: SparkSession, build: Callable[[], DataFrame],
 
     A folder without a committed snapshot counts as absent, and so does one built
     from other inputs when ``built_from`` names them (for example by
-    ``fs.fingerprint``); ``force`` always rebuilds (adding a newer snapshot, so
+    ``fingerprint``); ``force`` always rebuilds (adding a newer snapshot, so
     readers switch to it atomically).
     """
     stamps = committed_snapshots(spark, table_root)
@@ -120,6 +127,17 @@ def materialize_if_absent(spark: SparkSession, build: Callable[[], DataFrame],
     return read_latest(spark, table_root)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A digest of what the tables hold: equal for equal rows in any order, wherever and
+    whenever they were stored. One small aggregate over all tables."""
+    sums = [t.select(F.xxhash64(*sorted(t.columns)).cast("decimal(38,0)").alias("h")).agg(
+        F.lit(i).alias("i"), F.count(F.lit(1)).alias("n"), F.sum("h").alias("s"), F.bit_xor(F.xxhash64("h")).alias("x"))
+        for i, t in enumerate(tables)]
+    found = sorted(tuple(r) for r in reduce(DataFrame.union, sums).collect())
+    columns = [sorted(t.dtypes) for t in tables]
+    return hashlib.sha256(repr((found, columns)).encode()).hexdigest()[:32]
+
+
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` (shared storage) and read it back.
 

@@ -102,3 +102,40 @@ def test_lookups_are_broadcast_by_bytes(spark):
     plans = [stored_lookup(few_but_wide, limit)._jdf.queryExecution().logical().toString()
              for limit in (100, 10_000)]
     assert ["ResolvedHint" in p or "UnresolvedHint" in p for p in plans] == [False, True]
+
+
+def test_staging_is_reused_when_files_are_read_again(spark, tmp_path):
+    source = TB.load_all(spark, data_dir("sf0.001"))
+    feeds = (TB.APPRAISALS, TB.TRACT_CROSSWALK, TB.TRACT_ZIP)
+    for run in ("first", "again"):  # the same rows stored anew elsewhere, in another order
+        for t in feeds:
+            source[t].repartition(3 if run == "again" else 1).write.parquet(str(tmp_path / run / t))
+        warehouse.stage_appraisals(spark, {t: spark.read.parquet(str(tmp_path / run / t)) for t in feeds},
+                                   str(tmp_path / "w"))
+    assert len(committed_snapshots(spark, f"{tmp_path}/w/{warehouse.STAGING_TABLE}")) == 1
+
+
+def test_refreshes_leave_readers_the_newest_table_that_passed(spark, tmp_path):
+    source = dict(TB.load_all(spark, data_dir("sf0.001")))
+    root, appraisals, index = str(tmp_path), source[TB.APPRAISALS], source[TB.VALUE_INDEX]
+    months = [c for c in index.columns if c.startswith("m_")]
+    empty = index.withColumns({m: F.lit(None).cast("double") for m in months})
+    junk = source[TB.SALES].withColumn("region", F.lit("Zip Code: none"))
+
+    def refresh(force=False, **changed):
+        done = warehouse.refresh_house_prices(spark, source | changed, root, force)
+        table = warehouse.current_house_prices(spark, root)
+        return done, table and table.agg(F.sum("VALUE_count_uad")).first()[0]
+
+    assert warehouse.current_house_prices(spark, root) is None
+    done, first = refresh(**{TB.APPRAISALS: appraisals.withColumn("VALUE", F.col("VALUE") * 2)})
+    assert done == ("built", True, None)
+    done, second = refresh()
+    assert done == ("built", True, None) and first == pytest.approx(2 * second)
+    done, third = refresh()
+    assert done == ("reused", True, None) and third == second
+    done, after = refresh(**{TB.VALUE_INDEX: empty})
+    assert done[:2] == ("reused", False) and "zhvi_usd_dominated_zillow" in done.failure and after == second
+    done, after = refresh(**{TB.SALES: junk})
+    assert done[:2] == ("reused", False) and "none" in done.failure and after == second
+    assert refresh(force=True)[0] == ("built", True, None)
