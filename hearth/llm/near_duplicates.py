@@ -13,7 +13,8 @@ compares every member with a few hubs (its first document, its most typical and
 smallest set), which joins a large group of copies without its pairs. Members that
 the hubs left outside the posting's largest group are then compared with every member
 of another group, so no link that could join two groups is missed. That comparison runs
-in blocks, on wider sketches of a fixed size, and only returns likely links.
+in blocks, on the sets themselves, and a block returns one link for each two groups it
+joins: the links grow in line with the posting, not with its pairs.
 """
 
 from __future__ import annotations
@@ -34,15 +35,14 @@ COORDINATES = 48
 # deviation of 3; fewer than 22 happen about once in 100,000 such pairs.
 MATCHES = 22
 PAIRED = 48
-# Sets of long postings are compared on wider sketches of one byte a coordinate. At similarity
-# 0.75 they agree in 769 of 1024 coordinates on average, with a standard deviation of 14; fewer
-# than 704 happen about three times in a million such pairs.
-WIDE_COORDINATES = 1024
-WIDE_MATCHES = 704
+# In long postings sets of up to this many shingles are compared in full. Of longer ones a
+# share is compared, between half and all of this number; a pair at similarity 0.75 falls short
+# of the limit by five standard deviations about three times in ten million.
+COMPARED = 4096
+DEVIATIONS = 5
 BLOCK_ROWS = 1024
 
 PERMUTATIONS = _constants(COORDINATES)
-WIDE_PERMUTATIONS = _constants(WIDE_COORDINATES)
 
 
 def _signatures(sets: list[np.ndarray]) -> list[np.ndarray]:
@@ -119,40 +119,55 @@ def _first_meetings(postings: DataFrame) -> DataFrame:
     return pairs.union(hubs)
 
 
-def _wide_sketch(shingles: np.ndarray) -> bytes:
-    """The low byte of each wide coordinate's mixed minimum, a few hundred shingles at a time."""
-    low = np.full(WIDE_COORDINATES, 2**64 - 1, np.uint64)
-    for k in range(0, len(shingles), 256):
-        np.minimum(low, (shingles[k:k + 256, None] * WIDE_PERMUTATIONS).min(axis=0), out=low)
-    return mix(low).astype("u1").tobytes()
-
-
-def _wide_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each set as 32-bit hashes. ``level`` says how often it was halved: what stays are the
+    hashes with so many zero bits at the end, the same ones in every set."""
     for batch in batches:
         for first, end, data, offsets in slices(batch.column(1)):
-            wide = [_wide_sketch(s) for s in shingle_sets(data, offsets)]
+            level, kept = [], []
+            for s in shingle_sets(data, offsets):
+                level.append(max(0, (len(s) - 1) // COMPARED).bit_length())
+                short = (s >> np.uint64(32)).astype("<u4")
+                kept.append(short[short & ((1 << level[-1]) - 1) == 0].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[first:end], pa.array(wide, pa.binary())], ["id", "wide"])
-
-
-def _likely_links(block: pa.Table) -> pa.Table:
-    """Pairs (a, b) of one block: sets outside the largest component against members of
-    other components, where the wide sketches agree often enough."""
-    outside = block.column("outside").to_numpy()
-    ids, component = block.column("id").to_numpy(), block.column("component").to_numpy()
-    wide = np.frombuffer(b"".join(block.column("wide").to_pylist()), "u1").reshape(len(ids), -1)
-    members, found = np.flatnonzero(~outside), [np.zeros((0, 2), np.int64)]
+                [batch.column(0)[first:end], pa.array(level, pa.int32()), pa.array(kept, pa.binary())],
+                ["id", "level", "part"])
+
+
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links (a, b) that join the components of one block, between sets outside the largest
+    component and members of others. Of sets compared in full, one link joins two components;
+    of longer ones all likely links are returned."""
+    ids, outside, level = (block.column(c).to_numpy() for c in ("id", "outside", "level"))
+    group = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
+    parts = [np.frombuffer(p, "<u4") for p in block.column("part").to_pylist()]
+    cuts = np.cumsum([0] + [len(p) for p in parts])
+    values, flat = np.unique(np.concatenate(parts), return_inverse=True)
+    # Sizes at a set's own level and at the next one, for comparison with a longer set.
+    count = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[cuts])
+    size = np.diff(cuts), count((values[flat] >> np.repeat(level, np.diff(cuts)).astype("u4")) & 1 == 0)
+    held, found = np.zeros(len(values), bool), [np.zeros((0, 2), np.int64)]
     for row in np.flatnonzero(outside):
-        agree = np.count_nonzero(wide[members] == wide[row], axis=1)
-        hit = members[(agree >= WIDE_MATCHES) & (component[members] != component[row])]
+        own = flat[cuts[row]:cuts[row + 1]]
+        held[own] = True
+        shared = count(held[flat])
+        held[own] = False
+        top = np.maximum(level, level[row])
+        union = np.where(level == top, *size) + np.where(level[row] == top, size[0][row], size[1][row]) - shared
+        slack = np.where(top > 0, DEVIATIONS * np.sqrt(0.1875 * union), 0)
+        near = ~outside & (abs(level - level[row]) < 2) & (group != group[row]) & (shared + slack >= 0.75 * union)
+        sure = np.flatnonzero(near & (top == 0))
+        joined, first = np.unique(group[sure], return_index=True)
+        hit = np.concatenate([sure[first], np.flatnonzero(near & (top > 0))])
         found.append(np.column_stack([np.full(len(hit), ids[row]), ids[hit]]))
+        group[np.isin(group, joined)] = group[row]
     pairs = np.sort(np.concatenate(found), axis=1)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def _links_across(crowded: DataFrame, of_set: DataFrame, texts: DataFrame) -> DataFrame:
-    """Likely links (a, b) within long postings between sets that are still in different
-    components: one of the two lies outside the posting's largest component."""
+    """Links (a, b) within long postings that join sets still in different components: one of
+    the two lies outside the posting's largest component."""
     placed = (crowded.join(of_set.withColumnRenamed("node", "id"), "id", "left")
               .select("post", "id", "members", F.coalesce("component", "id").alias("component")))
     largest = (placed.groupBy("post", "component").agg(F.count(F.lit(1)).alias("held"))
@@ -161,8 +176,8 @@ def _links_across(crowded: DataFrame, of_set: DataFrame, texts: DataFrame) -> Da
                .where("others > 0"))
     placed = checkpointed(placed.join(largest, "post"))
     ids = small_enough(checkpointed(placed.select(F.col("id").alias("doc_id")).distinct()), row_bytes=16)
-    wide = checkpointed(texts.join(ids, "doc_id", "left_semi")
-                        .mapInArrow(_wide_sketches, "id long, wide binary").dropDuplicates(["id"]))
+    parts = checkpointed(texts.join(ids, "doc_id", "left_semi")
+                         .mapInArrow(_compared_parts, "id long, level int, part binary").dropDuplicates(["id"]))
 
     def blocks(rows: str):
         return F.ceil(F.col(rows) / BLOCK_ROWS).cast("int")
@@ -177,8 +192,8 @@ def _links_across(crowded: DataFrame, of_set: DataFrame, texts: DataFrame) -> Da
 
     sides = dealt(placed.where("component <> largest"), "others", "members", True).union(
         dealt(placed, "members", "others", False))
-    return (sides.join(wide, "id").groupBy("post", "row_block", "column_block")
-            .applyInArrow(_likely_links, "a long, b long").distinct())
+    return (sides.join(parts, "id").groupBy("post", "row_block", "column_block")
+            .applyInArrow(_joining_links, "a long, b long").distinct())
 
 
 def _agreeing(met: DataFrame, shared: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -52,6 +53,31 @@ def test_large_group_keeps_links_that_pass_by_its_hubs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found.collect() if r.component_id} == {104: 104}
 
 
+def crowd(count):
+    """The block of a posting whose sets are all near copies of one, none of them linked yet."""
+    base = [f"w{k}" for k in range(300)]
+    texts = [" ".join([*base[:3 * i % 290], f"own{i}", *base[3 * i % 290 + 1:]]) for i in range(count)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(count), pa.int64()), pa.array(texts)], ["id", "text"])
+    rows = pa.Table.from_batches(near_duplicates._compared_parts([batch]))
+    rows = rows.append_column("component", rows["id"])
+    return pa.concat_tables([rows.append_column("outside", pa.array([side] * count)) for side in (True, False)])
+
+
+@pytest.mark.parametrize("compared", [4096, 128])
+def test_links_of_a_crowd_grow_in_line_with_it(monkeypatch, compared):
+    monkeypatch.setattr(near_duplicates, "COMPARED", compared)
+    found = {n: near_duplicates._joining_links(crowd(n)) for n in (100, 200)}
+    if compared == 4096:  # sets compared in full: just enough links to join all
+        assert [t.num_rows for t in found.values()] == [99, 199]
+    # Every set is reached from the first one.
+    for n, links in found.items():
+        group = list(range(n))
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            old, new = group[b], group[a]
+            group = [new if g == old else g for g in group]
+        assert len(set(group)) == 1
+
+
 def test_repeated_passages_match_all_windows(corpus, nothing, texts):
     raw = [(i, (t or "").encode()) for i, t in texts if len(t or "") < 50_000]
     seen = Counter(b[k:k + 200] for _, b in raw for k in range(len(b) - 199))
