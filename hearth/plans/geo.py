@@ -1,6 +1,6 @@
 """Neighbourhoods of zips: nearest zips, density within a radius, and zips whose
-home value growth moved alike. All use the exact grid search of
-``hearth.operators.neighbors`` (adjacent-cell equi-joins, no all-pairs step)."""
+home value growth moved alike. All use the exact searches of
+``hearth.operators.neighbors`` (equi-joins on cells or groups, no all-pairs step)."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hearth import tables as TB
 from hearth.functions.columns import EARTH_RADIUS_KM, haversine_km, unit_sphere_xyz
-from hearth.operators.neighbors import exact_knn, radius_pairs
+from hearth.operators.neighbors import exact_knn, pivot_knn, radius_pairs
 from hearth.plans.warehouse import zipcode_frame
 from hearth.plans.zhvi import yoy_change_frame
 from hearth.session import scratch_dir
@@ -116,8 +116,7 @@ def trajectory_vectors(value_index: DataFrame, years=TRAJECTORY_YEARS) -> DataFr
             .select("zip", *[(x / F.col("_norm")).alias(f"u{i}") for i, x in enumerate(c)]))
 
 
-def zip_trajectory_similarity_frame(vectors: DataFrame, k: int = 3, start_side: float = 0.25,
-                                    work_dir: str | None = None) -> DataFrame:
+def zip_trajectory_similarity_frame(vectors: DataFrame, work_dir: str, k: int = 3) -> DataFrame:
     dims = [c for c in vectors.columns if c.startswith("u")]
 
     def corr(q, p):
@@ -126,8 +125,7 @@ def zip_trajectory_similarity_frame(vectors: DataFrame, k: int = 3, start_side:
     def dist(q, p):
         return F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * corr(q, p)))
 
-    near = exact_knn(vectors, "zip", dims[:3], dist, k, start_side, 2.0,
-                     rank_by=lambda q, p: -corr(q, p), work_dir=work_dir)
+    near = pivot_knn(vectors, "zip", dims, dist, k, lambda q, p: -corr(q, p), work_dir)
     return near.select(F.col("q_zip").alias("zip"), "rank", F.col("p_zip").alias("other_zip"),
                        (-F.col("_score")).alias("correlation"))
 
@@ -136,4 +134,4 @@ def zip_trajectory_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three zips whose 2014-2022 yearly growth correlates most with each zip's."""
     return zip_trajectory_similarity_frame(
         trajectory_vectors(TB.load(spark, data_dir, TB.VALUE_INDEX)),
-        work_dir=scratch_dir(spark, "trajectory-similarity"))
+        scratch_dir(spark, "trajectory-similarity"))

@@ -48,11 +48,15 @@ def _sales(spark, data_dir):
 # ---------------------------------------------------------------- sales tracker
 
 def sales_rollup_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes sold per (state, year), per state and overall, in one ROLLUP aggregate."""
-    s = _sales(spark, data_dir).select(
-        "state_code", F.year(F.to_date("period_end")).cast("bigint").alias("year"), "homes_sold")
+    """Homes sold per (state, year), per state and overall.
+
+    The rows are added up by state and year first; the ROLLUP, which triples its input,
+    then reads only those sums."""
+    s = _sales(spark, data_dir).groupBy(
+        "state_code", F.year(F.to_date("period_end")).cast("bigint").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"), sum_or_zero("homes_sold").alias("homes_sold"))
     r = s.rollup("state_code", "year").agg(
-        F.count(F.lit(1)).alias("rows"), sum_or_zero("homes_sold").alias("homes_sold"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), sum_or_zero("homes_sold").alias("homes_sold"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "state_year").when(F.col("_gid") == 1, "state")
              .otherwise("all"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hearth import tables as TB
 from hearth.plans.warehouse import house_price_table_frame
 from hearth.plans.zhvi import yearly_frame
+from hearth.session import scratch_dir
+from hearth.sources.snapshots import stage_parquet
 
 FORECAST_YEAR = 2022
 
@@ -57,6 +59,7 @@ def zhvi_forecast_2022(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sale price regression
 
+SALE_PRICE = "median_sale_price_redfin"
 SALE_PRICE_FEATURES = ("zhvi_usd_dominated_zillow", "VALUE_mean_uad", "VALUE_median_uad",
                        "median_list_price_realtor", "avg_list_price_realtor",
                        "median_list_price_per_square_foot_realtor", "median_square_feet_realtor")
@@ -74,13 +77,12 @@ def sale_price_frame(fact: DataFrame, test_share: float = TEST_SHARE, seed: int
     from pyspark.ml.feature import Imputer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    label = "median_sale_price_redfin"
-    rows = fact.where(F.col(label) > 0)
+    rows = fact.where(F.col(SALE_PRICE) > 0)
     logs = {f"l_{c}": F.when(F.col(c) > 0, F.ln(c)) for c in SALE_PRICE_FEATURES}
     flags = {f"m_{c}": F.col(c).isNull().cast("double") for c in SALE_PRICE_FEATURES}
     bucket = F.abs(F.xxhash64("zip", F.lit(seed))) % 1000
-    data = rows.select("zip", "year", F.col(label).alias("actual"),
-                       F.ln(label).alias("label"),
+    data = rows.select("zip", "year", F.col(SALE_PRICE).alias("actual"),
+                       F.ln(SALE_PRICE).alias("label"),
                        F.when(bucket < int(test_share * 1000), "test").otherwise("train")
                        .alias("split"),
                        *[e.alias(n) for n, e in logs.items()],
@@ -98,8 +100,12 @@ def sale_price_frame(fact: DataFrame, test_share: float = TEST_SHARE, seed: int
 
 
 def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted median sale price per zip-year, with its train/test split."""
-    return sale_price_frame(house_price_table_frame(spark, data_dir))
+    """Predicted median sale price per zip-year, with its train/test split.
+
+    The fact table is stored once: fitting reads it several times."""
+    fact = house_price_table_frame(spark, data_dir).select(
+        "zip", "year", SALE_PRICE, *SALE_PRICE_FEATURES)
+    return sale_price_frame(stage_parquet(fact, scratch_dir(spark, "sale-price-rows")))
 
 
 # ---------------------------------------------------------------- market segments

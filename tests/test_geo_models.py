@@ -6,8 +6,11 @@ import math
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir, duck_rows
 from hearth import tables as TB
+from hearth.operators.neighbors import pivot_knn
 from hearth.plans import geo, models, zhvi
 
 BRUTE_NEAREST_SQL = """
@@ -63,6 +66,31 @@ def test_trajectory_similarity_matches_brute_force(spark):
                                                                  abs_tol=1e-9)
 
 
+def test_vector_neighbours_match_brute_force_and_store_only_the_best(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 6)) * 10
+    x = np.concatenate([c + rng.normal(size=(40, 6)) for c in centres] + [np.ones((5, 6))])  # 5 equal rows
+    names = [f"v{i}" for i in range(6)]
+    points = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)],
+                                   ["id", *names])
+
+    def distance(q, p):
+        return F.sqrt(sum((q(c) - p(c)) * (q(c) - p(c)) for c in names))
+
+    def search(frame, folder):
+        return {(r["q_id"], r["rank"]): r["p_id"] for r in pivot_knn(
+            frame, "id", names, distance, 3, distance, str(tmp_path / folder)).collect()}
+
+    apart = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    np.fill_diagonal(apart, np.inf)
+    order = np.argsort(apart, axis=1, kind="stable")[:, :3]
+    assert search(points, "all") == {(i, k + 1): int(order[i, k]) for i in range(len(x)) for k in range(3)}
+    assert spark.read.parquet(str(tmp_path / "all" / "near")).count() <= 3 * len(x)
+    # Fewer points than neighbours asked for, and none at all.
+    assert set(search(points.where("id < 3"), "few")) == {(i, k) for i in range(3) for k in (1, 2)}
+    assert search(points.where("id < 0"), "none") == {}
+
+
 def test_forecast_meets_acceptance(spark):
     for scale in ("sf0.01", "sf0.1"):
         folder = data_dir(scale)
