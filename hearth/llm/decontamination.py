@@ -1,15 +1,19 @@
 """Benchmark items inside long documents: MinHash containment search, then exact shingles.
 
 An item is short and a document long, so their similarity says little; what counts is the
-share of the item found in the document. Each item is sketched by its smallest shingle
-hashes. Items are partitioned by size, and every partition has one limit: the largest hash
-in its sketches. A document posts only its shingle hashes within a limit, which for a text
-of any length is the part of its own MinHash sketch that such items can meet. Documents
-that hit enough of an item's sketch are confirmed on all shingles of the item.
+share of the item found in the document. Of n shingles an item may miss m and still reach that
+share, so among its m + 4 smallest shingle hashes at least four are in every such document.
+These form its sketch. Items are partitioned by size, and each partition says which hashes it
+can use: none above its own limit, the largest hash in its sketches, and none outside a bitmap of
+them. A document posts only the shingles that some partition can use. Documents that hit enough
+of an item's sketch are confirmed on all shingles of the item.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +21,12 @@ from hearth.llm.storage import checkpointed, small_enough
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
-# An item of which three quarters are in a document misses 13 or more of 16 sketched
-# shingles about once in 250,000 cases.
+# Longer sketches are cut. An item of which three quarters are in a document then misses 13 or
+# more of 16 sketched shingles about once in 250,000 cases.
 SKETCH = 16
 HITS = 4
+# 64-bit words of a partition's bitmap. With more sketched hashes than that it lets more pass.
+MAX_WORDS = 1 << 14
 
 
 def shingles(text: Column) -> Column:
@@ -35,6 +41,44 @@ def shingles(text: Column) -> Column:
         lambda _, i: F.xxhash64(*[F.get(s["w"], i + k) for k in range(SHINGLE_WORDS)]))))
 
 
+def item_sketches(items: DataFrame, share: float) -> DataFrame:
+    """(item_id, all, n, partition, hits, sketch): an item's sorted shingle hashes, the smallest of
+    them as its sketch, and how many of the sketch a document with ``share`` of the item holds."""
+    needed = F.ceil(F.col("n") * share - 1e-9).cast("int")
+    return (items.where("item_id is not null and text is not null")
+            .select("item_id", F.explode(shingles(F.col("text"))).alias("shingle"))
+            .groupBy("item_id").agg(F.sort_array(F.collect_set("shingle")).alias("all"))
+            .withColumn("n", F.size("all"))
+            .withColumn("partition", F.floor(F.log2("n")).cast("int"))
+            .withColumn("hits", F.greatest(F.lit(1), F.least(F.lit(HITS), needed)))
+            .withColumn("sketch", F.slice("all", 1, F.least(
+                F.lit(SKETCH), F.col("n"), F.col("n") - needed + F.col("hits")))))
+
+
+def usable(sketches: DataFrame):
+    """A test of a shingle hash: whether some size partition of ``sketches`` (partition, shingle) can
+    use it. The bitmaps are all that reaches the driver, whatever the number of items."""
+    limits = sketches.groupBy("partition").agg(
+        F.max("shingle").alias("limit"), F.count(F.lit(1)).alias("n")).collect()
+    words = min(MAX_WORDS, 1 << max((r["n"] for r in limits), default=1).bit_length())
+
+    def word(h: Column) -> Column:
+        return F.shiftright(h, 6).bitwiseAND(F.lit(words - 1)).cast("int")
+
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("shingle").bitwiseAND(F.lit(63)).cast("int"))
+    bitmaps = {r["partition"]: [0] * words for r in limits}
+    for r in sketches.groupBy("partition", word(F.col("shingle")).alias("word")).agg(
+            F.bit_or(bit).alias("bits")).collect():
+        bitmaps[r["partition"]][r["word"]] = r["bits"]
+
+    def test(h: Column) -> Column:
+        return reduce(or_, [(h <= F.lit(r["limit"])) & (F.bit_get(
+            F.get(F.split(F.lit(",".join(map(str, bitmaps[r["partition"]]))), ",").cast("array<bigint>"), word(h)),
+            h.bitwiseAND(F.lit(63)).cast("int")) == 1) for r in limits], F.lit(False))
+
+    return test
+
+
 def contained_items(docs: DataFrame, items: DataFrame, share: float = CONTAINED,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, item_id, item_shingles, found, containment) of every item of which at least
@@ -45,24 +89,16 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = CONTAINED,
     result for each document and item, rows without an id are left out, and rows that share
     an id count as one text. Other columns are ignored.
     """
-    item_sets = checkpointed(
-        items.where("item_id is not null and text is not null")
-        .select("item_id", F.explode(shingles(F.col("text"))).alias("shingle"))
-        .groupBy("item_id").agg(F.sort_array(F.collect_set("shingle")).alias("all"))
-        .select("item_id", "all", F.size("all").alias("n"), F.slice("all", 1, SKETCH).alias("sketch"),
-                F.floor(F.log2(F.size("all"))).alias("partition")))
-    limits = item_sets.groupBy("partition").agg(F.max(F.element_at("sketch", -1)).alias("limit"))
-    widest = limits.agg(F.max("limit")).first()[0]
+    item_sets = checkpointed(item_sketches(items, share))
+    sketches = checkpointed(item_sets.select("item_id", "partition", "hits", F.explode("sketch").alias("shingle")))
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     posted = texts.select("doc_id", F.explode(F.array_distinct(F.filter(
-        shingles(F.col("text")), lambda h: h <= F.lit(widest)))).alias("shingle"))
-    sketches = item_sets.select("item_id", F.size("sketch").alias("m"),
-                                F.explode("sketch").alias("shingle"))
+        shingles(F.col("text")), usable(sketches)))).alias("shingle"))
     candidates = checkpointed(
-        posted.join(small_enough(checkpointed(sketches), row_bytes=40), "shingle")
-        .groupBy("doc_id", "item_id", "m").agg(F.countDistinct("shingle").alias("hits"))
-        .where(F.col("hits") >= F.least(F.lit(HITS), F.ceil(F.col("m") * share)))
+        posted.join(small_enough(sketches, row_bytes=40), "shingle")
+        .groupBy("doc_id", "item_id", "hits").agg(F.countDistinct("shingle").alias("met"))
+        .where("met >= hits")
         .groupBy("doc_id").agg(F.collect_set("item_id").alias("items")))
     wanted = small_enough(candidates, row_bytes=64 + 8 * F.size("items"))
     own = texts.join(wanted, "doc_id").select(

@@ -253,6 +253,22 @@ def test_contained_items_match_set_containment(spark, corpus, nothing, texts):
     assert decontamination.contained_items(corpus, frame.limit(0)).isEmpty()
 
 
+def test_documents_post_only_what_a_size_partition_can_use(spark):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{k}" for k in rng.integers(0, 5000, 400)) for _ in range(200)]
+    # Items of 12 to 300 words, each with at most a quarter of its shingles changed.
+    items = [(i, " ".join([*t.split()[50:50 + n], "changed"])) for i, (t, n) in enumerate(zip(texts, [12, 30, 90, 300] * 10))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame = spark.createDataFrame(items, "item_id long, text string")
+    sketches = decontamination.item_sketches(frame, 0.75).selectExpr("partition", "explode(sketch) shingle")
+    assert sketches.select("partition").distinct().count() == 4
+    every = docs.select(decontamination.F.explode(decontamination.shingles(docs.text)).alias("h"))
+    used = every.where(decontamination.usable(sketches)(every.h)).count()
+    assert used < 0.1 * every.count()
+    found = decontamination.contained_items(docs, frame).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 # Made-up addresses and numbers.
 PERSONAL = ["mail a.b@c.example.org, or x@y and a@b.c_d@e.f", "+1 (017) 555-7713 +12 34", "1.2.3.4.5.6.7.8 0256.1.1.1",
             "card 4539 1488 0343 6467 or 4539-1488-0343-6468", "漢字 me@example.com 漢字", "1" * 5000, "a" * 5000 + "@b.c",
