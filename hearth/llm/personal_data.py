@@ -1,13 +1,14 @@
 """Personal data in texts: generous candidates, judged by format and context.
 
 Strict patterns with their own checks (e-mail, IP address, payment card, phone number)
-always count. Beside them two loose generators propose every long number and every long
-mixed string. Boosted trees score these candidates by what they look like and what stands
-next to them; they learn from the candidates of the whole corpus, grouped by features, with
-the strict checks, numbers called by their kind ("phone: ...") and explicit assignments
-("token = ...") as labels. A candidate counts if its score reaches the lowest level at which
-enough of the labelled corpus agrees. A number called by its kind always counts, however many
-other numbers the corpus has.
+always count, and so do numbers called by their kind ("phone: ...") and explicit assignments
+("token = ..."). Beside them two loose generators propose every long number and every long mixed
+string. Two sets of boosted trees judge these candidates, and each learns from what the other
+cannot see: one knows only a candidate's format and learns which formats are called personal by
+the words before them; the other knows only the words and signs before it and learns where
+candidates of a personal format stand. They learn from the candidates of the whole corpus,
+grouped by features. A candidate counts if either score reaches the lowest level at which
+enough of the corpus agrees.
 """
 
 from __future__ import annotations
@@ -71,12 +72,19 @@ LINK = r"s?(?:[^\p{L}\p{N}]{0,3}(?:number|no|nr|is))*[^\p{L}\p{N}]{0,4}"
 IBAN_LETTERS = r"(?:[A-Z]{2}(?:[0-9]{2}\x20?[A-Z]{4}\x20?)?)?"
 
 
+def _word_before(c: Column, word: str) -> Column:
+    return c["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{word}){LINK}{IBAN_LETTERS if word == 'iban' else ''}$")
+
+
 def called(c: Column) -> Column:
     """The word right before a number says what it is, and the number's length fits."""
-    size = F.length(digits(c["value"]))
-    return reduce(or_, [size.between(*fit) & c["before"].rlike(
-        rf"(?i)(?<!\p{{L}})(?:{word}){LINK}{IBAN_LETTERS if word == 'iban' else ''}$")
-        for word, fit in CALLED.items()])
+    return reduce(or_, [F.length(digits(c["value"])).between(*fit) & _word_before(c, word)
+                        for word, fit in CALLED.items()])
+
+
+def assigned(c: Column) -> Column:
+    """A secret's name and an equals sign or colon stand right before a string."""
+    return c["before"].rlike("(?i)(?:token|secret|key|passw)[a-z_]*[\"'`]?\\s*[=:]\\s*[\"'`]?$")
 
 
 STRICT = {"email": (EMAIL, lambda v: F.lit(True), "@"), "ip": (IP, valid_ip, "."),
@@ -86,21 +94,49 @@ LOOSE = {"number": NUMBER, "secret": SECRET}
 POSSIBLE = {"number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){7}", "secret": "[A-Za-z0-9_]{16}"}
 KINDS = [*STRICT, *LOOSE]
 
-FEATURES = {
-    "long": lambda c: F.length(c["value"]) >= 32,
-    "card_length": lambda c: F.length(digits(c["value"])).between(13, 19),
-    "phone_length": lambda c: F.length(digits(c["value"])).between(9, 12),
-    "check_digit": lambda c: luhn(F.substring(digits(c["value"]), 1, 40)),
-    "digits_only": lambda c: c["value"].rlike("^[0-9]+$"),
-    "digits_many": lambda c: F.length(digits(c["value"])) * 4 >= F.length(c["value"]),
-    "hexadecimal": lambda c: c["value"].rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
-    "dots": lambda c: c["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"),
-    "plus_before": lambda c: c["before"].rlike(r"\+[0-9\x20]{0,4}$"),
-    "quoted": lambda c: c["before"].rlike("[\"'`]$"),
-    "assigned": lambda c: c["before"].rlike("[=:]\\s*[\"'`]?$"),
-    "named": lambda c: c["before"].rlike("(?i)(?:token|secret|key|passw|phone|tel|card|iban|ssn)"),
-    "called": called,
+PAIRS = r"^[0-9]{2}(?:[\x20.-][0-9]{2}){3,}$"
+THREES = r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"
+HEXADECIMAL = "^(?:[0-9a-f]+|[0-9A-F]+)$"
+
+
+def _digits_between(low: int, high: int):
+    return lambda c: F.length(digits(c["value"])).between(low, high)
+
+
+def _value(pattern: str):
+    return lambda c: c["value"].rlike(pattern)
+
+
+def _before(pattern: str):
+    return lambda c: c["before"].rlike(pattern)
+
+
+# What each set of trees knows of a candidate: its own characters, or those ahead of it.
+FORMAT = {
+    "number": [_digits_between(13, 19), _digits_between(9, 12), lambda c: luhn(F.substring(digits(c["value"]), 1, 40)),
+               _value("^[0-9]+$"), _value(r"^[0-9]+(?:\.[0-9]+){3}$"), _value(PAIRS), _value(THREES),
+               _value(r"^[0-9]{4}(?:[\x20-][0-9]{4}){2}"), _value("^(?:19|20)[0-9]{2}[.-]?[01][0-9]")],
+    "secret": [lambda c: F.length(c["value"]) >= 32, _digits_between(4, 400), _value("^[0-9]+$"), _value(HEXADECIMAL),
+               _value("[a-z].*[A-Z]|[A-Z].*[a-z]"), _value("_")],
+}
+CONTEXT_SIGNS = {
+    "number": [_before(r"\+[0-9\x20]{0,4}$"), _before("[=:]\\s*[\"'`]?$"), _before(r"\p{L}\s*$"), _before(r"[\p{Sc}#/]\s*$"),
+               _before("(?i)(?:phone|call|tel|fax|mobile)"), _before("(?i)(?:card|visa|iban|account|ssn)"),
+               _before("(?i)(?:order|item|page|version|id)")],
+    "secret": [_before("[\"'`]$"), _before("[=:]\\s*[\"'`]?$"), _before("[/.]$"), _before("(?i)(?:token|secret|key|passw)"),
+               _before("(?i)(?:commit|hash|sha|md5|digest)")],
+}
+# What the other set of trees takes for the truth: the first is told by the words before a
+# candidate, the second by its format.
+TOLD = {
+    "number": (lambda c: reduce(or_, [_word_before(c, word) for word in CALLED]),
+               lambda c: valid_card(c["value"]) | valid_ip(c["value"]) | c["value"].rlike(f"{PAIRS}|{THREES}")),
+    "secret": (assigned, lambda c: _digits_between(4, 400)(c) & ~c["value"].rlike("^[0-9]+$")
+               & c["value"].rlike(f"{HEXADECIMAL}|[a-z].*[A-Z]|[A-Z].*[a-z]")),
 }
+# The strict phone pattern needs a digit right after the plus sign.
+SURE = {"number": lambda c: called(c) | (c["before"].endswith("+") & c["value"].startswith("(")
+                                         & valid_phone(c["value"])), "secret": lambda c: assigned(c) & _digits_between(4, 400)(c)}
 
 
 def running_sums(values: Column) -> Column:
@@ -182,54 +218,62 @@ def score(model: list[Stump], x) -> float:
 
 
 def calibrate(model: list[Stump], groups, precision: float = PRECISION) -> float:
-    """The lowest score from which on the labelled share stays at ``precision``."""
+    """The lowest score down to which ``precision`` of all candidates are labelled, and at least
+    half of those at every score."""
+    levels: dict[float, tuple[int, int]] = {}
+    for x, size, good in groups:
+        at = score(model, x)
+        n, y = levels.get(at, (0, 0))
+        levels[at] = n + size, y + good
     cut, n, y = math.inf, 0, 0
-    ranked = sorted(((score(model, x), size, good) for x, size, good in groups), reverse=True)
-    for i, (s, size, good) in enumerate(ranked):
+    for at, (size, good) in sorted(levels.items(), reverse=True):
         n, y = n + size, y + good
-        if (i + 1 == len(ranked) or ranked[i + 1][0] < s) and y >= precision * n:
-            cut = s
+        if 2 * good < size:
+            break
+        if y >= precision * n:
+            cut = at
     return cut
 
 
-def _features(c: Column) -> list[Column]:
-    return [F.coalesce(f(c), F.lit(False)) for f in FEATURES.values()]
+def _key(features: list, c: Column) -> Column:
+    """The features that hold, as the bits of one number."""
+    return sum((F.coalesce(f(c), F.lit(False)).cast("int") * (1 << i) for i, f in enumerate(features)), F.lit(0))
 
 
-def _labelled(kind: str, c: Column) -> Column:
-    if kind == "secret":
-        return FEATURES["assigned"](c) & FEATURES["named"](c) & F.length(digits(c["value"])).between(4, 400)
-    return called(c) | valid_card(c["value"]) | valid_ip(c["value"]) | (
-        c["before"].endswith("+") & valid_phone(c["value"]))
+def choose(groups: dict[int, tuple[int, int]], width: int) -> list[int]:
+    """The feature keys that count, given (size, labelled) of each."""
+    rows = [(tuple(bool(key >> i & 1) for i in range(width)), n, y) for key, (n, y) in sorted(groups.items())]
+    model = boost(rows)
+    cut = calibrate(model, rows)
+    return [key for key, (x, _, _) in zip(sorted(groups), rows) if score(model, x) >= cut]
 
 
-def learn(texts: DataFrame) -> dict[str, list[tuple[bool, ...]]]:
-    """For each loose generator, the feature combinations whose candidates count. The corpus
-    comes back as one row for each combination, whatever its size."""
-    rows = None
+def learn(texts: DataFrame) -> dict[str, tuple[list[int], list[int]]]:
+    """For each loose generator, the formats and the contexts whose candidates count. The corpus
+    comes back as one row for each combination of features, whatever its size."""
+    views = {kind: (FORMAT[kind], CONTEXT_SIGNS[kind]) for kind in LOOSE}
+    tables = []
     for kind, pattern in LOOSE.items():
         found = texts.where(F.col("text").rlike(POSSIBLE[kind])).select(
             F.explode(matches(F.col("text"), pattern)).alias("c"))
-        table = found.select(F.lit(kind).alias("kind"), F.array(*_features(F.col("c"))).alias("x"),
-                             _labelled(kind, F.col("c")).cast("int").alias("y"))
-        rows = table if rows is None else rows.union(table)
-    seen = rows.groupBy("kind", "x").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).collect()
-    chosen = {}
-    for kind in LOOSE:
-        groups = sorted((tuple(r["x"]), r["n"], r["y"]) for r in seen if r["kind"] == kind)
-        model = boost(groups)
-        cut = calibrate(model, groups)
-        chosen[kind] = [x for x, _, _ in groups if score(model, x) >= cut]
-    return chosen
-
-
-def _loose(text: Column, kind: str, chosen: list[tuple[bool, ...]]) -> Column:
-    if not chosen and kind != "number":
-        return _none()
-    keys = [sum(1 << i for i, on in enumerate(x) if on) for x in chosen]
-    sure = called if kind == "number" else lambda c: F.lit(False)
-    found = F.filter(matches(text, LOOSE[kind]), lambda c: sure(c) | sum(
-        f.cast("int") * (1 << i) for i, f in enumerate(_features(c))).isin(keys))
+        tables.append(found.select(F.lit(kind).alias("kind"), F.inline(F.array(*[F.struct(
+            F.lit(view).alias("view"), _key(features, F.col("c")).alias("key"),
+            TOLD[kind][view](F.col("c")).cast("int").alias("y"))
+            for view, features in enumerate(views[kind])]))))
+    seen = reduce(DataFrame.union, tables).groupBy("kind", "view", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")).collect()
+
+    def counts(kind: str, view: int) -> dict[int, tuple[int, int]]:
+        return {r["key"]: (r["n"], r["y"]) for r in seen if (r["kind"], r["view"]) == (kind, view)}
+
+    return {kind: tuple(choose(counts(kind, view), len(features)) for view, features in enumerate(views[kind]))
+            for kind in LOOSE}
+
+
+def _loose(text: Column, kind: str, chosen: tuple[list[int], list[int]]) -> Column:
+    formats, contexts = chosen
+    found = F.filter(matches(text, LOOSE[kind]), lambda c: SURE[kind](c)
+                     | _key(FORMAT[kind], c).isin(formats) | _key(CONTEXT_SIGNS[kind], c).isin(contexts))
     return F.when(text.rlike(POSSIBLE[kind]), found).otherwise(_none())
 
 

@@ -308,6 +308,17 @@ def test_numbers_called_by_their_kind_count_among_many_others(spark):
     assert sum(len(got[t]) for t in others) < 60
 
 
+def test_formats_and_contexts_teach_each_other(spark):
+    # Numbers made up for the test.
+    known = [f"phone: 555-{i:03}-{4000 + 7 * i}" for i in range(100, 400)]
+    others = [f"we shipped {81_000_000_000 + 97 * i} boxes" for i in range(300)]
+    # No word names the first. The second has an uncommon format and stands too far from its name.
+    new = {"reach me at 555-010-4477": "555-010-4477", "phone (ask for Jo): 7788-99-12": "7788-99-12"}
+    got = loose_numbers(spark, [*known, *others, *new])
+    assert {t: got[t] for t in new} == {t: [n] for t, n in new.items()}
+    assert not any(got[t] for t in others)
+
+
 def test_numbers_without_four_digits_in_a_row(spark):
     # Numbers made up for the test.
     want = {"call +(33) 6 12 34 56 78 now": ["(33) 6 12 34 56 78"], "tel 06 12 34 56 78": ["06 12 34 56 78"]}
