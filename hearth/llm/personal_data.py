@@ -94,7 +94,7 @@ LOOSE = {"number": NUMBER, "secret": SECRET}
 POSSIBLE = {"number": r"[0-9](?:[\x20().-]{0,2}+[0-9]){7}", "secret": "[A-Za-z0-9_]{16}"}
 KINDS = [*STRICT, *LOOSE]
 
-PAIRS = r"^[0-9]{2}(?:[\x20.-][0-9]{2}){3,}$"
+PAIRS = r"^[0-9]{2}(?:[\x20.-][0-9]{2}){3,}+$"
 THREES = r"^\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}$"
 HEXADECIMAL = "^(?:[0-9a-f]+|[0-9A-F]+)$"
 
@@ -111,13 +111,18 @@ def _before(pattern: str):
     return lambda c: c["before"].rlike(pattern)
 
 
+def _mixed_case(c: Column) -> Column:
+    return c["value"].rlike("[a-z]") & c["value"].rlike("[A-Z]")
+
+
 # What each set of trees knows of a candidate: its own characters, or those ahead of it.
 FORMAT = {
-    "number": [_digits_between(13, 19), _digits_between(9, 12), lambda c: luhn(F.substring(digits(c["value"]), 1, 40)),
+    "number": [_digits_between(13, 19), _digits_between(9, 12),
+               lambda c: luhn(F.substring(digits(c["value"]), 1, 40)),
                _value("^[0-9]+$"), _value(r"^[0-9]+(?:\.[0-9]+){3}$"), _value(PAIRS), _value(THREES),
                _value(r"^[0-9]{4}(?:[\x20-][0-9]{4}){2}"), _value("^(?:19|20)[0-9]{2}[.-]?[01][0-9]")],
     "secret": [lambda c: F.length(c["value"]) >= 32, _digits_between(4, 400), _value("^[0-9]+$"), _value(HEXADECIMAL),
-               _value("[a-z].*[A-Z]|[A-Z].*[a-z]"), _value("_")],
+               _mixed_case, _value("_")],
 }
 CONTEXT_SIGNS = {
     "number": [_before(r"\+[0-9\x20]{0,4}$"), _before("[=:]\\s*[\"'`]?$"), _before(r"\p{L}\s*$"), _before(r"[\p{Sc}#/]\s*$"),
@@ -132,11 +137,12 @@ TOLD = {
     "number": (lambda c: reduce(or_, [_word_before(c, word) for word in CALLED]),
                lambda c: valid_card(c["value"]) | valid_ip(c["value"]) | c["value"].rlike(f"{PAIRS}|{THREES}")),
     "secret": (assigned, lambda c: _digits_between(4, 400)(c) & ~c["value"].rlike("^[0-9]+$")
-               & c["value"].rlike(f"{HEXADECIMAL}|[a-z].*[A-Z]|[A-Z].*[a-z]")),
+               & (c["value"].rlike(HEXADECIMAL) | _mixed_case(c))),
 }
 # The strict phone pattern needs a digit right after the plus sign.
 SURE = {"number": lambda c: called(c) | (c["before"].endswith("+") & c["value"].startswith("(")
-                                         & valid_phone(c["value"])), "secret": lambda c: assigned(c) & _digits_between(4, 400)(c)}
+                                         & valid_phone(c["value"])),
+        "secret": lambda c: assigned(c) & _digits_between(4, 400)(c)}
 
 
 def running_sums(values: Column) -> Column:
