@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from hearth.llm.arrow_text import BYTE_VALUES, counts_in, lines, list_array, mix, shape, slices, word_hashes
 from hearth.llm.storage import staged
 
-# Weights are fitted on at most this many labelled documents (those of the smallest
-# hashed ids) and preferences; every document is scored.
-MAX_LABELLED = 20_000
-MAX_PAIRS = 200_000
+# Score bins of the fit: an eighth of a logit wide, the outermost ones open.
+BINS = 160
+BINS_PER_UNIT = 8
 CUT = 0.7
+# The cut-off's rank among the labelled scores is off by at most one in this many.
+RANKS = 100_000
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -51,24 +52,70 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "features"])
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, max_pairs: int = MAX_PAIRS,
-                    steps: int = 30, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
-    """Weights, and the score at the labels' quantile; all zero without a preference."""
-    if not len(x) or good.all() or not good.any():
-        return np.zeros(x.shape[1] if x.ndim == 2 else 0), 0.0
-    scale = x.std(axis=0)
-    z = (x - x.mean(axis=0)) / np.where(scale > 1e-9, scale, 1)
-    rng = np.random.default_rng(7)
-    n = min(max_pairs, int(good.sum()) * int((~good).sum()))
-    d = z[rng.choice(np.flatnonzero(good), n)] - z[rng.choice(np.flatnonzero(~good), n)]
-    w = np.zeros(z.shape[1])
+def _sums(labelled: DataFrame, center: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Count, sum and products of the standardised features of the labelled documents, for
+    each label (bad, good) and bin of the score."""
+    width = len(weights)
+    size = 1 + width + width * width
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2 * BINS, size))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = (batch.column(0).flatten().to_numpy().reshape(-1, width) - center) / scale
+            place = np.clip(np.floor((x @ weights) * BINS_PER_UNIT) + BINS // 2, 0, BINS - 1).astype(np.int64)
+            place += BINS * batch.column(1).to_numpy(zero_copy_only=False)
+            order = np.argsort(place, kind="stable")
+            x, place = x[order], place[order]
+            rows = np.column_stack([np.ones(len(x)), x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)])
+            first = np.flatnonzero(np.diff(place, prepend=-1))
+            total[place[first]] += np.add.reduceat(rows, first)
+        slots = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total.ravel()[slots])], ["slot", "value"])
+
+    found = labelled.mapInArrow(task, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value"))
+    slots = found.toPandas()  # at most one row for each sum
+    total = np.zeros(2 * BINS * size)
+    total[slots["slot"].to_numpy(np.int64)] = slots["value"].to_numpy(float)
+    return total.reshape(2, BINS, size)
+
+
+def fit_preferences(labelled: DataFrame, steps: int = 30, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of the features, learned from every pair of a good and a bad document of
+    ``labelled`` (features, good); none without such a pair.
+
+    How likely a pair is depends on its two scores alone. So each step sums the documents by
+    score bin and compares the bins, each at its mean score, instead of the pairs. Values are
+    rounded, so that the order in which tasks are summed does not show in the weights.
+    """
+    some = labelled.first()
+    if some is None:
+        return np.zeros(0)
+    width = len(some["features"])
+    weights = np.zeros(width)
+    total = _sums(labelled, weights, np.ones(width), weights).sum(axis=1)
+    if not total[:, 0].all():
+        return np.zeros(0)
+    mean = total.sum(axis=0) / total[:, 0].sum()
+    center = np.round(mean[1:width + 1], 9)
+    spread = np.sqrt(np.maximum(np.diag(mean[width + 1:].reshape(width, width)) - mean[1:width + 1] ** 2, 0))
+    scale = np.where(spread > 1e-6, np.round(spread, 9), 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(np.clip(d @ w, -30, 30)))
-        gradient = d.T @ p / n - ridge * w
-        curvature = (d * (p * (1 - p))[:, None]).T @ d / n + ridge * np.eye(len(w))
-        w = w + np.linalg.solve(curvature, gradient)
-    w = w / np.where(scale > 1e-9, scale, 1)
-    return w, float(np.quantile(x @ w, 1 - good.mean()))
+        total = _sums(labelled, center, scale, weights)
+        (m, n), (y, x) = total[:, :, 0], total[:, :, 1:width + 1]  # bad and good documents
+        yy, xx = total[:, :, width + 1:].reshape(2, BINS, width, width)
+        gap = (x @ weights / np.maximum(n, 1))[:, None] - (y @ weights / np.maximum(m, 1))[None, :]
+        p = 1 / (1 + np.exp(np.clip(gap, -30, 30)))
+        v, pairs = p * (1 - p), n.sum() * m.sum()
+        gradient = ((p @ m) @ x - (n @ p) @ y) / pairs - ridge * weights
+        cross = x.T @ v @ y
+        curvature = (np.tensordot(v @ m, xx, 1) + np.tensordot(n @ v, yy, 1) - cross - cross.T) / pairs
+        step = np.linalg.solve(curvature + ridge * np.eye(width), gradient)
+        weights = np.round(weights + step, 9)
+        if np.abs(step).max() < 1e-3:
+            break
+    return weights / scale
 
 
 def held_out(doc_id: Column) -> Column:
@@ -76,7 +123,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
+def score_quality(docs: DataFrame, labels: DataFrame,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, held_out, score, predicted) of every row of ``docs``.
 
@@ -84,19 +131,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
     are labels of held-out documents. Scores run from 0 to 1; ``predicted`` is 1 from 0.7
     on. Only the text counts: null and empty texts get the score of an empty text, repeated
     rows the same score each, rows without an id are scored and not held out. Without both
-    kinds of labels every document scores 0.7. Other columns are ignored.
+    kinds of labels every document scores 0.7. All labels count. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     table = staged(texts.mapInArrow(_features, "doc_id long, features array<double>"), "features")
     known = (labels.where("quality is not null").where(~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
-    sample = (table.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_labelled).toPandas())
-    x = np.array(sample["features"].tolist(), float)
-    weights, cut = fit_preferences(x, sample["quality"].to_numpy() == 1)
-    raw = F.aggregate(F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]),
-                                 lambda f, w: f * w), F.lit(0.0), lambda a, b: a + b) \
-        if len(weights) else F.lit(0.0)
+    labelled = staged(table.join(known, "doc_id").select("features", (F.col("quality") == 1).alias("good")), "labelled")
+    weights = fit_preferences(labelled)
+    raw, cut = F.lit(0.0), 0.0
+    if len(weights):
+        raw = F.aggregate(F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]),
+                                     lambda f, w: f * w), F.lit(0.0), lambda a, b: a + b)
+        # Between the scores on both sides of the split, which are exact up to RANKS documents.
+        total, bad = labelled.agg(F.count(F.lit(1)), F.count_if(~F.col("good"))).first()
+        sides = [(bad - 0.5) / total, (bad + 0.5) / total]
+        low, high = labelled.agg(F.percentile_approx(raw, sides, RANKS)).first()[0]
+        cut = low + (high - low) * (1 - bad / total)
     odds = raw - F.lit(cut) + F.lit(float(np.log(CUT / (1 - CUT))) + 1e-9)
     return (table.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          (1 / (1 + F.exp(-odds))).alias("score"))

@@ -202,6 +202,23 @@ def test_quality_scores_on_held_out_documents(graded, corpus, nothing):
     assert quality_classifier.score_quality(nothing, labels).isEmpty()
 
 
+def test_weights_come_from_every_pair_of_labelled_documents(spark):
+    rng = np.random.default_rng(5)
+    good = rng.random(400) < 0.3
+    x = rng.normal(size=(400, 3)) + good[:, None] * [1.0, -0.5, 0.0]
+    frame = spark.createDataFrame([(r.tolist(), bool(g)) for r, g in zip(x, good)],
+                                  "features array<double>, good boolean").repartition(5)
+    scale = x.std(axis=0)
+    z = (x - x.mean(axis=0)) / scale
+    pairs = (z[good][:, None, :] - z[~good][None, :, :]).reshape(-1, 3)
+    w = np.zeros(3)
+    for _ in range(20):
+        p = 1 / (1 + np.exp(pairs @ w))
+        curvature = (pairs * (p * (1 - p))[:, None]).T @ pairs / len(pairs) + 1e-3 * np.eye(3)
+        w = w + np.linalg.solve(curvature, pairs.T @ p / len(pairs) - 1e-3 * w)
+    assert np.allclose(quality_classifier.fit_preferences(frame), w / scale, atol=2e-3)
+
+
 def test_line_quality_counts_and_verdicts(graded, corpus, nothing, texts):
     docs, frame, labels = graded
     quality = {i: q for i, q, _ in docs}
