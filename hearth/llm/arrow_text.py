@@ -20,14 +20,16 @@ _rng = np.random.default_rng(20240229)
 _ODD = np.uint64(1)
 
 
-def _constants(n: int) -> np.ndarray:
-    return _rng.integers(0, 2**64, n, dtype=np.uint64) | _ODD
+def _constants(n: int, rng: np.random.Generator) -> np.ndarray:
+    """Odd 64-bit values. Every module brings a generator of its own: workers load modules in
+    different orders, and all of them must draw the same values."""
+    return rng.integers(0, 2**64, n, dtype=np.uint64) | _ODD
 
 
-BYTE_VALUES = _constants(256)
-BASE = int(_constants(1)[0])
-WORD_WEIGHTS = _constants(SHINGLE_WORDS + 1)
-DIGEST_WEIGHTS = _constants(2)
+BYTE_VALUES = _constants(256, _rng)
+BASE = int(_constants(1, _rng)[0])
+WORD_WEIGHTS = _constants(SHINGLE_WORDS + 1, _rng)
+DIGEST_WEIGHTS = _constants(2, _rng)
 
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -30,7 +30,7 @@ BETWEEN = np.zeros(256, bool)
 BETWEEN[:128] = [not chr(b).isalnum() for b in range(128)]
 # Signatures tell apart terms that occur at least this often.
 LEVELS = (1, 2, 3, 5)
-LEVEL_KEYS = _constants(len(LEVELS))
+LEVEL_KEYS = _constants(len(LEVELS), np.random.default_rng(20240301))
 HASHES = 4
 BITS_PER_ENTRY = 12
 BLOCK_BITS = 1 << 24

@@ -42,7 +42,7 @@ COMPARED = 4096
 DEVIATIONS = 5
 BLOCK_ROWS = 1024
 
-PERMUTATIONS = _constants(COORDINATES)
+PERMUTATIONS = _constants(COORDINATES, np.random.default_rng(20240302))
 
 
 def _signatures(sets: list[np.ndarray]) -> list[np.ndarray]:

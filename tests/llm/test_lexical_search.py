@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 import re
+import runpy
 from collections import Counter
 
 import pytest
 
-from hearth.llm import lexical_search
+from hearth.llm import lexical_search, near_duplicates
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -56,3 +57,8 @@ def test_odd_rows(spark, corpus, nothing, texts):
     assert got == scored_one_by_one(texts, items, best=3)
     assert lexical_search.search(nothing, frame).isEmpty()
     assert lexical_search.search(corpus, frame.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("module, name", [(lexical_search, "LEVEL_KEYS"), (near_duplicates, "PERMUTATIONS")])
+def test_hash_constants_do_not_depend_on_what_was_loaded_before(module, name):
+    assert (runpy.run_path(module.__file__)[name] == getattr(module, name)).all()
