@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hearth.llm.arrow_text import DIGEST_WEIGHTS, _constants, list_array, mix, shingle_sets, slices
 from hearth.llm.components import components
-from hearth.llm.storage import checkpointed, small_enough, staged
+from hearth.llm.storage import checkpointed, small_enough, staged, tasks_for
 
 COORDINATES = 48
 # A pair at similarity 0.75 agrees in 36 of 48 coordinates on average, with a standard
@@ -168,14 +168,18 @@ def _joining_links(block: pa.Table) -> pa.Table:
 def _links_across(crowded: DataFrame, of_set: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) within long postings that join sets still in different components: one of
     the two lies outside the posting's largest component."""
-    placed = (crowded.join(of_set.withColumnRenamed("node", "id"), "id", "left")
-              .select("post", "id", "members", F.coalesce("component", "id").alias("component")))
+    tasks = tasks_for(crowded.count(), crowded.sparkSession)
+    placed = (crowded.repartition(tasks, "id")
+              .join(of_set.withColumnRenamed("node", "id").repartition(tasks, "id"), "id", "left")
+              .select("post", "id", "members", F.coalesce("component", "id").alias("component"))
+              .repartition(tasks, "post"))
     largest = (placed.groupBy("post", "component").agg(F.count(F.lit(1)).alias("held"))
                .groupBy("post").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
                                     (F.sum("held") - F.max("held")).alias("others"))
                .where("others > 0"))
     placed = checkpointed(placed.join(largest, "post"))
-    ids = small_enough(checkpointed(placed.select(F.col("id").alias("doc_id")).distinct()), row_bytes=16)
+    ids = small_enough(checkpointed(placed.select(F.col("id").alias("doc_id")).repartition(tasks, "doc_id")
+                                    .distinct()), row_bytes=16)
     parts = checkpointed(texts.join(ids, "doc_id", "left_semi")
                          .mapInArrow(_compared_parts, "id long, level int, part binary").dropDuplicates(["id"]))
 
@@ -242,7 +246,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = postings.where(F.col("members") > PAIRED)
     across = checkpointed(_links_across(crowded, of_set, texts))
     if not across.isEmpty():
-        of_set = components(links.union(_confirmed(across, texts)))
+        of_set = components(of_set.toDF("a", "b").union(_confirmed(across, texts)))
     copies = (usable.groupBy("d1", "d2").agg(F.min("doc_id").alias("rep")))
     sets_of = (copies.join(of_set, copies["rep"] == of_set["node"], "left")
                .select("d1", "d2", F.coalesce("component", "rep").alias("component_id")))

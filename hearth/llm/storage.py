@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import checkpoint_root, scratch_dir
 
 BROADCAST_BYTES = 16 << 20
+TASK_ROWS = 500_000
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -29,3 +30,9 @@ def small_enough(df: DataFrame, row_bytes: int | Column, limit: int = BROADCAST_
     rows differ in size), stay within ``limit`` bytes; a larger one is left to a shuffle join."""
     size = df.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(df) if size <= limit else df
+
+
+def tasks_for(rows: int, spark: SparkSession) -> int:
+    """How many tasks share this many short rows: all cores get one, and none takes many more
+    than TASK_ROWS. The session's own number suits whole texts, not tables of ids."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))

@@ -6,7 +6,7 @@ import os
 
 import corpus_pipeline
 from hearth.llm import chat, licenses
-from hearth.llm.components import components
+from hearth.llm.components import _stars, components
 
 EVENTS = "conv_id long, seq long, message long, kind string, role string, text string"
 
@@ -86,6 +86,12 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 100 for i in range(100, 161)}, **{i: 3 for i in (3, 7, *range(8, 40))}}
 
 
+def test_a_round_of_components_shuffles_only_to_deal_links(spark):
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long").repartition(3).localCheckpoint()
+    plan = _stars(links, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_pipeline_stages_keep_their_columns(spark, corpus, texts):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = corpus
