@@ -8,7 +8,8 @@ No merge joins characters that never share a piece, or reaches into a space from
 so texts are cut there. The distinct parts of a stretch of texts are merged once, and their
 agendas advance side by side. They are encoded by the ``sentencepiece`` library as well: a
 difference stops the job, so a vocabulary with rules that merging doesn't cover can't give
-wrong ids. Equal parts are told by 64-bit hashes.
+wrong ids. Most parts are words that come again in later texts, so an encoder remembers the
+ids of those it has merged. Equal parts are told by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -32,10 +33,11 @@ from hearth.llm.tokens import vocabulary_path
 
 SPACE = "▁"  # how vocabularies write a space
 NEXT_WORD = re.compile(f"(?<!{SPACE}){SPACE}").search
-STRETCH = 1 << 21
+STRETCH = 1 << 20
 SLICE_ROWS = 2000
 LONG = 64
 CHECKED = 200
+REMEMBERED = 1 << 22  # ids; with more, an encoder forgets all
 NEVER = 1 << 30
 
 
@@ -65,6 +67,20 @@ class PieceEncoder:
         spaced = any(SPACE in p.lstrip(SPACE) for p in self.rank)
         for k, group in enumerate(_sharing(self.rank, apart="" if spaced else SPACE), 1):
             self.kind[[ord(c) for c in group]] = k
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.known_ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _remember(self, hashes: np.ndarray, part: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the ids of parts 0, 1 and so on under their hashes, which ascend."""
+        begin = np.searchsorted(part, np.arange(len(hashes) + 1))
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.begin = np.insert(self.begin, at, begin[:-1] + len(self.known_ids))
+        self.count = np.insert(self.count, at, np.diff(begin))
+        self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
 
     def merged(self, part: str) -> tuple[int, ...]:
         """The ids of one part of any length and characters, by its agenda."""
@@ -175,15 +191,20 @@ class PieceEncoder:
         size = np.diff(start, append=len(codes))
         up, down = powers(len(codes))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up)])
-        _, first, which = np.unique((sums[start + size] - sums[start]) * down[start],
-                                    return_index=True, return_inverse=True)
-        distinct = _spread(codes, start[first], size[first])
-        part, ids = self.merged_together(*distinct)
-        self._check(*distinct, part, ids)
-        begin = np.searchsorted(part, np.arange(len(first) + 1))
-        count = np.diff(begin)[which]
+        hashes, first, which = np.unique((sums[start + size] - sums[start]) * down[start],
+                                         return_index=True, return_inverse=True)
+        if len(self.known_ids) > REMEMBERED:
+            self._forget()
+        new = np.isin(hashes, self.known, assume_unique=True, invert=True)
+        if new.any():
+            distinct = _spread(codes, start[first[new]], size[first[new]])
+            part, ids = self.merged_together(*distinct)
+            self._check(*distinct, part, ids)
+            self._remember(hashes[new], part, ids)
+        at = np.searchsorted(self.known, hashes)[which]
+        count = self.count[at]
         ends = np.concatenate([[0], np.cumsum(count)])
-        return _spread(ids, begin[which], count)[0], ends[np.searchsorted(start, cuts)]
+        return _spread(self.known_ids, self.begin[at], count)[0], ends[np.searchsorted(start, cuts)]
 
     def _check(self, parts: np.ndarray, of: np.ndarray, part: np.ndarray, ids: np.ndarray) -> None:
         """Compare ids with the library's for texts of CHECKED parts, a line feed before each."""

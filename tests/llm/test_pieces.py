@@ -44,6 +44,17 @@ def test_texts_longer_than_a_stretch(monkeypatch):
     assert [i.tolist() for i in encoder.encode(texts)] == [encoder.library.encode(t, add_eos=True) for t in texts]
 
 
+@pytest.mark.parametrize("remembered", [1 << 22, 3])
+def test_words_of_earlier_texts_are_merged_once(monkeypatch, remembered):
+    monkeypatch.setattr(pieces, "REMEMBERED", remembered)
+    encoder, merged = pieces.PieceEncoder(VOCABULARY), []
+    together = encoder.merged_together
+    monkeypatch.setattr(encoder, "merged_together", lambda codes, of: merged.append(of[-1] + 1) or together(codes, of))
+    texts = ["some words of a text", "a text of other words", "some other text"]
+    assert [encoder.encode([t])[0].tolist() for t in texts] == [encoder.library.encode(t, add_eos=True) for t in texts]
+    assert merged == ([5, 1] if remembered > 3 else [5, 5, 3])
+
+
 def test_ids_unlike_the_library_s_stop_the_job():
     encoder = pieces.PieceEncoder(VOCABULARY)
     encoder.pairs = encoder.pairs[:, :1]
