@@ -54,9 +54,9 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base's powers 0..n-1 and their inverses modulo 2^64."""
-    up, down = _powers(1 << max(22, int(n).bit_length()))
+def powers(n: int, least: int = 22) -> tuple[np.ndarray, np.ndarray]:
+    """The base's powers 0..n-1 and their inverses modulo 2^64, from a table of at least 2^least."""
+    up, down = _powers(1 << max(least, int(n).bit_length()))
     return up[:n], down[:n]
 
 

@@ -33,7 +33,7 @@ from hearth.llm.tokens import vocabulary_path
 
 SPACE = "▁"  # how vocabularies write a space
 NEXT_WORD = re.compile(f"(?<!{SPACE}){SPACE}").search
-STRETCH = 1 << 20
+STRETCH = 1 << 19
 SLICE_ROWS = 2000
 LONG = 64
 CHECKED = 200
@@ -67,9 +67,10 @@ class PieceEncoder:
         spaced = any(SPACE in p.lstrip(SPACE) for p in self.rank)
         for k, group in enumerate(_sharing(self.rank, apart="" if spaced else SPACE), 1):
             self.kind[[ord(c) for c in group]] = k
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the ids of parts merged so far."""
         self.known, self.known_ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.begin, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
@@ -160,7 +161,7 @@ class PieceEncoder:
             ids, ends = self._encoded(codes, cuts)
             for row, a, b in zip(rows, ends, ends[1:]):
                 found[row].append(ids[a:b])
-        end = np.array([self.library.eos_id()])
+        end = np.array([self.library.eos_id()], np.int32)
         return [np.concatenate([*parts, end]) for parts in found]
 
     def _stretches(self, texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
@@ -189,12 +190,12 @@ class PieceEncoder:
         begins[cuts[:-1]] = True
         start = np.flatnonzero(begins)
         size = np.diff(start, append=len(codes))
-        up, down = powers(len(codes))
+        up, down = powers(len(codes), least=20)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * up)])
         hashes, first, which = np.unique((sums[start + size] - sums[start]) * down[start],
                                          return_index=True, return_inverse=True)
         if len(self.known_ids) > REMEMBERED:
-            self._forget()
+            self.forget()
         new = np.isin(hashes, self.known, assume_unique=True, invert=True)
         if new.any():
             distinct = _spread(codes, start[first[new]], size[first[new]])
@@ -263,7 +264,8 @@ def encode_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
                 rows = batch.slice(first, SLICE_ROWS)
                 ids = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), list_array([i.astype(np.int32) for i in ids], np.int32)], ["doc_id", "ids"])
+                    [rows.column(0), list_array(ids, np.int32)], ["doc_id", "ids"])
+        encoder.forget()  # the worker may do other work next
 
     return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(encode, "doc_id long, ids array<int>"))
